@@ -146,9 +146,9 @@ def slice_backfill(spark, data_dir, first_day=None, last_day=None, table_path=No
     last = to_date(param(spark, "last_day", last_day))
     path = table_path or new_work_dir(spark, "slice_backfill")
     table = sinks.slice_table(spark, path).create_if_absent()
-    progress = sinks.PartitionedTable(spark, path.rstrip("/") + "_progress",
-                                      T.StructType([T.StructField("day", T.DateType())]), "day").create_if_absent()
-    done = {r[0] for r in progress.read().where(
+    progress_schema = T.StructType([T.StructField("finished_at", T.TimestampType()), T.StructField("day", T.DateType())])
+    progress = sinks.PartitionedTable(spark, path.rstrip("/") + "_progress", progress_schema, "day").create_if_absent()
+    done = {r["day"] for r in progress.read().select("day").where(
         (F.col("day") >= F.lit(first.isoformat()).cast("date")) & (F.col("day") <= F.lit(last.isoformat()).cast("date"))
     ).collect()}
     day = first
@@ -157,7 +157,8 @@ def slice_backfill(spark, data_dir, first_day=None, last_day=None, table_path=No
         days = [day + dt.timedelta(days=i) for i in range((chunk_end - day).days + 1)]
         if not all(d in done for d in days):
             table.replace_partitions(slices.slices_for_range(feed, msgs, day, chunk_end))
-            progress.replace_partitions(spark.createDataFrame([(d,) for d in days], "day date"))
+            finished = spark.createDataFrame([(d,) for d in days], "day date")
+            progress.replace_partitions(finished.select(F.current_timestamp().alias("finished_at"), "day"))
         day = chunk_end + dt.timedelta(days=1)
     return table.read().where((F.col("event_date") >= F.lit(first.isoformat()).cast("date"))
                               & (F.col("event_date") <= F.lit(last.isoformat()).cast("date")))
