@@ -67,9 +67,11 @@ class IngestSink:
         batch.unpersist()
 
     def clean_rows(self) -> DataFrame:
+        self.clean.create_if_absent()
         return self.clean.read().select(*self.columns, "event_date")
 
     def quarantined_rows(self) -> DataFrame:
+        self.quarantine.create_if_absent()
         return self.quarantine.read().select(*self.columns, "reason")
 
 

@@ -150,6 +150,7 @@ def run_bucket_stream(spark: SparkSession, feed_stream: DataFrame, message_strea
                       score: bool = False, n: int = 5, a: float = 3.0) -> BucketSink:
     """Run the bucket stream until the available input is processed."""
     sink = BucketSink(spark, root, sent, n, a, score)
+    sink.buckets.create_if_absent()
     updates = activity_stream(feed_stream, message_stream, start, end, "15 minutes", delay)
     query = (updates.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
@@ -195,6 +196,7 @@ def run_daily_kpi_stream(spark: SparkSession, feed_stream: DataFrame, root: str,
     """Daily feed KPIs from the feed stream.  A day's state is evicted once
     the watermark passes its end; late rows within the delay revise it."""
     sink = DaySink(spark, root)
+    sink.days.create_if_absent()
     feed = (feed_stream.where(time_between("time", start, end))
             .select(F.lit(FEED_PRODUCT).alias("product"), "time", "user_id", "action")
             .withWatermark("time", delay))
