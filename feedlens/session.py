@@ -57,8 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running feedlens jobs")
     root = tempfile.mkdtemp(prefix="feedlens-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

@@ -11,11 +11,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from feedlens.session import build_session
 
+    root = tempfile.mkdtemp(prefix="feedlens-tests-")
     session = build_session("local[4]", app_name="feedlens-tests", shuffle_partitions=4,
-                            extra={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="feedlens-tests-")
-        session.sparkContext.setCheckpointDir(root)
-        session.conf.set("spark.checkpoint.dir", root)
+                            extra={"spark.driver.memory": "4g", "spark.checkpoint.dir": root})
     yield session
     session.stop()
