@@ -64,6 +64,30 @@ def app_user_days_compat(spark, data_dir, as_of=None, days=15):
     return activity.app_user_days_compat(feed, msgs, param(spark, "as_of", as_of), days)
 
 
+APP_TSV_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("month", T.DateType()),
+    T.StructField("user_id", T.LongType()), T.StructField("country", T.StringType()),
+    T.StructField("source", T.StringType()), T.StructField("views", T.LongType()),
+    T.StructField("likes", T.LongType()), T.StructField("CTR", T.DoubleType()),
+    T.StructField("views_per_user", T.DoubleType()), T.StructField("likes_per_user", T.DoubleType()),
+    T.StructField("messages", T.LongType()), T.StructField("messages_per_user", T.DoubleType()),
+])
+RATIOS = ("ctr", "views_per_user", "likes_per_user", "messages_per_user")
+
+
+def app_user_days_tsv(spark, data_dir, as_of=None, days=15, path=None):
+    """Export the app user-day table as tab-separated files with a header
+    (the exports' transfer format) and read it back with an explicit
+    schema; undefined ratios travel as ``nan`` and come back NULL."""
+    feed, msgs = _setup(spark, data_dir)
+    user_days = activity.app_user_days(feed, msgs, param(spark, "as_of", as_of), days)
+    path = path or new_work_dir(spark, "app_user_days_tsv")
+    sinks.export_tsv(user_days, path, header_names=[f.name for f in APP_TSV_SCHEMA.fields], ratio_columns=RATIOS)
+    back = sinks.read_tsv(spark, path, APP_TSV_SCHEMA).withColumnRenamed("CTR", "ctr")
+    return back.select(*[F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c)
+                         if c in RATIOS else F.col(c) for c in user_days.columns])
+
+
 # ---------------------------------------------------------------- KPIs
 
 def daily_kpis(spark, data_dir, as_of=None):

@@ -130,9 +130,40 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str, order: str) -> str
         else:
             cols.append(F.col(field.name).cast("string").alias(field.name))
     out = df.orderBy(order).select(*cols).coalesce(1)
-    out.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    (out.write.mode("overwrite").option("header", True).option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return (spark.read.schema(schema).option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def export_tsv(df: DataFrame, path: str, header_names: list[str] | None = None,
+               ratio_columns: tuple[str, ...] = ()) -> str:
+    """Write tab-separated text with a header line, the transfer format of
+    the user-day exports: missing text as ``\\N`` and undefined ratios as
+    ``nan``.  Each task writes its own file, so the export scales out."""
+    names = header_names or df.columns
+    cols = []
+    for field, name in zip(df.schema.fields, names):
+        c = F.col(field.name)
+        if field.name in ratio_columns:
+            c = F.when(c.isNull(), F.lit("nan")).otherwise(c.cast("string"))
+        elif isinstance(field.dataType, T.DateType):
+            c = F.date_format(c, "yyyy-MM-dd")
+        cols.append(c.alias(name))
+    (df.select(*cols).write.mode("overwrite").option("sep", "\t").option("header", True)
+     .option("nullValue", "\\N").option("emptyValue", "").option("quote", "\u0000")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return path
+
+
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read tab-separated exports with an explicit schema (no inference):
+    ``\\N`` is NULL, ``nan`` and infinities parse as doubles."""
+    return (spark.read.schema(schema).option("sep", "\t").option("header", True).option("nullValue", "\\N")
+            .option("nanValue", "nan").option("positiveInf", "inf").option("negativeInf", "-inf")
+            .option("quote", "\u0000").option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

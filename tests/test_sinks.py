@@ -93,3 +93,21 @@ def test_week_over_week_csv_plain_decimals(spark):
     assert text.splitlines()[0].startswith("label,active_user_days")
     assert "E" not in text.replace("Previous_week", "").replace("This_week", "").replace("Difference", "")
     assert [r.label for r in back.collect()] == ["Previous_week", "This_week", "Difference"]
+
+
+def test_tsv_round_trip_and_parser_agree(spark):
+    from feedlens.operators import activity, exports
+    from feedlens.sources.tables import read_feed, read_messages
+
+    data = sf_dir("0.01")
+    path = _fresh("tsv")
+    back = jobs.app_user_days_tsv(spark, data, AS_OF, path=path)
+    direct = activity.app_user_days(read_feed(spark, data), read_messages(spark, data), AS_OF)
+    assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
+    # the export parser reads the same files as raw lines
+    lines = (spark.read.text(path).withColumn("export_id", F.lit(1).cast("long"))
+             .withColumn("line_no", F.monotonically_increasing_id().cast("int"))
+             .select("export_id", "line_no", F.col("value").alias("line")))
+    parsed = exports.export_user_days(lines).drop("export_id", "line_no")
+    assert exports.export_rejects(lines).count() == 0
+    assert parsed.exceptAll(direct).count() == 0 and direct.exceptAll(parsed).count() == 0
