@@ -81,3 +81,11 @@ def plain_decimal_text(x: str | Column) -> Column:
     text = col(x).cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
     return F.when(col(x).isNull(), F.lit(None).cast("string")).otherwise(trimmed)
+
+
+def latest_values(columns: list[str], order: str = "time") -> Column:
+    """Aggregate: the struct of ``columns`` on the row with the greatest
+    ``order``.  Ties on ``order`` are broken by the values themselves, so a
+    retried task picks the same row."""
+    values = F.struct(*[F.col(c) for c in columns])
+    return F.max_by(values, F.struct(F.col(order), values))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import count_likes, count_views, ratio, round_half_even, utc_day
+from ..functions.expressions import count_likes, count_views, latest_values, ratio, round_half_even, utc_day
 from ..functions.periods import date_lit, time_between, trailing_days
 
 ATTRIBUTES = ["gender", "age", "os"]
@@ -133,9 +133,8 @@ def message_user_days_compat(messages: DataFrame, as_of, days: int = 1) -> DataF
 
 
 def _latest(col_names: list[str], order: str = "time"):
-    """Values of ``col_names`` on the row with the greatest ``order`` (ties: any)."""
-    packed = F.max_by(F.struct(*[F.col(c) for c in col_names]), F.col(order))
-    return packed
+    """Values of ``col_names`` on the row with the greatest ``order``."""
+    return latest_values(col_names, order)
 
 
 def app_user_days(feed: DataFrame, messages: DataFrame, as_of, days: int = 15) -> DataFrame:

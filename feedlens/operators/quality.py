@@ -22,7 +22,7 @@ MESSAGE_COLUMNS = ["time", "user_id", "receiver_id", "gender", "age", "os", "cou
 ATTRIBUTE_COLUMNS = ["gender", "age", "os", "country", "source"]
 
 
-def _copies(df: DataFrame, columns: list[str]) -> DataFrame:
+def copies_per_partition(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per distinct row: copies per input partition, and whether that
     partition holds the kept copy."""
     salted = df.withColumn("_part", F.spark_partition_id())
@@ -40,7 +40,7 @@ def _join_null_safe(left: DataFrame, right: DataFrame, columns: list[str]) -> Da
     return left.join(r, cond, "inner").drop(*["_r_" + c for c in columns])
 
 
-def _repeat(n: Column) -> Column:
+def repeat_rows(n: Column) -> Column:
     """A generator column yielding ``n`` rows (none when n <= 0)."""
     return F.explode(F.when(n > 0, F.sequence(F.lit(1), n.cast("int"))).otherwise(F.array().cast("array<int>")))
 
@@ -64,10 +64,10 @@ def rejected_rows(df: DataFrame, columns: list[str], start, end, checks: list[tu
         reason = reason.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
         accepted = accepted & F.coalesce(ok, F.lit(False))
     failed = df.where(~accepted).select(*columns, reason.alias("reason"))
-    copies = _copies(df.where(accepted).select(*columns), columns)
+    copies = copies_per_partition(df.where(accepted).select(*columns), columns)
     surplus = F.col("_n") - F.when(F.col("_part") == F.col("_first"), 1).otherwise(0)
     repeats = (copies.where(surplus > 0)
-               .select(*columns, _repeat(surplus).alias("_i"))
+               .select(*columns, repeat_rows(surplus).alias("_i"))
                .select(*columns, F.lit("repeat").alias("reason")))
     return failed.unionByName(repeats)
 

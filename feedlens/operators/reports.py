@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import count_likes, count_views, ratio, round_half_even, utc_day
-from ..functions.periods import date_lit, day_start, time_between, to_date
+from ..functions.expressions import count_likes, count_views, latest_values, ratio, round_half_even, utc_day
+from ..functions.periods import day_start, time_between, to_date
 
 SUMMARY_MEASURES = ["mean_user_ctr", "mean_views", "mean_likes", "mean_messages"]
 WEEK_MEASURES = ["active_user_days", "views", "likes", "mean_user_ctr", "mean_views",
@@ -66,7 +66,7 @@ def audience_shares(feed: DataFrame, messages: DataFrame, start, end) -> DataFra
     hi = day_start(to_date(end)) + dt.timedelta(days=1)
     users = (feed.where(time_between("time", lo, hi))
              .groupBy(utc_day("time").alias("day"), "user_id")
-             .agg(F.max_by(F.struct("country", "source"), F.col("time")).alias("cs")))
+             .agg(latest_values(["country", "source"]).alias("cs")))
     senders = (messages.where(time_between("time", lo, hi))
                .select(utc_day("time").alias("day"), "user_id").distinct()
                .withColumn("sent", F.lit(True)))

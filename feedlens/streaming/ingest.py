@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..functions.expressions import utc_day
 from ..functions.periods import time_between
-from ..operators.quality import _copies, _join_null_safe, _repeat
+from ..operators.quality import copies_per_partition, repeat_rows
 from ..sources.sinks import PartitionedTable
 from .tables import touched_values
 
@@ -47,7 +47,7 @@ class IngestSink:
         failed = batch.where(~accepted).select(*cols, reason.alias("reason"))
         good = batch.where(accepted)
 
-        copies = _copies(good, cols)
+        copies = copies_per_partition(good, cols)
         dates = touched_values(good.select(utc_day("time").alias("d")), "d")
         self.clean.create_if_absent()
         earlier = (self.clean.read().where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id))
@@ -57,7 +57,7 @@ class IngestSink:
         surplus = F.col("_n") - F.when(is_new, 1).otherwise(0)
 
         new_rows = tagged.where(is_new).select(*cols)
-        repeats = (tagged.where(surplus > 0).select(*cols, _repeat(surplus).alias("_i"))
+        repeats = (tagged.where(surplus > 0).select(*cols, repeat_rows(surplus).alias("_i"))
                    .select(*cols, F.lit("repeat").alias("reason")))
         bid = F.lit(batch_id).cast("long")
         new_rows.withColumn("event_date", utc_day("time")).withColumn("batch", bid) \
