@@ -164,6 +164,14 @@ def app_user_days(feed: DataFrame, messages: DataFrame, as_of, days: int = 15) -
         messages_col.cast("double").alias("messages_per_user"))
 
 
+def latest_feed_day(feed: DataFrame, as_of, days: int = 15):
+    """The latest day with a feed row among the ``days`` full days before
+    ``as_of``'s date, as a scalar subquery: the latest day of
+    ``app_user_days`` for the same arguments, from a scan of one column."""
+    lo, hi = trailing_days(as_of, days)
+    return feed.where(time_between("time", lo, hi)).select(F.max(utc_day("time"))).scalar()
+
+
 def app_user_days_compat(feed: DataFrame, messages: DataFrame, as_of, days: int = 15) -> DataFrame:
     """The legacy user-day grain: one row per day, user and combination of
     (os, gender, country, source) on the user's feed rows; message counts

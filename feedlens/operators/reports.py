@@ -7,7 +7,7 @@ as scalar subqueries, so no user-level data is broadcast or collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import count_likes, count_views, latest_values, ratio, round_half_even, utc_day
@@ -40,20 +40,24 @@ def _summary_aggs(include_shares: bool = True):
     return aggs
 
 
-def latest_day_rows(user_days: DataFrame, group: str | None = None) -> DataFrame:
-    """Rows whose day is the latest day present (per ``group`` if given)."""
+def latest_day_rows(user_days: DataFrame, group: str | None = None, latest_day: Column | None = None) -> DataFrame:
+    """Rows whose day is the latest day present (per ``group`` if given).
+
+    ``latest_day`` may supply that day from a cheaper source (for example
+    the feed's own latest day in the window); by default it is a scalar
+    subquery over ``user_days``, referenced once so it runs once."""
     if group is None:
-        latest = user_days.select(F.max("day")).scalar()
+        latest = user_days.select(F.max("day")).scalar() if latest_day is None else latest_day
         return user_days.where(F.col("day") == latest)
     latest = user_days.groupBy(group).agg(F.max("day").alias("day"))
     return user_days.join(latest, [group, "day"], "left_semi")
 
 
-def app_summary(user_days: DataFrame) -> DataFrame:
+def app_summary(user_days: DataFrame, latest_day: Column | None = None) -> DataFrame:
     """The latest day's active users (rows), feed totals, mean per-user rates
     (NULL rates skipped), messages and five audience shares (4 places, ties
     to even).  No user-days give no row."""
-    return latest_day_rows(user_days).groupBy("day").agg(*_summary_aggs())
+    return latest_day_rows(user_days, latest_day=latest_day).groupBy("day").agg(*_summary_aggs())
 
 
 def audience_shares(feed: DataFrame, messages: DataFrame, start, end) -> DataFrame:
@@ -82,7 +86,7 @@ def audience_shares(feed: DataFrame, messages: DataFrame, start, end) -> DataFra
                  (F.lit(1.0) - messaging).alias("share_read_only")))
 
 
-def week_over_week(user_days: DataFrame) -> DataFrame:
+def week_over_week(user_days: DataFrame, latest_day: Column | None = None) -> DataFrame:
     """This ISO week to date against the same weekdays of the week before.
 
     With m the latest day present and w the Monday of its week, This_week is
@@ -91,8 +95,11 @@ def week_over_week(user_days: DataFrame) -> DataFrame:
     (Previous_week, This_week, Difference), and a week without rows has NULL
     measures, as does the difference.
     """
-    m = user_days.select(F.max("day")).scalar()
-    w = F.date_trunc("week", m).cast("date")
+    latest = user_days.select(F.max("day")).scalar() if latest_day is None else latest_day
+    # the scalar enters the plan once; every condition reads the columns
+    tagged = (user_days.withColumn("_m", latest)
+              .withColumn("_w", F.date_trunc("week", F.col("_m")).cast("date")))
+    m, w = F.col("_m"), F.col("_w")
     this_week = (F.col("day") >= w) & (F.col("day") <= m)
     prev_week = (F.col("day") >= F.date_sub(w, 7)) & (F.col("day") <= F.date_sub(m, 7))
 
@@ -109,7 +116,7 @@ def week_over_week(user_days: DataFrame) -> DataFrame:
             F.avg(F.when(cond, F.col("messages_per_user"))).alias(f"{prefix}mean_messages"),
         ]
 
-    wide = user_days.agg(*measures(prev_week, "p_"), *measures(this_week, "t_"))
+    wide = tagged.agg(*measures(prev_week, "p_"), *measures(this_week, "t_"))
     rows = []
     for ordinal, label in [(1, "Previous_week"), (2, "This_week"), (3, "Difference")]:
         if label == "Difference":

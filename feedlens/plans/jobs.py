@@ -213,7 +213,8 @@ def slice_totals_check(spark, data_dir):
 
 def app_summary(spark, data_dir, as_of=None):
     feed, msgs = _setup(spark, data_dir)
-    return reports.app_summary(activity.app_user_days(feed, msgs, param(spark, "as_of", as_of)))
+    as_of = param(spark, "as_of", as_of)
+    return reports.app_summary(activity.app_user_days(feed, msgs, as_of), activity.latest_feed_day(feed, as_of))
 
 
 def audience_shares(spark, data_dir, start=None, end=None):
@@ -225,7 +226,8 @@ def audience_shares(spark, data_dir, start=None, end=None):
 
 def week_over_week(spark, data_dir, as_of=None):
     feed, msgs = _setup(spark, data_dir)
-    return reports.week_over_week(activity.app_user_days(feed, msgs, param(spark, "as_of", as_of)))
+    as_of = param(spark, "as_of", as_of)
+    return reports.week_over_week(activity.app_user_days(feed, msgs, as_of), activity.latest_feed_day(feed, as_of))
 
 
 def week_over_week_pct(spark, data_dir, as_of=None):
@@ -404,7 +406,8 @@ def report_outbox(spark, data_dir, as_of=None, outbox_path=None):
     feed_msg = _feed_report_row(feed, as_of).select(
         F.lit("feed_report").alias("kind"), F.date_format("report_date", "yyyy-MM-dd").alias("key"),
         F.lit(None).cast("timestamp").alias("period"), "text")
-    app = reports.app_summary(activity.app_user_days(feed, msgs, as_of)).withColumn("text", _app_report_text())
+    app = reports.app_summary(activity.app_user_days(feed, msgs, as_of),
+                              activity.latest_feed_day(feed, as_of)).withColumn("text", _app_report_text())
     app_msg = app.select(F.lit("app_report").alias("kind"), F.date_format("day", "yyyy-MM-dd").alias("key"),
                          F.lit(None).cast("timestamp").alias("period"), "text")
     alerts = anomaly.alert_run_of(anomaly.iqr_scores(feed, msgs, as_of))
