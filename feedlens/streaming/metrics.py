@@ -115,7 +115,15 @@ class BucketSink:
         self.sent, self.n, self.a, self.score = sent, n, a, score
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parts = (batch.withColumn("date", F.to_date("period")).withColumn("batch", F.lit(batch_id).cast("long")))
+        # the batch feeds several actions; keep it instead of re-running the stateful step
+        parts = (batch.withColumn("date", F.to_date("period")).withColumn("batch", F.lit(batch_id).cast("long"))
+                 .persist())
+        try:
+            self._write(parts, batch_id)
+        finally:
+            parts.unpersist()
+
+    def _write(self, parts: DataFrame, batch_id: int) -> None:
         dates = touched_values(parts, "date")
         if not dates:
             return
@@ -175,7 +183,14 @@ class DaySink:
         self.days = PartitionedTable(spark, f"{root}/days", DAY_SCHEMA, "day")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parts = batch.withColumn("date", F.to_date("period")).withColumn("batch", F.lit(batch_id).cast("long"))
+        parts = (batch.withColumn("date", F.to_date("period")).withColumn("batch", F.lit(batch_id).cast("long"))
+                 .persist())
+        try:
+            self._write(parts)
+        finally:
+            parts.unpersist()
+
+    def _write(self, parts: DataFrame) -> None:
         dates = touched_values(parts, "date")
         if not dates:
             return
