@@ -318,6 +318,11 @@ def pending_alerts(spark, data_dir, as_of=None, n=5, a=3.0):
     return alert_log.undelivered(alerts.select(*ALERT_COLUMNS), sent)
 
 
+def alert_delivery_latency(spark, data_dir):
+    ensure_utc(spark)
+    return alert_log.alert_delivery_latency(read_table(spark, data_dir, "sent_alerts"))
+
+
 def sent_alerts_first(spark, data_dir):
     ensure_utc(spark)
     return alert_log.sent_alerts_first(read_table(spark, data_dir, "sent_alerts"))

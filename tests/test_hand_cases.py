@@ -19,7 +19,7 @@ def t(h, m=0, s=0, day=DAY):
 
 @pytest.fixture(scope="module")
 def day_logs(spark):
-    # users 1-4 act on 2024-01-25; user 5 only receives
+    # made-up rows for the test: users 1-4 act on 2024-01-25; user 5 only receives
     feed = [
         (t(1), 1, 10, "view", 0, 20, "iOS", "Russia", "ads"),
         (t(2), 1, 11, "view", 0, 20, "iOS", "Russia", "ads"),
@@ -90,6 +90,7 @@ def test_app_summary_case(day_logs):
 
 
 def test_changing_attributes(spark):
+    # made-up rows: one user whose os text changes within the day
     rows = [(t(1), 7, 1, "view", 0, 20, "iOS", "Russia", "ads"), (t(2), 7, 1, "view", 0, 20, "iOS ", "Russia", "ads")]
     msgs = [(t(3, i), 7, 8, 0, 20, "iOS", "Russia", "ads") for i in range(3)]
     feed = spark.createDataFrame(rows, FEED_SCHEMA)
@@ -180,7 +181,7 @@ def test_missing_previous_week(spark):
 
 
 def test_message_user_days_self_and_repeats(spark):
-    # a self-message, a repeated row and a receive-only user
+    # made-up rows: a self-message, a repeated row and a receive-only user
     rows = [(t(1), 1, 1, 0, 20, "iOS", "R", "ads"), (t(2), 1, 2, 0, 20, "iOS", "R", "ads"),
             (t(2), 1, 2, 0, 20, "iOS", "R", "ads")]
     m = spark.createDataFrame(rows, MESSAGE_SCHEMA)

@@ -12,6 +12,7 @@ START, END = "2024-03-01", "2024-03-29"
 
 
 def test_clean_and_rejects_partition_the_log(spark):
+    # made-up rows with repeats, odd actions, an epoch time and non-ASCII text
     row = (T0, 1, 77, "view", None, None, "iOS", None, "ads")
     rows = [row] * 5 + [
         (T0, 2, 3, "View", 0, 20, "iOS", "Russia", "ads"),
@@ -55,6 +56,7 @@ def _lines(spark, texts):
 
 
 def test_export_parsing(spark):
+    # made-up export lines, deliberately broken in the ways received files are
     texts = [
         HEADER, GOOD, GOOD + "\r", "", HEADER,
         "2024-03-13\t2024-03-01\t7\t\\N\tads\t0\t0\tnan\tinf\t-inf\t2\t2e0",

@@ -34,6 +34,7 @@ def _write(spark, folder, name, rows, schema):
 
 
 def test_ingest_restart_and_repeats(spark):
+    # made-up feed rows arriving in two files
     base = tempfile.mkdtemp(prefix="feedlens-stream-")
     src = os.path.join(base, "in")
     row = (T0, 1, 77, "view", None, 20, "iOS", "Russia", "ads")
@@ -59,6 +60,7 @@ def test_ingest_restart_and_repeats(spark):
 
 
 def test_bucket_stream_late_rows_revise(spark):
+    # made-up rows; the second file carries a late row for an earlier bucket
     base = tempfile.mkdtemp(prefix="feedlens-stream-")
     src = os.path.join(base, "in")
     f1 = [(T0 + dt.timedelta(minutes=i), i, 1, "view", 0, 20, "iOS", "R", "ads") for i in range(3)]
