@@ -11,7 +11,7 @@ all copies of one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import utc_day
@@ -23,21 +23,13 @@ ATTRIBUTE_COLUMNS = ["gender", "age", "os", "country", "source"]
 
 
 def copies_per_partition(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per distinct row: copies per input partition, and whether that
-    partition holds the kept copy."""
+    """Per distinct row and input partition: the copies there (``_n``), the
+    partition id (``_part``) and the lowest partition holding the row
+    (``_first``).  Partial aggregation collapses copies before the shuffle,
+    so each row's window holds at most one entry per input partition."""
     salted = df.withColumn("_part", F.spark_partition_id())
     per_part = salted.groupBy(*columns, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    first = per_part.groupBy(*columns).agg(F.min("_part").alias("_first"))
-    return _join_null_safe(per_part, first, columns)
-
-
-def _join_null_safe(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias("_r_" + c) for c in columns], "_first")
-    cond = None
-    for c in columns:
-        piece = F.col(c).eqNullSafe(F.col("_r_" + c))
-        cond = piece if cond is None else cond & piece
-    return left.join(r, cond, "inner").drop(*["_r_" + c for c in columns])
+    return per_part.withColumn("_first", F.min("_part").over(Window.partitionBy(*columns)))
 
 
 def repeat_rows(n: Column) -> Column:

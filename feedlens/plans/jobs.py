@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.periods import to_date, to_datetime, trailing_days
+from ..functions.periods import to_date, to_datetime
 from ..operators import activity, alert_log, anomaly, approx, engagement, exports, quality, reports, slice_checks, slices
 from ..session import ensure_utc, new_work_dir
 from ..sources import sinks
@@ -142,16 +142,24 @@ def slice_table_load(spark, data_dir, as_of=None, table_path=None, mode="overwri
     return table
 
 
-def daily_slice_etl(spark, data_dir, as_of=None, table_path=None, mode="overwrite"):
+def daily_slice_etl(spark, data_dir, as_of=None, table_path=None, mode="overwrite",
+                    feed_table="feed_actions", message_table="message_actions"):
+    """The daily slice job: slices of the day before ``as_of``'s date loaded
+    into the slice table (that day replaced, other days kept); returns the
+    day's rows as written.  Source tables may be named catalog tables."""
     as_of = param(spark, "as_of", as_of)
-    table = slice_table_load(spark, data_dir, as_of, table_path, mode)
+    table = slice_table_load(spark, data_dir, as_of, table_path, mode, feed_table=feed_table,
+                             message_table=message_table)
     day = to_date(as_of) - dt.timedelta(days=1)
     return table.read().where(F.col("event_date") == F.lit(day.isoformat()).cast("date"))
 
 
-def daily_slice_etl_compat(spark, data_dir, as_of=None, table_path=None, mode="overwrite"):
+def daily_slice_etl_compat(spark, data_dir, as_of=None, table_path=None, mode="overwrite",
+                           feed_table="feed_actions", message_table="message_actions"):
+    """The daily slice job with the legacy join shape and numbers."""
     as_of = param(spark, "as_of", as_of)
-    table = slice_table_load(spark, data_dir, as_of, table_path, mode, compat=True)
+    table = slice_table_load(spark, data_dir, as_of, table_path, mode, compat=True, feed_table=feed_table,
+                             message_table=message_table)
     day = to_date(as_of) - dt.timedelta(days=1)
     return table.read().where(F.col("event_date") == F.lit(day.isoformat()).cast("date"))
 
@@ -330,14 +338,18 @@ def sent_alerts_first(spark, data_dir):
 
 # ---------------------------------------------------------------- reports
 
-def _feed_report_row(feed, as_of):
+def _feed_report_row(feed, as_of, trend=None):
+    """Yesterday's KPIs with the report message; the caption names the first
+    and last day actually present in the trend data."""
     kpis = activity.daily_kpis(feed, as_of)
-    lo, hi = trailing_days(as_of, 7)
-    first, last = lo.date().isoformat(), (hi.date() - dt.timedelta(days=1)).isoformat()
+    trend = activity.kpi_trend(feed, as_of, 7) if trend is None else trend
+    span = trend.agg(F.concat_ws(" to ", F.date_format(F.min("day"), "yyyy-MM-dd"),
+                                 F.date_format(F.max("day"), "yyyy-MM-dd"))).scalar()
     text = F.format_string(
-        "Feed metrics for %s: DAU %,d, views %,d, likes %,d, CTR %s. Trend charts cover %s to %s.",
+        "Feed metrics for %s: DAU %,d, views %,d, likes %,d, CTR %s. Trend charts cover %s.",
         F.date_format("day", "yyyy-MM-dd"), F.col("dau"), F.col("views"), F.col("likes"),
-        F.coalesce(F.format_string("%.3f", F.col("ctr")), F.lit("n/a")), F.lit(first), F.lit(last))
+        F.coalesce(F.format_string("%.3f", F.col("ctr")), F.lit("n/a")),
+        F.coalesce(F.nullif(span, F.lit("")), F.lit("no days")))
     return kpis.select(F.col("day").alias("report_date"), "dau", "views", "likes", "ctr", text.alias("text"))
 
 
@@ -348,7 +360,7 @@ def feed_daily_report(spark, data_dir, as_of=None, out_path=None):
     as_of = param(spark, "as_of", as_of)
     root = out_path or new_work_dir(spark, "feed_report")
     activity.kpi_trend(feed, as_of, 7).write.mode("overwrite").parquet(f"{root}/trend")
-    report = _feed_report_row(feed, as_of)
+    report = _feed_report_row(feed, as_of, spark.read.parquet(f"{root}/trend"))
     box = sinks.outbox(spark, f"{root}/outbox")
     msg = report.select(F.lit("feed_report").alias("kind"), F.date_format("report_date", "yyyy-MM-dd").alias("key"),
                         F.lit(None).cast("timestamp").alias("period"), "text")
@@ -549,9 +561,14 @@ def data_quality_daily(spark, data_dir):
     return quality.data_quality_daily(feed, msgs)
 
 
-def export_user_days(spark, data_dir):
+def export_user_days(spark, data_dir, quarantine_path=None):
+    """Parse the received exports into typed user-day rows; lines that fail
+    parsing are written to a quarantine folder with their reason."""
     ensure_utc(spark)
-    return exports.export_user_days(read_table(spark, data_dir, "export_lines"))
+    lines = read_table(spark, data_dir, "export_lines")
+    exports.export_rejects(lines).write.mode("overwrite").parquet(
+        quarantine_path or new_work_dir(spark, "export_quarantine"))
+    return exports.export_user_days(lines)
 
 
 def export_rejects(spark, data_dir):
@@ -560,7 +577,8 @@ def export_rejects(spark, data_dir):
 
 
 def export_app_summary(spark, data_dir):
-    return exports.export_app_summary(export_user_days(spark, data_dir))
+    ensure_utc(spark)
+    return exports.export_app_summary(exports.export_user_days(read_table(spark, data_dir, "export_lines")))
 
 
 # ---------------------------------------------------------------- streaming

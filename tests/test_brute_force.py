@@ -1,12 +1,8 @@
 """Jobs without reference SQL, checked against brute-force pandas versions."""
 
-import datetime as dt
-
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from feedlens.operators import activity, anomaly, slices
 from feedlens.plans import jobs
 from feedlens.sources.tables import read_feed, read_messages
 from tests.helpers import sf_dir
