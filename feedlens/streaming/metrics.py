@@ -9,9 +9,11 @@ updated rows to ``foreachBatch``, which
 
 1. writes them to a partials table, partition (date, batch) replaced, so a
    replayed batch rewrites instead of adding;
-2. recomputes every bucket (or day) of the touched dates from the latest
-   partial of each key and replaces those date partitions of the result
-   table, so late rows revise their bucket.
+2. recounts the touched buckets (or days) from the latest partial of each
+   key and replaces those date partitions of the result table, so late rows
+   revise their bucket.  The bucket stream reads only the touched buckets'
+   partials (Parquet statistics on ``period`` skip the rest), so each batch
+   costs in proportion to what it touched, not to the day so far.
 
 The alert stream then re-scores the series from the bucket table, which
 also holds the history each series needs across restarts, and queues
@@ -113,6 +115,7 @@ class BucketSink:
         self.buckets = PartitionedTable(spark, f"{root}/buckets", BUCKET_SCHEMA, "date")
         self.alerts = PartitionedTable(spark, f"{root}/alert_outbox", ALERT_OUTBOX_SCHEMA, "batch")
         self.sent, self.n, self.a, self.score = sent, n, a, score
+        self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # the batch feeds several actions; keep it instead of re-running the stateful step
@@ -124,16 +127,25 @@ class BucketSink:
             parts.unpersist()
 
     def _write(self, parts: DataFrame, batch_id: int) -> None:
-        dates = touched_values(parts, "date")
-        if not dates:
+        # buckets touched by this batch: bounded by the buckets inside the watermark delay
+        periods = touched_values(parts, "period")
+        if not periods:
             return
+        dates = sorted({p.date() for p in periods})
         # (date, batch) partitions: a replay replaces its own files
         self.partials.create_if_absent()
         parts.select(*self.partials.columns).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(self.partials.path)
-        touched = self.partials.read().where(F.col("date").isin(dates))
+        # only the touched buckets are recounted; row-group statistics on period skip the rest
+        touched = self.partials.read().where(F.col("date").isin(dates) & F.col("period").isin(periods))
         latest = latest_by_batch(touched, ["product", "period", "user_id"], ["views", "likes", "rows"])
-        self.buckets.replace_partitions(bucket_values(latest))
+        fresh = bucket_values(latest)
+        kept = self.buckets.read().where(F.col("date").isin(dates) & ~F.col("period").isin(periods))
+        merged = kept.unionByName(fresh)
+        # stage the merged dates before replacing them, since they are read from the same table
+        staging = f"{self.root}/staging/batch={batch_id}"
+        merged.write.mode("overwrite").parquet(staging)
+        self.buckets.replace_partitions(self.buckets.spark.read.schema(merged.schema).parquet(staging))
         if self.score:
             self._queue_alerts(batch_id)
 
