@@ -117,6 +117,14 @@ def approx_dimension_slices(spark, data_dir, as_of=None, dims=None):
     return slices.approx_dimension_slices(feed, msgs, param(spark, "as_of", as_of), dims)
 
 
+def _source(spark, data_dir, name, schema):
+    """A source table by name: a catalog table if one exists, otherwise
+    ``<data_dir>/<name>.parquet`` read with the log's schema."""
+    if spark.catalog.tableExists(name):
+        return spark.table(name).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
 def _seeded_slice_table(spark, data_dir, table_path=None):
     """The slice table to load into.  Without a path, a fresh table under
     the work root is seeded with the existing slice history."""
@@ -133,8 +141,8 @@ def slice_table_load(spark, data_dir, as_of=None, table_path=None, mode="overwri
     and load them into the slice table (replacing that day by default)."""
     ensure_utc(spark)
     as_of = param(spark, "as_of", as_of)
-    feed = read_table(spark, data_dir, feed_table) if feed_table == "feed_actions" else spark.table(feed_table)
-    msgs = read_table(spark, data_dir, message_table) if message_table == "message_actions" else spark.table(message_table)
+    feed = _source(spark, data_dir, feed_table, FEED_SCHEMA)
+    msgs = _source(spark, data_dir, message_table, MESSAGE_SCHEMA)
     table = _seeded_slice_table(spark, data_dir, table_path)
     day_slices = (slices.dimension_slices_compat(feed, msgs, as_of) if compat
                   else slices.dimension_slices(feed, msgs, as_of))

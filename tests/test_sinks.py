@@ -111,3 +111,15 @@ def test_tsv_round_trip_and_parser_agree(spark):
     parsed = exports.export_user_days(lines).drop("export_id", "line_no")
     assert exports.export_rejects(lines).count() == 0
     assert parsed.exceptAll(direct).count() == 0 and direct.exceptAll(parsed).count() == 0
+
+
+def test_slice_job_reads_named_source_tables(spark):
+    from feedlens.sources.tables import read_feed, read_messages
+
+    data = sf_dir("0.001")
+    read_feed(spark, data).createOrReplaceTempView("feed_source_view")
+    read_messages(spark, data).createOrReplaceTempView("message_source_view")
+    named = jobs.daily_slice_etl(spark, data, AS_OF, feed_table="feed_source_view",
+                                 message_table="message_source_view").collect()
+    default = jobs.daily_slice_etl(spark, data, AS_OF).collect()
+    assert sorted(map(tuple, named)) == sorted(map(tuple, default))
