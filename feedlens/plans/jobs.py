@@ -611,12 +611,13 @@ def stream_alerts(spark, data_dir, start=None, end=None, root=None, delay="1 hou
     return metrics.stream_alert_result(sink, sent, n, a)
 
 
-def stream_daily_kpis(spark, data_dir, start=None, end=None, root=None, delay="1 hour"):
+def stream_daily_kpis(spark, data_dir, start=None, end=None, root=None, delay="1 day"):
     ensure_utc(spark)
     start, end = _range(spark, start, end)
     root = root or new_work_dir(spark, "stream_daily_kpis")
-    sink = metrics.run_daily_kpi_stream(spark, stream_table(spark, data_dir, "feed_actions"), root, start, end, delay)
-    return sink.days.read()
+    tables = metrics.run_daily_kpi_stream(spark, lambda: stream_table(spark, data_dir, "feed_actions"), root,
+                                          start, end, delay)
+    return tables.days()
 
 
 def stream_feed_ingest(spark, data_dir, start=None, end=None, root=None):

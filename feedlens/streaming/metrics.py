@@ -187,50 +187,79 @@ def stream_alert_result(sink: BucketSink, sent: DataFrame, n: int = 5, a: float
             .withColumn("already_sent", F.coalesce(F.col("already_sent"), F.lit(False))))
 
 
-class DaySink:
-    """foreachBatch target: per-(day, user) partials and the day KPI table."""
+DAY_COUNT_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("views", T.LongType()),
+    T.StructField("likes", T.LongType()),
+    T.StructField("batch", T.LongType()),
+])
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.partials = PartitionedTable(spark, f"{root}/partials", PARTIAL_SCHEMA, "date")
-        self.days = PartitionedTable(spark, f"{root}/days", DAY_SCHEMA, "day")
+NEW_USER_SCHEMA = T.StructType([
+    T.StructField("day", T.DateType()),
+    T.StructField("new_users", T.LongType()),
+    T.StructField("batch", T.LongType()),
+])
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        parts = (batch.withColumn("date", F.to_date("period")).withColumn("batch", F.lit(batch_id).cast("long"))
-                 .persist())
-        try:
-            self._write(parts)
-        finally:
-            parts.unpersist()
 
-    def _write(self, parts: DataFrame) -> None:
-        dates = touched_values(parts, "date")
-        if not dates:
-            return
-        self.partials.create_if_absent()
-        parts.select(*self.partials.columns).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(self.partials.path)
-        touched = self.partials.read().where(F.col("date").isin(dates))
-        latest = latest_by_batch(touched, ["product", "period", "user_id"], ["views", "likes", "rows"])
-        days = (latest.groupBy(F.to_date("period").alias("day"))
-                .agg(F.count(F.lit(1)).alias("dau"), F.sum("views").cast("long").alias("views"),
-                     F.sum("likes").cast("long").alias("likes")))
-        days = days.withColumn("ctr", round_half_even(ratio("likes", "views"), 3))
-        self.days.replace_partitions(days)
-
-
-def run_daily_kpi_stream(spark: SparkSession, feed_stream: DataFrame, root: str, start, end,
-                         delay: str = "1 hour") -> DaySink:
-    """Daily feed KPIs from the feed stream.  A day's state is evicted once
-    the watermark passes its end; late rows within the delay revise it."""
-    sink = DaySink(spark, root)
-    sink.days.create_if_absent()
-    feed = (feed_stream.where(time_between("time", start, end))
-            .select(F.lit(FEED_PRODUCT).alias("product"), "time", "user_id", "action")
-            .withWatermark("time", delay))
-    updates = (feed.groupBy(F.window("time", "1 day").alias("w"), "product", "user_id")
-               .agg(count_views().alias("views"), count_likes().alias("likes"), F.count(F.lit(1)).alias("rows"))
-               .select("product", F.col("w.start").alias("period"), "user_id", "views", "likes", "rows"))
-    query = (updates.writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return sink
+class DailyKpiTables:
+    """Per-batch rows behind the streaming daily KPIs.
+
+    ``counts`` holds, per batch, the running views and likes of the days the
+    batch touched (day-level state emits whole running values); ``new_users``
+    holds, per batch and day, the users seen for the first time that day.
+    Both are partitioned by batch and replaced on replay, and both stay tiny:
+    a row per touched day per batch.  A day's DAU is the sum of its new-user
+    counts, its views and likes the latest running values."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.counts = PartitionedTable(spark, f"{root}/day_counts", DAY_COUNT_SCHEMA, "batch").create_if_absent()
+        self.new_users = PartitionedTable(spark, f"{root}/day_new_users", NEW_USER_SCHEMA, "batch").create_if_absent()
+
+    def write_counts(self, batch: DataFrame, batch_id: int) -> None:
+        self.counts.replace_partitions(batch.withColumn("batch", F.lit(batch_id).cast("long")))
+
+    def write_new_users(self, batch: DataFrame, batch_id: int) -> None:
+        per_day = batch.groupBy("day").agg(F.count(F.lit(1)).alias("new_users"))
+        self.new_users.replace_partitions(per_day.withColumn("batch", F.lit(batch_id).cast("long")))
+
+    def days(self) -> DataFrame:
+        users = self.new_users.read().groupBy("day").agg(F.sum("new_users").cast("long").alias("dau"))
+        counts = latest_by_batch(self.counts.read(), ["day"], ["views", "likes"])
+        out = users.join(counts, "day", "left")
+        views = F.coalesce(F.col("views"), F.lit(0)).cast("long")
+        likes = F.coalesce(F.col("likes"), F.lit(0)).cast("long")
+        return out.select("day", "dau", views.alias("views"), likes.alias("likes"),
+                          round_half_even(ratio(likes, views), 3).alias("ctr"))
+
+
+def run_daily_kpi_stream(spark: SparkSession, feed_stream_factory, root: str, start, end,
+                         delay: str = "1 day") -> DailyKpiTables:
+    """Daily feed KPIs from the feed stream, in two queries over the same
+    source, each with its own checkpoint:
+
+    * first sightings of (day, user) via ``dropDuplicatesWithinWatermark``,
+      whose state per key lives until the watermark passes the key's first
+      row plus the delay, so a day's repeat visits are recognised all day;
+    * running views and likes per day from a one-day window aggregation,
+      whose state is one row per open day.
+
+    Each micro-batch adds rows in proportion to the days it touched.  Rows
+    outside ``[start, end)`` are dropped before the watermark is declared;
+    rows later than the delay are dropped by both queries alike."""
+    tables = DailyKpiTables(spark, root)
+
+    def rows():
+        return (feed_stream_factory().where(time_between("time", start, end))
+                .select("time", "user_id", "action").withWatermark("time", delay))
+
+    firsts = (rows().withColumn("day", F.to_date("time"))
+              .dropDuplicatesWithinWatermark(["day", "user_id"]).select("day", "user_id"))
+    counts = (rows().groupBy(F.window("time", "1 day").alias("w"))
+              .agg(count_views().alias("views"), count_likes().alias("likes"))
+              .select(F.to_date(F.col("w.start")).alias("day"), "views", "likes"))
+    for name, frame, target, mode in [("firsts", firsts, tables.write_new_users, "append"),
+                                      ("counts", counts, tables.write_counts, "update")]:
+        query = (frame.writeStream.outputMode(mode).foreachBatch(target)
+                 .option("checkpointLocation", f"{root}/checkpoint_{name}").trigger(availableNow=True).start())
+        query.awaitTermination()
+    return tables

@@ -87,3 +87,29 @@ def test_bucket_stream_late_rows_revise(spark):
     assert b[("CTR", T0 + dt.timedelta(hours=2))] is None
     sink = run()
     assert sink.buckets.read().count() == len(b)
+
+
+def test_daily_kpis_stream_restart_and_late_rows(spark):
+    # made-up rows: a user seen twice on one day, then a late row and a new day
+    base = tempfile.mkdtemp(prefix="feedlens-stream-")
+    src = os.path.join(base, "in")
+    day1 = dt.datetime(2024, 3, 5)
+    _write(spark, src, "feed_actions_a",
+           [(day1 + dt.timedelta(hours=1), 1, 1, "view", 0, 20, "iOS", "R", "ads"),
+            (day1 + dt.timedelta(hours=2), 1, 1, "like", 0, 20, "iOS", "R", "ads"),
+            (day1 + dt.timedelta(hours=3), 2, 1, "view", 0, 20, "iOS", "R", "ads")], FEED_SCHEMA)
+    root = os.path.join(base, "out")
+
+    def run():
+        return metrics.run_daily_kpi_stream(spark, lambda: stream_table(spark, src, "feed_actions"), root,
+                                            START, END).days()
+
+    got = {r.day: (r.dau, r.views, r.likes, r.ctr) for r in run().collect()}
+    assert got == {day1.date(): (2, 2, 1, 0.5)}
+    _write(spark, src, "feed_actions_b",
+           [(day1 + dt.timedelta(days=1, hours=1), 3, 1, "view", 0, 20, "iOS", "R", "ads"),
+            (day1 + dt.timedelta(hours=20), 1, 1, "view", 0, 20, "iOS", "R", "ads"),
+            (day1 + dt.timedelta(hours=21), 4, 1, "share", 0, 20, "iOS", "R", "ads")], FEED_SCHEMA)
+    got = {r.day: (r.dau, r.views, r.likes) for r in run().collect()}
+    assert got == {day1.date(): (3, 3, 1), (day1 + dt.timedelta(days=1)).date(): (1, 1, 0)}
+    assert {r.day: (r.dau, r.views, r.likes) for r in run().collect()} == got
