@@ -1,7 +1,9 @@
 -- The latest day's app summary over the fifteen-day feed user-days.
 WITH f AS (SELECT timezone('UTC', time) AS ts, * EXCLUDE (time) FROM feed_actions
            WHERE timezone('UTC', time) >= TIMESTAMP '{w15_lo}' AND timezone('UTC', time) < TIMESTAMP '{y_hi}'),
-ud0 AS (SELECT CAST(ts AS DATE) AS day, user_id, arg_max(struct_pack(c := country, s := source), ts) AS cs,
+ud0 AS (SELECT CAST(ts AS DATE) AS day, user_id, arg_max(struct_pack(c := country, s := source),
+                   struct_pack(t := ts, c0 := country IS NOT NULL, c := coalesce(country, ''),
+                               s0 := source IS NOT NULL, s := coalesce(source, ''))) AS cs,
                count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
         FROM f GROUP BY 1, 2),
 ms AS (SELECT CAST(timezone('UTC', time) AS DATE) AS day, user_id, count(*) AS messages FROM message_actions

@@ -1,7 +1,9 @@
 -- Daily audience composition of feed users over [first_day, last_day].
 WITH f AS (SELECT timezone('UTC', time) AS ts, * EXCLUDE (time) FROM feed_actions
            WHERE timezone('UTC', time) >= TIMESTAMP '{first_day} 00:00:00' AND timezone('UTC', time) < TIMESTAMP '{last_day_next} 00:00:00'),
-u AS (SELECT CAST(ts AS DATE) AS day, user_id, arg_max(struct_pack(c := country, s := source), ts) AS cs FROM f GROUP BY 1, 2),
+u AS (SELECT CAST(ts AS DATE) AS day, user_id, arg_max(struct_pack(c := country, s := source),
+                   struct_pack(t := ts, c0 := country IS NOT NULL, c := coalesce(country, ''),
+                               s0 := source IS NOT NULL, s := coalesce(source, ''))) AS cs FROM f GROUP BY 1, 2),
 s AS (SELECT DISTINCT CAST(timezone('UTC', time) AS DATE) AS day, user_id FROM message_actions
       WHERE timezone('UTC', time) >= TIMESTAMP '{first_day} 00:00:00' AND timezone('UTC', time) < TIMESTAMP '{last_day_next} 00:00:00')
 SELECT u.day, CAST(count(*) AS BIGINT) AS users,

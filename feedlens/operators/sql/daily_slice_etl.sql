@@ -5,7 +5,9 @@ WITH f AS (SELECT timezone('UTC', time) AS ts, * EXCLUDE (time) FROM feed_action
 m AS (SELECT timezone('UTC', time) AS ts, * EXCLUDE (time) FROM message_actions
       WHERE timezone('UTC', time) >= TIMESTAMP '{y_lo}' AND timezone('UTC', time) < TIMESTAMP '{y_hi}'),
 prof AS (SELECT user_id, p.gender, p.age, p.os FROM (
-           SELECT user_id, arg_max(struct_pack(gender := gender, age := age, os := os), ts) AS p
+           SELECT user_id, arg_max(struct_pack(gender := gender, age := age, os := os),
+                   struct_pack(t := ts, g0 := gender IS NOT NULL, g := coalesce(gender, 0), a0 := age IS NOT NULL,
+                               a := coalesce(age, 0), o0 := os IS NOT NULL, o := coalesce(os, ''))) AS p
            FROM (SELECT user_id, ts, gender, age, os FROM f UNION ALL SELECT user_id, ts, gender, age, os FROM m)
            GROUP BY user_id)),
 credits AS (
