@@ -58,20 +58,6 @@ def round_half_even(x: str | Column, places: int) -> Column:
     return F.rint(col(x) * F.lit(scale)) / F.lit(scale)
 
 
-def null_if_zero(x: str | Column) -> Column:
-    return F.nullif(col(x).cast("double"), F.lit(0.0))
-
-
-def share(cond: Column, total: str | Column) -> Column:
-    """Fraction of rows satisfying ``cond`` out of ``total`` rows."""
-    return ratio(F.count_if(cond), total)
-
-
-def dim_text(c: str | Column) -> Column:
-    """A dimension value as text: integers in decimal, text unchanged, NULL as 'unknown'."""
-    return F.coalesce(col(c).cast("string"), F.lit("unknown"))
-
-
 def plain_decimal_text(x: str | Column) -> Column:
     """A double as plain decimal text (never exponent form); NULL stays NULL.
 

@@ -18,8 +18,6 @@ enters its own fences.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,9 +83,9 @@ def alert_series(feed: DataFrame, messages: DataFrame, lo, hi) -> DataFrame:
     return f.unionByName(m).select("product", "metric", "period", "value")
 
 
-def fences(n: int, a: float, value: str = "value", order: str = "period",
+def fences(n: int, value: str = "value", order: str = "period",
            series: list[str] | None = None, suffix: str = "") -> list[Column]:
-    """q25, q75, iqr, upper and lower fence columns from the n previous rows."""
+    """Interpolated q25 and q75 of the n previous rows; NULL unless all n exist and are non-NULL."""
     series = series or ["product", "metric"]
     w = Window.partitionBy(*series).orderBy(order).rowsBetween(-n, -1)
     q = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.75))).over(w)
@@ -116,7 +114,7 @@ def _score(df: DataFrame, a: float) -> DataFrame:
 def iqr_scores_of(series: DataFrame, n: int = 5, a: float = 3.0, keys: list[str] | None = None) -> DataFrame:
     """Score every row of long series ``(keys..., period, value)``."""
     keys = keys or ["product", "metric"]
-    with_q = series.select("*", *fences(n, a, series=keys))
+    with_q = series.select("*", *fences(n, series=keys))
     scored = _score(with_q, a)
     return scored.select(*keys, "period", "value", "q25", "q75", "iqr",
                          "upper_border", "lower_border", "is_anomaly", "deviation_pct")
@@ -198,7 +196,7 @@ def alert_sweep(feed: DataFrame, messages: DataFrame, start, end,
     series = alert_series(feed, messages, start, end)
     quartiles = []
     for n in ns:
-        q25, q75 = fences(n, 0.0, suffix=f"_{n}")
+        q25, q75 = fences(n, suffix=f"_{n}")
         quartiles += [q25, q75]
     with_q = series.select("*", *quartiles)
     per_n = F.array(*[F.struct(F.lit(int(n)).alias("n"), F.col(f"q25_{n}").alias("q25"),
@@ -225,7 +223,3 @@ def segment_alerts(feed: DataFrame, as_of, n: int = 5, a: float = 3.0, segment:
     scores = iqr_scores_of(series, n, a, keys=[segment, "metric"])
     last = latest_rows(scores, [segment, "metric"]).where("is_anomaly")
     return last.select(segment, "metric", "period", "value", "lower_border", "upper_border", "deviation_pct")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -23,10 +23,6 @@ def frames(spark):
     return feed, msgs
 
 
-def _rows(df, cols):
-    return sorted(tuple(None if pd.isna(v) else v for v in r) for r in df[cols].itertuples(index=False))
-
-
 def test_message_user_days_compat_brute_force(spark, frames):
     _, msgs = frames
     m = msgs[msgs["day"] == D].copy()
