@@ -18,14 +18,15 @@ from ..functions.periods import to_date, to_datetime
 from ..operators import activity, alert_log, anomaly, approx, engagement, exports, quality, reports, slice_checks, slices
 from ..session import ensure_utc, new_work_dir
 from ..sources import sinks
-from ..sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA, read_feed, read_messages, read_table, stream_table
+from ..sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA, read_table, stream_table
 from ..streaming import ingest, metrics
 from .params import param
 
 
-def _setup(spark: SparkSession, data_dir: str):
+def _setup(spark: SparkSession, data_dir: str | None):
     ensure_utc(spark)
-    return read_feed(spark, data_dir), read_messages(spark, data_dir)
+    return (_source(spark, data_dir, param(spark, "feed_table"), FEED_SCHEMA),
+            _source(spark, data_dir, param(spark, "message_table"), MESSAGE_SCHEMA))
 
 
 def _range(spark, start, end):
@@ -118,9 +119,11 @@ def approx_dimension_slices(spark, data_dir, as_of=None, dims=None):
 
 
 def _source(spark, data_dir, name, schema):
-    """A source table by name: a catalog table if one exists, otherwise
-    ``<data_dir>/<name>.parquet`` read with the log's schema."""
-    if spark.catalog.tableExists(name):
+    """A source table by name: ``<data_dir>/<name>.parquet`` read with the
+    log's schema, or the catalog table ``name`` when no folder is given or a
+    non-default name is registered in the catalog."""
+    default = name in ("feed_actions", "message_actions")
+    if not data_dir or (not default and spark.catalog.tableExists(name)):
         return spark.table(name).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 

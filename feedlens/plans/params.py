@@ -17,6 +17,9 @@ DEFAULTS = {
     "end": "2024-03-29 00:00:00",
     "first_day": "2024-03-01",
     "last_day": "2024-03-28",
+    # source tables: files <name>.parquet in the data folder, or catalog tables of these names
+    "feed_table": "feed_actions",
+    "message_table": "message_actions",
 }
 
 

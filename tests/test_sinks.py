@@ -123,3 +123,16 @@ def test_slice_job_reads_named_source_tables(spark):
                                  message_table="message_source_view").collect()
     default = jobs.daily_slice_etl(spark, data, AS_OF).collect()
     assert sorted(map(tuple, named)) == sorted(map(tuple, default))
+
+
+def test_jobs_read_catalog_tables_by_conf(spark):
+    from feedlens.sources.tables import read_feed
+
+    data = sf_dir("0.001")
+    read_feed(spark, data).createOrReplaceTempView("feed_from_catalog")
+    spark.conf.set("spark.feedlens.feed_table", "feed_from_catalog")
+    try:
+        via_catalog = jobs.daily_kpis(spark, data, AS_OF).collect()
+    finally:
+        spark.conf.unset("spark.feedlens.feed_table")
+    assert via_catalog == jobs.daily_kpis(spark, data, AS_OF).collect()
