@@ -600,7 +600,7 @@ def stream_bucket_metrics(spark, data_dir, start=None, end=None, root=None, dela
     root = root or new_work_dir(spark, "stream_buckets")
     sink = metrics.run_bucket_stream(spark, stream_table(spark, data_dir, "feed_actions"),
                                      stream_table(spark, data_dir, "message_actions"), root, start, end, delay)
-    return sink.buckets.read().select("product", "metric", "period", "value")
+    return sink.current_buckets()
 
 
 def stream_alerts(spark, data_dir, start=None, end=None, root=None, delay="1 hour", n=5, a=3.0):

@@ -50,8 +50,12 @@ BUCKET_SCHEMA = T.StructType([
     T.StructField("period", T.TimestampType()),
     T.StructField("value", T.DoubleType()),
     T.StructField("date", T.DateType()),
+    T.StructField("batch", T.LongType()),
 ])
 
+# above this many touched buckets a batch is a backfill; filtering by date alone is cheaper
+PERIOD_FILTER_LIMIT = 512
+
 DAY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("dau", T.LongType()),
@@ -115,7 +119,6 @@ class BucketSink:
         self.buckets = PartitionedTable(spark, f"{root}/buckets", BUCKET_SCHEMA, "date")
         self.alerts = PartitionedTable(spark, f"{root}/alert_outbox", ALERT_OUTBOX_SCHEMA, "batch")
         self.sent, self.n, self.a, self.score = sent, n, a, score
-        self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # the batch feeds several actions; keep it instead of re-running the stateful step
@@ -133,24 +136,24 @@ class BucketSink:
             return
         dates = sorted({p.date() for p in periods})
         # (date, batch) partitions: a replay replaces its own files
-        self.partials.create_if_absent()
-        parts.select(*self.partials.columns).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("date", "batch").parquet(self.partials.path)
-        # only the touched buckets are recounted; row-group statistics on period skip the rest
-        touched = self.partials.read().where(F.col("date").isin(dates) & F.col("period").isin(periods))
+        _write_batch(parts.select(*self.partials.columns), self.partials.path)
+        touched = self.partials.read().where(F.col("date").isin(dates))
+        if len(periods) <= PERIOD_FILTER_LIMIT:
+            # row-group statistics on period skip the partial files of other buckets
+            touched = touched.where(F.col("period").isin(periods))
         latest = latest_by_batch(touched, ["product", "period", "user_id"], ["views", "likes", "rows"])
-        fresh = bucket_values(latest)
-        kept = self.buckets.read().where(F.col("date").isin(dates) & ~F.col("period").isin(periods))
-        merged = kept.unionByName(fresh)
-        # stage the merged dates before replacing them, since they are read from the same table
-        staging = f"{self.root}/staging/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(staging)
-        self.buckets.replace_partitions(self.buckets.spark.read.schema(merged.schema).parquet(staging))
+        fresh = bucket_values(latest).withColumn("batch", F.lit(batch_id).cast("long"))
+        _write_batch(fresh.select(*self.buckets.columns), self.buckets.path)
         if self.score:
             self._queue_alerts(batch_id)
 
+    def current_buckets(self) -> DataFrame:
+        """The bucket table: each bucket's value from the latest batch that recounted it."""
+        self.buckets.create_if_absent()
+        return latest_by_batch(self.buckets.read(), ["product", "metric", "period"], ["value"])
+
     def _queue_alerts(self, batch_id: int) -> None:
-        anomalies = scored_anomalies(self.buckets.read(), self.n, self.a)
+        anomalies = scored_anomalies(self.current_buckets(), self.n, self.a)
         self.alerts.create_if_absent()
         queued = self.alerts.read().where(F.col("batch") != batch_id).select("product", "metric", "period")
         fresh = undelivered(anomalies, queued)
@@ -159,6 +162,12 @@ class BucketSink:
         self.alerts.replace_partitions(fresh.withColumn("batch", F.lit(batch_id).cast("long")))
 
 
+def _write_batch(df: DataFrame, path: str) -> None:
+    """Replace this batch's (date, batch) partitions of a table folder."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", "batch").parquet(path))
+
+
 def scored_anomalies(buckets: DataFrame, n: int = 5, a: float = 3.0) -> DataFrame:
     scores = iqr_scores_of(buckets.select("product", "metric", "period", "value"), n, a)
     return (scores.where("is_anomaly")
@@ -170,7 +179,6 @@ def run_bucket_stream(spark: SparkSession, feed_stream: DataFrame, message_strea
                       score: bool = False, n: int = 5, a: float = 3.0) -> BucketSink:
     """Run the bucket stream until the available input is processed."""
     sink = BucketSink(spark, root, sent, n, a, score)
-    sink.buckets.create_if_absent()
     updates = activity_stream(feed_stream, message_stream, start, end, "15 minutes", delay)
     query = (updates.writeStream.outputMode("update").foreachBatch(sink)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
@@ -181,7 +189,7 @@ def run_bucket_stream(spark: SparkSession, feed_stream: DataFrame, message_strea
 def stream_alert_result(sink: BucketSink, sent: DataFrame, n: int = 5, a: float = 3.0) -> DataFrame:
     """Every anomalous bucket of the final bucket table, flagged when it was
     already delivered before."""
-    anomalies = scored_anomalies(sink.buckets.read(), n, a)
+    anomalies = scored_anomalies(sink.current_buckets(), n, a)
     delivered = sent.select("product", "metric", "period").distinct().withColumn("already_sent", F.lit(True))
     return (anomalies.join(delivered, ["product", "metric", "period"], "left")
             .withColumn("already_sent", F.coalesce(F.col("already_sent"), F.lit(False))))

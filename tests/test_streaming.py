@@ -74,19 +74,19 @@ def test_bucket_stream_late_rows_revise(spark):
                                          delay="1 day")
 
     sink = run()
-    views = sink.buckets.read().where((F.col("metric") == "views") & (F.col("period") == T0)).first().value
+    views = sink.current_buckets().where((F.col("metric") == "views") & (F.col("period") == T0)).first().value
     assert views == 3.0
     # a late row for the same bucket arrives with later traffic
     _write(spark, src, "feed_actions_b", [(T0 + dt.timedelta(minutes=5), 99, 1, "view", 0, 20, "iOS", "R", "ads"),
                                           (T0 + dt.timedelta(hours=2), 98, 1, "like", 0, 20, "iOS", "R", "ads")],
            FEED_SCHEMA)
     sink = run()
-    b = {(r.metric, r.period): r.value for r in sink.buckets.read().collect()}
+    b = {(r.metric, r.period): r.value for r in sink.current_buckets().collect()}
     assert b[("views", T0)] == 4.0 and b[("active_users", T0)] == 4.0
     assert b[("Messages", T0)] == 1.0
     assert b[("CTR", T0 + dt.timedelta(hours=2))] is None
     sink = run()
-    assert sink.buckets.read().count() == len(b)
+    assert sink.current_buckets().count() == len(b)
 
 
 def test_daily_kpis_stream_restart_and_late_rows(spark):
