@@ -2,22 +2,28 @@
 
 Both logs are read as streams; rows outside ``[start, end)`` are dropped
 *before* the event-time watermark is declared, so stray timestamps (1970,
-far future) never move it.  A stateful aggregation keeps one running row
-per (time window, product, user): state is spread over users, so a hot
+far future) never move it.
+
+Bucket metrics: a stateful aggregation keeps one running row per
+(15-minute window, product, user), so state is spread over users and a hot
 bucket is never one task's set of users.  Each micro-batch hands its
 updated rows to ``foreachBatch``, which
 
-1. writes them to a partials table, partition (date, batch) replaced, so a
-   replayed batch rewrites instead of adding;
-2. recounts the touched buckets (or days) from the latest partial of each
-   key and replaces those date partitions of the result table, so late rows
-   revise their bucket.  The bucket stream reads only the touched buckets'
-   partials (Parquet statistics on ``period`` skip the rest), so each batch
-   costs in proportion to what it touched, not to the day so far.
+1. writes them to a partials table under partition (date, batch), replaced
+   on replay, so a replayed batch rewrites instead of adding;
+2. recounts the buckets the batch touched from the latest partial of each
+   key (Parquet statistics on ``period`` skip other buckets' files) and
+   writes them to the bucket table under (date, batch); a reader takes each
+   bucket from the latest batch, so late rows revise their bucket and each
+   batch costs in proportion to what it touched.
 
 The alert stream then re-scores the series from the bucket table, which
 also holds the history each series needs across restarts, and queues
 anomalies not yet queued nor already delivered.
+
+Daily KPIs: first sightings of (day, user) from a deduplicating stream, and
+running views and likes from one-day window state; see
+``run_daily_kpi_stream``.
 """
 
 from __future__ import annotations
