@@ -83,6 +83,8 @@ def _trailing_distinct(ud: DataFrame, width: int, name: str) -> DataFrame:
     events = (starts.select(F.col("cover_from").alias("d"), F.lit(1).alias("delta"))
               .unionByName(starts.select(F.col("cover_until").alias("d"), F.lit(-1).alias("delta")))
               .groupBy("d").agg(F.sum("delta").alias("delta")))
+    # one row per day: the running sum's single partition is bounded by the
+    # range's length, not by the data
     running = F.sum("delta").over(Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0))
     return events.select(F.col("d").alias("day"), running.cast("long").alias(name))
 
