@@ -29,3 +29,16 @@ def test_time_range_pushed_and_columns_pruned(spark):
 def test_top_k_limits_before_shuffle(spark):
     plan = _plan(jobs.top_posts_daily(spark, sf_dir("0.001")))
     assert "WindowGroupLimit" in plan
+
+
+READ_ONLY = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
+                   and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__
+                   and not n.startswith("stream_") and n not in {"slice_table_load", "slice_backfill"})
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_no_cross_products_or_python(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, sf_dir("0.001")))
+    for operator in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+                     "FlatMapGroupsInPandas", "MapInPandas"]:
+        assert operator not in plan, operator
