@@ -36,31 +36,37 @@ def _range(spark, start, end):
 # ---------------------------------------------------------------- user-days
 
 def feed_user_days(spark, data_dir, as_of=None, days=1):
+    """Views and likes per UTC day, user and (gender, age, os) over the `days` full days before `as_of`."""
     feed, _ = _setup(spark, data_dir)
     return activity.feed_user_days(feed, param(spark, "as_of", as_of), days)
 
 
 def message_user_days(spark, data_dir, as_of=None, days=1):
+    """Per UTC day and user: messages and distinct correspondents sent and received."""
     _, msgs = _setup(spark, data_dir)
     return activity.message_user_days(msgs, param(spark, "as_of", as_of), days)
 
 
 def message_user_days_compat(spark, data_dir, as_of=None, days=1):
+    """The legacy messenger user-day join: both sides grouped by sender attributes, joined on user."""
     _, msgs = _setup(spark, data_dir)
     return activity.message_user_days_compat(msgs, param(spark, "as_of", as_of), days)
 
 
 def correspondents_approx(spark, data_dir, as_of=None, days=1):
+    """Per day and user: exact message counts and sketch-estimated distinct correspondents."""
     _, msgs = _setup(spark, data_dir)
     return activity.correspondents_approx(msgs, param(spark, "as_of", as_of), days)
 
 
 def app_user_days(spark, data_dir, as_of=None, days=15):
+    """The app report's base table: fifteen days of feed user-days with rates and messages sent."""
     feed, msgs = _setup(spark, data_dir)
     return activity.app_user_days(feed, msgs, param(spark, "as_of", as_of), days)
 
 
 def app_user_days_compat(spark, data_dir, as_of=None, days=15):
+    """The legacy app user-day grain: one row per user, day and attribute combination."""
     feed, msgs = _setup(spark, data_dir)
     return activity.app_user_days_compat(feed, msgs, param(spark, "as_of", as_of), days)
 
@@ -92,11 +98,13 @@ def app_user_days_tsv(spark, data_dir, as_of=None, days=15, path=None):
 # ---------------------------------------------------------------- KPIs
 
 def daily_kpis(spark, data_dir, as_of=None):
+    """Yesterday's DAU, views, likes and CTR; always one row."""
     feed, _ = _setup(spark, data_dir)
     return activity.daily_kpis(feed, param(spark, "as_of", as_of))
 
 
 def kpi_trend(spark, data_dir, as_of=None, days=7):
+    """DAU, views, likes and CTR for each of the last `days` full days with rows."""
     feed, _ = _setup(spark, data_dir)
     return activity.kpi_trend(feed, param(spark, "as_of", as_of), days)
 
@@ -104,16 +112,19 @@ def kpi_trend(spark, data_dir, as_of=None, days=7):
 # ---------------------------------------------------------------- slices
 
 def dimension_slices(spark, data_dir, as_of=None, dims=None):
+    """The slice rows of the day before `as_of`'s date, for any list of attribute columns."""
     feed, msgs = _setup(spark, data_dir)
     return slices.dimension_slices(feed, msgs, param(spark, "as_of", as_of), dims)
 
 
 def dimension_slices_compat(spark, data_dir, as_of=None, dims=None):
+    """Slice rows on the legacy join shape, reproducing its multiplied counts."""
     feed, msgs = _setup(spark, data_dir)
     return slices.dimension_slices_compat(feed, msgs, param(spark, "as_of", as_of), dims)
 
 
 def approx_dimension_slices(spark, data_dir, as_of=None, dims=None):
+    """Slice rows with sketch-estimated per-user correspondents."""
     feed, msgs = _setup(spark, data_dir)
     return slices.approx_dimension_slices(feed, msgs, param(spark, "as_of", as_of), dims)
 
@@ -176,6 +187,7 @@ def daily_slice_etl_compat(spark, data_dir, as_of=None, table_path=None, mode="o
 
 
 def slice_table_upsert(spark, data_dir, as_of=None, table_path=None, mode="overwrite"):
+    """The whole slice table after loading the day before `as_of`'s date into it."""
     return slice_table_load(spark, data_dir, param(spark, "as_of", as_of), table_path, mode).read()
 
 
@@ -224,6 +236,7 @@ def slice_history_dedupe(spark, data_dir, table_path=None):
 
 
 def slice_totals_check(spark, data_dir):
+    """Per day and dimension of the slice table: totals, repeats, and whether dimensions agree."""
     ensure_utc(spark)
     return slice_checks.slice_totals_check(read_table(spark, data_dir, "slice_history"))
 
@@ -231,12 +244,14 @@ def slice_totals_check(spark, data_dir):
 # ---------------------------------------------------------------- app report
 
 def app_summary(spark, data_dir, as_of=None):
+    """The latest day's app summary: active users, totals, mean rates and audience shares."""
     feed, msgs = _setup(spark, data_dir)
     as_of = param(spark, "as_of", as_of)
     return reports.app_summary(activity.app_user_days(feed, msgs, as_of), activity.latest_feed_day(feed, as_of))
 
 
 def audience_shares(spark, data_dir, start=None, end=None):
+    """Daily audience composition of feed users over the days `[start, end]`."""
     feed, msgs = _setup(spark, data_dir)
     start = param(spark, "first_day", start)
     end = param(spark, "last_day", end)
@@ -244,12 +259,14 @@ def audience_shares(spark, data_dir, start=None, end=None):
 
 
 def week_over_week(spark, data_dir, as_of=None):
+    """This ISO week to date against the same weekdays of last week, and the difference."""
     feed, msgs = _setup(spark, data_dir)
     as_of = param(spark, "as_of", as_of)
     return reports.week_over_week(activity.app_user_days(feed, msgs, as_of), activity.latest_feed_day(feed, as_of))
 
 
 def week_over_week_pct(spark, data_dir, as_of=None):
+    """Percent change of each weekly measure against the previous week."""
     return reports.week_over_week_pct(week_over_week(spark, data_dir, as_of))
 
 
@@ -266,6 +283,7 @@ def week_over_week_csv(spark, data_dir, as_of=None, path=None):
 
 
 def weekly_activity(spark, data_dir, start=None, end=None):
+    """Monday-to-Sunday weekly feed activity: users, user-days, views, likes, CTR."""
     feed, _ = _setup(spark, data_dir)
     return reports.weekly_activity(feed, *_range(spark, start, end))
 
@@ -273,41 +291,49 @@ def weekly_activity(spark, data_dir, start=None, end=None):
 # ---------------------------------------------------------------- alerts
 
 def feed_buckets(spark, data_dir, as_of=None):
+    """Feed metrics per closed 15-minute bucket since yesterday's midnight."""
     feed, _ = _setup(spark, data_dir)
     return anomaly.feed_buckets(feed, param(spark, "as_of", as_of))
 
 
 def message_buckets(spark, data_dir, as_of=None):
+    """Messenger metrics per closed 15-minute bucket since yesterday's midnight."""
     _, msgs = _setup(spark, data_dir)
     return anomaly.message_buckets(msgs, param(spark, "as_of", as_of))
 
 
 def iqr_scores(spark, data_dir, as_of=None, n=5, a=3.0):
+    """Interquartile fences, anomaly flag and deviation for every bucket of the six alert series."""
     feed, msgs = _setup(spark, data_dir)
     return anomaly.iqr_scores(feed, msgs, param(spark, "as_of", as_of), n, a)
 
 
 def latest_alerts(spark, data_dir, as_of=None, n=5, a=3.0):
+    """One alert with its message per series whose latest bucket is anomalous."""
     feed, msgs = _setup(spark, data_dir)
     return anomaly.latest_alerts(feed, msgs, param(spark, "as_of", as_of), n, a)
 
 
 def alert_context(spark, data_dir, as_of=None, n=5, a=3.0):
+    """Chart data for each alerting series: its latest 28 buckets with fences."""
     feed, msgs = _setup(spark, data_dir)
     return anomaly.alert_context(feed, msgs, param(spark, "as_of", as_of), n, a)
 
 
 def alert_backtest(spark, data_dir, start=None, end=None, n=5, a=3.0):
+    """Every anomalous bucket of the six series over `[start, end)`."""
     feed, msgs = _setup(spark, data_dir)
     return anomaly.alert_backtest(feed, msgs, *_range(spark, start, end), n, a)
 
 
 def alert_sweep(spark, data_dir, start=None, end=None, ns=(3, 5, 8, 12), multipliers=(1.5, 2.0, 3.0, 4.0)):
+    """Alert counts per series over a grid of window lengths and fence multipliers."""
     feed, msgs = _setup(spark, data_dir)
     return anomaly.alert_sweep(feed, msgs, *_range(spark, start, end), ns, multipliers)
 
 
 def segment_alerts(spark, data_dir, as_of=None, n=5, a=3.0):
+    """The feed alert scoring run per OS segment: segments whose latest bucket is anomalous."""
     feed, _ = _setup(spark, data_dir)
     return anomaly.segment_alerts(feed, param(spark, "as_of", as_of), n, a)
 
@@ -331,6 +357,7 @@ def alert_run(spark, data_dir, as_of=None, n=5, a=3.0, outbox_path=None):
 
 
 def pending_alerts(spark, data_dir, as_of=None, n=5, a=3.0):
+    """The alert run's alerts that the delivered-alert log does not hold yet."""
     feed, msgs = _setup(spark, data_dir)
     alerts = anomaly.alert_run_of(anomaly.iqr_scores(feed, msgs, param(spark, "as_of", as_of), n, a))
     sent = read_table(spark, data_dir, "sent_alerts")
@@ -338,11 +365,13 @@ def pending_alerts(spark, data_dir, as_of=None, n=5, a=3.0):
 
 
 def alert_delivery_latency(spark, data_dir):
+    """Per delivered alert: minutes from the bucket's close to its first delivery."""
     ensure_utc(spark)
     return alert_log.alert_delivery_latency(read_table(spark, data_dir, "sent_alerts"))
 
 
 def sent_alerts_first(spark, data_dir):
+    """One row per alerted bucket with its first delivery and delivery count."""
     ensure_utc(spark)
     return alert_log.sent_alerts_first(read_table(spark, data_dir, "sent_alerts"))
 
@@ -449,66 +478,79 @@ def report_outbox(spark, data_dir, as_of=None, outbox_path=None):
 # ---------------------------------------------------------------- engagement
 
 def dau_by_segment(spark, data_dir, start=None, end=None):
+    """Daily active users, views and likes by country and source."""
     feed, _ = _setup(spark, data_dir)
     return engagement.dau_by_segment(feed, *_range(spark, start, end))
 
 
 def new_users_daily(spark, data_dir, start=None, end=None):
+    """Active, new and returning feed users per day."""
     feed, _ = _setup(spark, data_dir)
     return engagement.new_users_daily(feed, *_range(spark, start, end))
 
 
 def retention_cohorts(spark, data_dir, start=None, end=None, max_k=14):
+    """Of the users first seen on a day, how many are active again k days later."""
     feed, _ = _setup(spark, data_dir)
     return engagement.retention_cohorts(feed, *_range(spark, start, end), max_k)
 
 
 def dau_wau_mau(spark, data_dir, start=None, end=None):
+    """Daily, 7-day and 28-day trailing active users per day, and stickiness."""
     feed, _ = _setup(spark, data_dir)
     return engagement.dau_wau_mau(feed, *_range(spark, start, end))
 
 
 def post_daily_stats(spark, data_dir, start=None, end=None):
+    """Per post and day: views, likes, distinct viewers and CTR."""
     feed, _ = _setup(spark, data_dir)
     return engagement.post_daily_stats(feed, *_range(spark, start, end))
 
 
 def top_posts_daily(spark, data_dir, start=None, end=None, k=10):
+    """The k most viewed posts of each day."""
     feed, _ = _setup(spark, data_dir)
     return engagement.top_posts_daily(feed, *_range(spark, start, end), k)
 
 
 def top_receivers_daily(spark, data_dir, start=None, end=None, k=10):
+    """The k most messaged users of each day."""
     _, msgs = _setup(spark, data_dir)
     return engagement.top_receivers_daily(msgs, *_range(spark, start, end), k)
 
 
 def message_degrees(spark, data_dir, start=None, end=None):
+    """Per user: messages and distinct correspondents out and in, and mutual correspondents."""
     _, msgs = _setup(spark, data_dir)
     return engagement.message_degrees(msgs, *_range(spark, start, end))
 
 
 def product_overlap_daily(spark, data_dir, start=None, end=None):
+    """Per day: users only in the feed, only sending messages, or both."""
     feed, msgs = _setup(spark, data_dir)
     return engagement.product_overlap_daily(feed, msgs, *_range(spark, start, end))
 
 
 def hourly_activity(spark, data_dir, start=None, end=None):
+    """Feed and messenger activity per UTC day and hour."""
     feed, msgs = _setup(spark, data_dir)
     return engagement.hourly_activity(feed, msgs, *_range(spark, start, end))
 
 
 def monthly_activity(spark, data_dir, start=None, end=None):
+    """Feed and messenger totals and distinct users per calendar month."""
     feed, msgs = _setup(spark, data_dir)
     return engagement.monthly_activity(feed, msgs, *_range(spark, start, end))
 
 
 def bot_activity_share(spark, data_dir, start=None, end=None, k=5):
+    """Per day, the heaviest viewers with their share of views and night share."""
     feed, _ = _setup(spark, data_dir)
     return engagement.bot_activity_share(feed, *_range(spark, start, end), k)
 
 
 def user_attribute_changes(spark, data_dir):
+    """User-days whose feed rows carry more than one attribute combination."""
     feed, _ = _setup(spark, data_dir)
     return engagement.user_attribute_changes(feed)
 
@@ -516,21 +558,25 @@ def user_attribute_changes(spark, data_dir):
 # ---------------------------------------------------------------- approximate
 
 def approx_dau_daily(spark, data_dir, start=None, end=None):
+    """Sketch-estimated daily feed, messenger and overall active users."""
     feed, msgs = _setup(spark, data_dir)
     return approx.approx_dau_daily(feed, msgs, *_range(spark, start, end))
 
 
 def approx_post_reach(spark, data_dir, start=None, end=None):
+    """Per viewed post: exact views and sketch-estimated distinct viewers."""
     feed, _ = _setup(spark, data_dir)
     return approx.approx_post_reach(feed, *_range(spark, start, end))
 
 
 def approx_user_activity_quantiles(spark, data_dir, start=None, end=None):
+    """Per day: approximate quantiles of per-user views and messages sent."""
     feed, msgs = _setup(spark, data_dir)
     return approx.approx_user_activity_quantiles(feed, msgs, *_range(spark, start, end))
 
 
 def approx_top_posts(spark, data_dir, start=None, end=None, share=0.01):
+    """Posts holding at least `share` of all views in the range."""
     feed, _ = _setup(spark, data_dir)
     return approx.approx_top_posts(feed, *_range(spark, start, end), share)
 
@@ -552,22 +598,26 @@ def feed_actions_clean(spark, data_dir, start=None, end=None, path=None):
 
 
 def feed_actions_rejects(spark, data_dir, start=None, end=None):
+    """Every feed row the clean table leaves out, with the reason."""
     feed, _ = _setup(spark, data_dir)
     return quality.feed_actions_rejects(feed, *_range(spark, start, end))
 
 
 def message_actions_clean(spark, data_dir, start=None, end=None, path=None):
+    """Write the clean message table (date partitions replaced on rerun) and return its rows."""
     _, msgs = _setup(spark, data_dir)
     rows = quality.message_actions_clean(msgs, *_range(spark, start, end))
     return _clean_job(spark, rows, path or new_work_dir(spark, "message_actions_clean"))
 
 
 def message_actions_rejects(spark, data_dir, start=None, end=None):
+    """Every message row the clean table leaves out, with the reason."""
     _, msgs = _setup(spark, data_dir)
     return quality.message_actions_rejects(msgs, *_range(spark, start, end))
 
 
 def data_quality_daily(spark, data_dir):
+    """Data-quality counts per table and event date."""
     feed, msgs = _setup(spark, data_dir)
     return quality.data_quality_daily(feed, msgs)
 
@@ -583,11 +633,13 @@ def export_user_days(spark, data_dir, quarantine_path=None):
 
 
 def export_rejects(spark, data_dir):
+    """Export lines that fail parsing, with the first failed check."""
     ensure_utc(spark)
     return exports.export_rejects(read_table(spark, data_dir, "export_lines"))
 
 
 def export_app_summary(spark, data_dir):
+    """The app summary per received export, from its latest day's rows."""
     ensure_utc(spark)
     return exports.export_app_summary(exports.export_user_days(read_table(spark, data_dir, "export_lines")))
 
@@ -595,6 +647,7 @@ def export_app_summary(spark, data_dir):
 # ---------------------------------------------------------------- streaming
 
 def stream_bucket_metrics(spark, data_dir, start=None, end=None, root=None, delay="1 hour"):
+    """Both logs as streams into the bucket table of the six 15-minute metrics; returns the table."""
     ensure_utc(spark)
     start, end = _range(spark, start, end)
     root = root or new_work_dir(spark, "stream_buckets")
@@ -604,6 +657,7 @@ def stream_bucket_metrics(spark, data_dir, start=None, end=None, root=None, dela
 
 
 def stream_alerts(spark, data_dir, start=None, end=None, root=None, delay="1 hour", n=5, a=3.0):
+    """Streaming alerts: each recounted bucket scored, anomalies queued once; returns all anomalies."""
     ensure_utc(spark)
     start, end = _range(spark, start, end)
     root = root or new_work_dir(spark, "stream_alerts")
@@ -615,6 +669,7 @@ def stream_alerts(spark, data_dir, start=None, end=None, root=None, delay="1 hou
 
 
 def stream_daily_kpis(spark, data_dir, start=None, end=None, root=None, delay="1 day"):
+    """The feed log as a stream into daily KPIs revised by late rows; returns the day table."""
     ensure_utc(spark)
     start, end = _range(spark, start, end)
     root = root or new_work_dir(spark, "stream_daily_kpis")
@@ -624,6 +679,7 @@ def stream_daily_kpis(spark, data_dir, start=None, end=None, root=None, delay="1
 
 
 def stream_feed_ingest(spark, data_dir, start=None, end=None, root=None):
+    """The feed log as a stream into the clean, deduplicated table with quarantine; returns it."""
     ensure_utc(spark)
     start, end = _range(spark, start, end)
     root = root or new_work_dir(spark, "stream_feed_ingest")
@@ -633,6 +689,7 @@ def stream_feed_ingest(spark, data_dir, start=None, end=None, root=None):
 
 
 def stream_message_ingest(spark, data_dir, start=None, end=None, root=None):
+    """The message log as a stream into the clean, deduplicated table with quarantine; returns it."""
     ensure_utc(spark)
     start, end = _range(spark, start, end)
     root = root or new_work_dir(spark, "stream_message_ingest")
