@@ -16,14 +16,17 @@ BUCKET_SECONDS = 15 * 60
 
 
 def to_datetime(value) -> dt.datetime:
-    """Accept a datetime, a date or ISO text; naive values are UTC."""
+    """Accept a datetime, a date or ISO text (``Z`` or an offset allowed);
+    return a naive UTC datetime.  Naive inputs are taken as UTC."""
     if isinstance(value, dt.datetime):
-        return value.replace(tzinfo=None) if value.tzinfo is None else value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(value, dt.date):
-        return dt.datetime(value.year, value.month, value.day)
-    text = str(value).strip().replace("T", " ")
-    return dt.datetime.fromisoformat(text).replace(tzinfo=None) if "+" not in text[10:] else \
-        dt.datetime.fromisoformat(text).astimezone(dt.timezone.utc).replace(tzinfo=None)
+        parsed = value
+    elif isinstance(value, dt.date):
+        parsed = dt.datetime(value.year, value.month, value.day)
+    else:
+        parsed = dt.datetime.fromisoformat(str(value).strip().replace("Z", "+00:00"))
+    if parsed.tzinfo is not None:
+        parsed = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return parsed
 
 
 def to_date(value) -> dt.date:
