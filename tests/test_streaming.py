@@ -113,3 +113,51 @@ def test_daily_kpis_stream_restart_and_late_rows(spark):
     got = {r.day: (r.dau, r.views, r.likes) for r in run().collect()}
     assert got == {day1.date(): (3, 3, 1), (day1 + dt.timedelta(days=1)).date(): (1, 1, 0)}
     assert {r.day: (r.dau, r.views, r.likes) for r in run().collect()} == got
+
+
+def _split_table(src_dir, name, folder, parts=4, seed=7):
+    """Write a table as several files in shuffled row order, like late, out-of-order arrival."""
+    import numpy as np
+
+    os.makedirs(folder, exist_ok=True)
+    table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
+    order = np.random.default_rng(seed).permutation(table.num_rows)
+    for i, chunk in enumerate(np.array_split(order, parts)):
+        pq.write_table(table.take(pa.array(chunk)), os.path.join(folder, f"{name}_{i}.parquet"))
+
+
+def test_streams_over_shuffled_files_equal_batch(spark):
+    from feedlens.operators import anomaly as batch_anomaly
+    from feedlens.sources.tables import read_feed, read_messages
+    from tests.helpers import sf_dir
+
+    data = sf_dir("0.01")
+    base = tempfile.mkdtemp(prefix="feedlens-stream-")
+    src = os.path.join(base, "in")
+    _split_table(data, "feed_actions", src)
+    _split_table(data, "message_actions", src)
+    feed, msgs = read_feed(spark, data), read_messages(spark, data)
+
+    def stream(name):
+        return stream_table(spark, src, name, files_per_trigger=1)
+
+    sink = ingest.run_ingest_stream(spark, stream("feed_actions"), os.path.join(base, "ingest"), FEED_SCHEMA,
+                                    START, END, quality.feed_checks())
+    clean = quality.feed_actions_clean(feed, START, END)
+    assert sink.clean_rows().exceptAll(clean).count() == 0 and clean.exceptAll(sink.clean_rows()).count() == 0
+    assert sink.clean_rows().count() + sink.quarantined_rows().count() == feed.count()
+
+    buckets = metrics.run_bucket_stream(spark, stream("feed_actions"), stream("message_actions"),
+                                        os.path.join(base, "buckets"), START, END, delay="3650 days")
+    expected = batch_anomaly.alert_series(feed, msgs, START, END)
+    got = buckets.current_buckets()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+    days = metrics.run_daily_kpi_stream(spark, lambda: stream("feed_actions"), os.path.join(base, "days"),
+                                        START, END, delay="3650 days").days()
+    f = feed.where((F.col("time") >= START) & (F.col("time") < END))
+    per_day = (f.groupBy(F.to_date("time").alias("day"))
+               .agg(F.count_distinct("user_id").alias("dau"), F.count_if(F.col("action") == "view").alias("views"),
+                    F.count_if(F.col("action") == "like").alias("likes")))
+    got_days = {r.day: (r.dau, r.views, r.likes) for r in days.collect()}
+    assert got_days == {r.day: (r.dau, r.views, r.likes) for r in per_day.collect()}
