@@ -161,3 +161,37 @@ def test_streams_over_shuffled_files_equal_batch(spark):
                     F.count_if(F.col("action") == "like").alias("likes")))
     got_days = {r.day: (r.dau, r.views, r.likes) for r in days.collect()}
     assert got_days == {r.day: (r.dau, r.views, r.likes) for r in per_day.collect()}
+
+
+def test_alert_stream_queues_each_alert_once(spark):
+    from feedlens.operators import anomaly as batch_anomaly
+    from feedlens.sources.tables import read_feed, read_messages, read_table
+    from tests.helpers import sf_dir
+
+    data = sf_dir("0.01")
+    base = tempfile.mkdtemp(prefix="feedlens-stream-")
+    src = os.path.join(base, "in")
+    _split_table(data, "feed_actions", src, parts=3, seed=11)
+    _split_table(data, "message_actions", src, parts=3, seed=12)
+    sent = read_table(spark, data, "sent_alerts")
+    root = os.path.join(base, "alerts")
+
+    def run():
+        return metrics.run_bucket_stream(spark, stream_table(spark, src, "feed_actions", files_per_trigger=1),
+                                         stream_table(spark, src, "message_actions", files_per_trigger=1),
+                                         root, START, END, delay="3650 days", sent=sent, score=True)
+
+    sink = run()
+    queued = sink.alerts.read()
+    keys = ["product", "metric", "period"]
+    assert queued.groupBy(*keys).count().where("count > 1").count() == 0
+    assert queued.join(sent, keys, "left_semi").count() == 0
+    first = queued.count()
+    sink = run()
+    assert sink.alerts.read().count() == first
+    final = metrics.stream_alert_result(sink, sent)
+    backtest = batch_anomaly.alert_backtest(read_feed(spark, data), read_messages(spark, data), START, END)
+    assert final.drop("already_sent").exceptAll(backtest).count() == 0
+    assert backtest.exceptAll(final.drop("already_sent")).count() == 0
+    # every final anomaly not delivered before was queued at some batch
+    assert final.where(~F.col("already_sent")).join(queued, keys, "left_anti").count() == 0
