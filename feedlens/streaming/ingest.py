@@ -6,7 +6,9 @@ yet, and surplus copies.  The clean table is partitioned by
 (event_date, batch) and the quarantine by batch; both are written with
 dynamic partition overwrite, so a replayed batch rewrites its own files
 and no row is ever written twice.  Earlier copies are looked up only in the
-touched dates' partitions of batches before this one.
+touched dates' partitions of batches before this one, within the batch's
+own time range (a copy has its original's time), so Parquet statistics skip
+the files of other periods and a batch costs in proportion to its size.
 """
 
 from __future__ import annotations
@@ -50,7 +52,11 @@ class IngestSink:
         copies = copies_per_partition(good, cols)
         dates = touched_values(good.select(utc_day("time").alias("d")), "d")
         self.clean.create_if_absent()
-        earlier = (self.clean.read().where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id))
+        # a copy has the same time as its original: look only inside this batch's time
+        # range, so Parquet statistics on time skip the files of other periods
+        lo, hi = good.agg(F.min("time"), F.max("time")).first()
+        earlier = (self.clean.read().where(F.col("event_date").isin(dates) & (F.col("batch") < batch_id)
+                                           & F.col("time").between(lo, hi))
                    .select(*cols).distinct().withColumn("_seen", F.lit(True)))
         tagged = _join_left_null_safe(copies, earlier, cols)
         is_new = (F.col("_part") == F.col("_first")) & F.col("_seen").isNull()
