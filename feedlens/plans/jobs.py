@@ -149,7 +149,7 @@ def _seeded_slice_table(spark, data_dir, table_path=None):
     return table
 
 
-def slice_table_load(spark, data_dir, as_of=None, table_path=None, mode="overwrite", compat=False,
+def _load_slices(spark, data_dir, as_of=None, table_path=None, mode="overwrite", compat=False,
                      feed_table="feed_actions", message_table="message_actions"):
     """Daily slice job: compute the slices of the day before ``as_of``'s date
     and load them into the slice table (replacing that day by default)."""
@@ -170,7 +170,7 @@ def daily_slice_etl(spark, data_dir, as_of=None, table_path=None, mode="overwrit
     into the slice table (that day replaced, other days kept); returns the
     day's rows as written.  Source tables may be named catalog tables."""
     as_of = param(spark, "as_of", as_of)
-    table = slice_table_load(spark, data_dir, as_of, table_path, mode, feed_table=feed_table,
+    table = _load_slices(spark, data_dir, as_of, table_path, mode, feed_table=feed_table,
                              message_table=message_table)
     day = to_date(as_of) - dt.timedelta(days=1)
     return table.read().where(F.col("event_date") == F.lit(day.isoformat()).cast("date"))
@@ -180,7 +180,7 @@ def daily_slice_etl_compat(spark, data_dir, as_of=None, table_path=None, mode="o
                            feed_table="feed_actions", message_table="message_actions"):
     """The daily slice job with the legacy join shape and numbers."""
     as_of = param(spark, "as_of", as_of)
-    table = slice_table_load(spark, data_dir, as_of, table_path, mode, compat=True, feed_table=feed_table,
+    table = _load_slices(spark, data_dir, as_of, table_path, mode, compat=True, feed_table=feed_table,
                              message_table=message_table)
     day = to_date(as_of) - dt.timedelta(days=1)
     return table.read().where(F.col("event_date") == F.lit(day.isoformat()).cast("date"))
@@ -188,7 +188,7 @@ def daily_slice_etl_compat(spark, data_dir, as_of=None, table_path=None, mode="o
 
 def slice_table_upsert(spark, data_dir, as_of=None, table_path=None, mode="overwrite"):
     """The whole slice table after loading the day before `as_of`'s date into it."""
-    return slice_table_load(spark, data_dir, param(spark, "as_of", as_of), table_path, mode).read()
+    return _load_slices(spark, data_dir, param(spark, "as_of", as_of), table_path, mode).read()
 
 
 def slice_backfill(spark, data_dir, first_day=None, last_day=None, table_path=None, chunk_days=7):

@@ -10,7 +10,7 @@ from tests.helpers import data_root
 
 NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                if f.__module__ == jobs.__name__ and not n.startswith("_")
-               and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"] and n != "slice_table_load")
+               and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"])
 
 
 @pytest.mark.parametrize("name", NAMES)

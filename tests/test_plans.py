@@ -33,7 +33,7 @@ def test_top_k_limits_before_shuffle(spark):
 
 READ_ONLY = sorted(n for n in dir(jobs) if not n.startswith("_") and callable(getattr(jobs, n))
                    and getattr(getattr(jobs, n), "__module__", "") == jobs.__name__
-                   and not n.startswith("stream_") and n not in {"slice_table_load", "slice_backfill"})
+                   and not n.startswith("stream_") and n not in {"slice_backfill"})
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
