@@ -45,6 +45,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--output", help="write the result here")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan (scans, pushed filters, shuffles) and stop")
     parser.add_argument("--master", help="Spark master when not set by spark-submit")
     return parser.parse_args(argv)
 
@@ -57,6 +59,9 @@ def main(argv: list[str] | None = None) -> int:
         params[key.strip()] = _value(value.strip())
     spark = build_session(args.master, app_name=f"feedlens-{args.job}")
     result = getattr(jobs, args.job)(spark, args.data_dir, **params)
+    if args.explain:
+        result.explain("formatted")
+        return 0
     if args.output:
         writer = result.write.mode("overwrite")
         if args.format == "csv":
