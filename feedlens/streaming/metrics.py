@@ -86,13 +86,12 @@ def activity_stream(feed_stream: DataFrame, message_stream: DataFrame, start, en
                     window: str, delay: str) -> DataFrame:
     """Running per-(window, product, user) counts of both logs."""
     feed = (feed_stream.where(time_between("time", start, end))
-            .select(F.lit(FEED_PRODUCT).alias("product"), "time", "user_id", "action")
-            .withWatermark("time", delay))
+            .select(F.lit(FEED_PRODUCT).alias("product"), "time", "user_id", "action"))
     msgs = (message_stream.where(time_between("time", start, end))
             .select(F.lit(MESSAGE_PRODUCT).alias("product"), "time", "user_id",
-                    F.lit(None).cast("string").alias("action"))
-            .withWatermark("time", delay))
-    rows = feed.unionByName(msgs)
+                    F.lit(None).cast("string").alias("action")))
+    # one event-time clock for both logs: a quiet log does not hold the watermark back
+    rows = feed.unionByName(msgs).withWatermark("time", delay)
     return (rows.groupBy(F.window("time", window).alias("w"), "product", "user_id")
             .agg(count_views().alias("views"), count_likes().alias("likes"), F.count(F.lit(1)).alias("rows"))
             .select("product", F.col("w.start").alias("period"), "user_id", "views", "likes", "rows"))

@@ -30,7 +30,11 @@ def _write(spark, folder, name, rows, schema):
             values = [v.replace(tzinfo=dt.timezone.utc) for v in values]
         arrays.append(pa.array(list(values), type=arrow_type))
     table = pa.Table.from_arrays(arrays, names=[f.name for f in schema.fields])
-    pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+    path = os.path.join(folder, f"{name}.parquet")
+    pq.write_table(table, path)
+    # arrival order is file modification order: make each new file strictly later
+    stamp = max([os.path.getmtime(os.path.join(folder, f)) for f in os.listdir(folder)] + [0]) + 10
+    os.utime(path, (stamp, stamp))
 
 
 def test_ingest_restart_and_repeats(spark):
@@ -195,3 +199,28 @@ def test_alert_stream_queues_each_alert_once(spark):
     assert backtest.exceptAll(final.drop("already_sent")).count() == 0
     # every final anomaly not delivered before was queued at some batch
     assert final.where(~F.col("already_sent")).join(queued, keys, "left_anti").count() == 0
+
+
+def test_rows_behind_the_watermark_are_dropped(spark):
+    # made-up rows in four files: traffic, a later bucket that moves the watermark, then late rows.
+    # A batch drops rows behind the watermark of the batch before it; state is evicted with the
+    # same lag, so a late row either updates a bucket's running counts or is dropped whole.
+    base = tempfile.mkdtemp(prefix="feedlens-stream-")
+    src = os.path.join(base, "in")
+    view = ("view", 0, 20, "iOS", "R", "ads")
+    _write(spark, src, "feed_actions_0", [(T0, 1, 1, *view), (T0 + dt.timedelta(minutes=1), 2, 1, *view)], FEED_SCHEMA)
+    _write(spark, src, "feed_actions_1", [(T0 + dt.timedelta(hours=3), 3, 1, *view)], FEED_SCHEMA)
+    _write(spark, src, "feed_actions_2", [(T0 + dt.timedelta(minutes=2), 4, 1, *view),
+                                          (T0 + dt.timedelta(hours=2, minutes=30), 5, 1, *view)], FEED_SCHEMA)
+    _write(spark, src, "feed_actions_3", [(T0 + dt.timedelta(minutes=3), 1, 1, *view)], FEED_SCHEMA)
+    _write(spark, src, "message_actions_0", [(T0, 1, 2, 0, 20, "iOS", "R", "ads")], MESSAGE_SCHEMA)
+    sink = metrics.run_bucket_stream(spark, stream_table(spark, src, "feed_actions", files_per_trigger=1),
+                                     stream_table(spark, src, "message_actions", files_per_trigger=1),
+                                     os.path.join(base, "out"), START, END, delay="1 hour")
+    got = {(r.metric, r.period): r.value for r in sink.current_buckets().collect()}
+    # third batch: still within the previous batch's watermark, so it updates bucket T0
+    assert got[("views", T0)] == 3.0 and got[("active_users", T0)] == 3.0
+    assert got[("views", T0 + dt.timedelta(hours=2, minutes=30))] == 1.0
+    # fourth batch: behind the watermark (T0 + 2h) of the batch before, so dropped, not restarted
+    assert got[("views", T0)] == 3.0
+    assert got[("Messages", T0)] == 1.0
