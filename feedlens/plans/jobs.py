@@ -235,6 +235,19 @@ def slice_history_dedupe(spark, data_dir, table_path=None):
     return table.read()
 
 
+def slice_reconciliation(spark, data_dir, first_day=None, last_day=None, table_path=None):
+    """Slice rows of ``[first_day, last_day]`` where the slice table and the
+    logs disagree: missing on either side, conflicting, or different."""
+    feed, msgs = _setup(spark, data_dir)
+    first = to_date(param(spark, "first_day", first_day))
+    last = to_date(param(spark, "last_day", last_day))
+    stored = (sinks.slice_table(spark, table_path).read() if table_path
+              else read_table(spark, data_dir, "slice_history"))
+    in_range = (F.col("event_date") >= F.lit(first.isoformat()).cast("date")) & \
+        (F.col("event_date") <= F.lit(last.isoformat()).cast("date"))
+    return slice_checks.slice_reconciliation(stored.where(in_range), slices.slices_for_range(feed, msgs, first, last))
+
+
 def slice_totals_check(spark, data_dir):
     """Per day and dimension of the slice table: totals, repeats, and whether dimensions agree."""
     ensure_utc(spark)

@@ -136,3 +136,26 @@ def test_jobs_read_catalog_tables_by_conf(spark):
     finally:
         spark.conf.unset("spark.feedlens.feed_table")
     assert via_catalog == jobs.daily_kpis(spark, data, AS_OF).collect()
+
+
+def test_slice_reconciliation_finds_each_disagreement(spark):
+    data = sf_dir("0.01")
+    path = _fresh("reconcile")
+    table = sinks.slice_table(spark, path).create_if_absent()
+    loaded = jobs.daily_slice_etl(spark, data, AS_OF, table_path=path)
+    day = F.col("event_date") == F.lit(D.isoformat()).cast("date")
+    assert jobs.slice_reconciliation(spark, data, D, D, table_path=path).count() == 0
+    rows = loaded.collect()
+    # made-up damage: one row changed in place, one deleted, one with a second version
+    changed, deleted, doubled = rows[0], rows[1], rows[2]
+    keep = [r for r in rows if r not in (changed, deleted)]
+    wrong = changed.asDict() | {"views": changed.views + 1}
+    other = doubled.asDict() | {"likes": doubled.likes + 5}
+    fixed = spark.createDataFrame(keep + [wrong, other], loaded.schema)
+    table.replace_partitions(fixed)
+    got = {(r.dimension, r.dimension_value): r.status
+           for r in jobs.slice_reconciliation(spark, data, D, D, table_path=path).collect()}
+    assert got == {(changed.dimension, changed.dimension_value): "differs",
+                   (deleted.dimension, deleted.dimension_value): "missing_in_table",
+                   (doubled.dimension, doubled.dimension_value): "conflict"}
+    assert table.read().where(~day).count() == 0
