@@ -104,14 +104,15 @@ def write_outbox_run(box: PartitionedTable, messages: DataFrame, run: str) -> Da
     alerts = messages.where(is_alert).join(earlier, ["key", "period"], "left_anti")
     rows = messages.where(~is_alert).unionByName(alerts).withColumn("run", F.lit(run))
     # the anti-join reads the table being rewritten; materialise first
-    rows = _materialise(box.spark, rows, box.path + "_staging", run)
+    rows = _materialise(box.spark, rows, box.path + "/_staging", run)
     box.replace_partitions(rows)
     return box.read().where(F.col("run") == run).drop("run")
 
 
 def _materialise(spark: SparkSession, df: DataFrame, folder: str, run: str) -> DataFrame:
     """Write to a run-specific staging folder and read back, cutting the
-    lineage to the table that is about to be rewritten."""
+    lineage to the table that is about to be rewritten.  The folder sits
+    inside the table under ``_staging``, which Spark's readers skip."""
     target = f"{folder}/run={run}"
     df.write.mode("overwrite").parquet(target)
     return spark.read.schema(df.schema).parquet(target)
