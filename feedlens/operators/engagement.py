@@ -66,38 +66,38 @@ def retention_cohorts(feed: DataFrame, start, end, max_k: int = 14) -> DataFrame
                       retained_col.alias("retained"), ratio(retained_col, "cohort_size").alias("retention"))
 
 
-def _trailing_distinct(ud: DataFrame, width: int, name: str) -> DataFrame:
-    """Distinct users active in the trailing ``width`` days ending on each day.
-
-    Each user-day covers days [day, day + width - 1]; consecutive days of a
-    user overlap, so only the part not covered by the user's previous active
-    day is new.  Emitting +1 / -1 at the ends of those new parts and taking
-    a running sum over days counts, for every day, the users covering it,
-    without expanding user-days by the window width.
-    """
-    prev = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
-    starts = ud.withColumn("prev", prev).select(
-        F.when(F.col("prev").isNull() | (F.date_add("prev", width) <= F.col("day")), F.col("day"))
-        .otherwise(F.date_add("prev", width)).alias("cover_from"),
-        F.date_add("day", width).alias("cover_until"))
-    events = (starts.select(F.col("cover_from").alias("d"), F.lit(1).alias("delta"))
-              .unionByName(starts.select(F.col("cover_until").alias("d"), F.lit(-1).alias("delta")))
-              .groupBy("d").agg(F.sum("delta").alias("delta")))
-    # one row per day: the running sum's single partition is bounded by the
-    # range's length, not by the data
-    running = F.sum("delta").over(Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0))
-    return events.select(F.col("d").alias("day"), running.cast("long").alias(name))
-
-
-def dau_wau_mau(feed: DataFrame, start, end) -> DataFrame:
+def dau_wau_mau(feed: DataFrame, start, end, widths=(1, 7, 28)) -> DataFrame:
     """Daily, weekly (7-day) and monthly (28-day) trailing distinct users for
-    each day with rows, and stickiness dau / mau."""
+    each day with rows, and stickiness dau / mau.
+
+    Each user-day covers the days [day, day + width - 1] of a trailing window
+    of that width; consecutive days of a user overlap, so only the part not
+    covered by the user's previous active day is new.  Emitting +1 / -1 at
+    the ends of those new parts and taking running sums over days counts,
+    for every day, the users covering it, without expanding user-days by the
+    width.  Width 1 is the DAU itself, so one scan, one shuffle by user and a
+    running sum over days give all three."""
     ud = _user_days(feed, start, end)
-    dau = ud.groupBy("day").agg(F.count(F.lit(1)).alias("dau"))
-    wau = _trailing_distinct(ud, 7, "wau")
-    mau = _trailing_distinct(ud, 28, "mau")
-    out = dau.join(wau, "day", "left").join(mau, "day", "left")
-    return out.select("day", "dau", "wau", "mau", ratio("dau", "mau").alias("stickiness"))
+    prev = F.lag("day").over(Window.partitionBy("user_id").orderBy("day"))
+    events = []
+    for width in widths:
+        cover_from = (F.when(F.col("prev").isNull() | (F.date_add("prev", width) <= F.col("day")), F.col("day"))
+                      .otherwise(F.date_add("prev", width)))
+        events.append(F.struct(cover_from.alias("d"), F.lit(width).alias("w"), F.lit(1).alias("delta")))
+        events.append(F.struct(F.date_add("day", width).alias("d"), F.lit(width).alias("w"), F.lit(-1).alias("delta")))
+    per_day = (ud.withColumn("prev", prev)
+               .select(F.explode(F.array(*events)).alias("e")).select("e.*")
+               .groupBy("d").agg(*[F.sum(F.when(F.col("w") == w, F.col("delta")).otherwise(0)).alias(f"delta_{w}")
+                                   for w in widths]))
+    # one row per day: the running sums' single partition is bounded by the
+    # range's length, not by the data
+    running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+    counts = per_day.select(F.col("d").alias("day"),
+                            *[F.sum(f"delta_{w}").over(running).cast("long").alias(f"n_{w}") for w in widths])
+    day, week, month = (f"n_{w}" for w in widths)
+    return (counts.where(F.col(day) > 0)
+            .select("day", F.col(day).alias("dau"), F.col(week).alias("wau"), F.col(month).alias("mau"),
+                    ratio(day, month).alias("stickiness")))
 
 
 def post_daily_stats(feed: DataFrame, start, end) -> DataFrame:
