@@ -135,22 +135,33 @@ def top_receivers_daily(messages: DataFrame, start, end, k: int = 10) -> DataFra
 def message_degrees(messages: DataFrame, start, end) -> DataFrame:
     """Per user over a period: messages and distinct correspondents out and
     in, and mutual correspondents (users who both sent to and received from
-    them; a self-messaging user is their own).  Pairs are deduplicated
-    first; the reciprocity test joins pairs on the pair itself, so a hot
-    receiver's thousands of senders spread over all tasks."""
+    them; a self-messaging user is their own).
+
+    Directed pairs are deduplicated first.  Each pair then credits its
+    sender's out-side and its receiver's in-side in one aggregation, and
+    reciprocity is found by grouping each unordered pair: no self-join, and
+    a hot receiver's thousands of senders spread over all tasks."""
     pairs = (messages.where(time_between("time", start, end))
              .groupBy(F.col("user_id").alias("src"), F.col("receiver_id").alias("dst"))
              .agg(F.count(F.lit(1)).alias("n")))
-    out = pairs.groupBy(F.col("src").alias("user_id")).agg(
-        F.sum("n").alias("out_messages"), F.count(F.lit(1)).alias("out_degree"))
-    inn = pairs.groupBy(F.col("dst").alias("user_id")).agg(
-        F.sum("n").alias("in_messages"), F.count(F.lit(1)).alias("in_degree"))
-    reverse = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = (pairs.select("src", "dst").join(reverse, ["src", "dst"], "left_semi")
-              .groupBy(F.col("src").alias("user_id")).agg(F.count(F.lit(1)).alias("mutual")))
-    joined = out.join(inn, "user_id", "full").join(mutual, "user_id", "left")
-    return joined.select("user_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                      for c in ["out_messages", "in_messages", "out_degree", "in_degree", "mutual"]])
+    sides = F.array(
+        F.struct(F.col("src").alias("user_id"), F.col("n").alias("out_messages"), F.lit(0).cast("long").alias("in_messages"),
+                 F.lit(1).alias("out_degree"), F.lit(0).alias("in_degree")),
+        F.struct(F.col("dst").alias("user_id"), F.lit(0).cast("long").alias("out_messages"), F.col("n").alias("in_messages"),
+                 F.lit(0).alias("out_degree"), F.lit(1).alias("in_degree")))
+    degrees = (pairs.select(F.explode(sides).alias("s")).select("s.*")
+               .groupBy("user_id").agg(*[F.sum(c).cast("long").alias(c) for c in
+                                         ["out_messages", "in_messages", "out_degree", "in_degree"]]))
+    lo, hi = F.least("src", "dst"), F.greatest("src", "dst")
+    unordered = (pairs.groupBy(lo.alias("a"), hi.alias("b"))
+                 .agg(F.count(F.lit(1)).alias("directions")))
+    reciprocal = unordered.where((F.col("directions") == 2) | (F.col("a") == F.col("b")))
+    ends = F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b"))
+    mutual = (reciprocal.select(F.explode(ends).alias("user_id"))
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("mutual")))
+    return (degrees.join(mutual, "user_id", "left")
+            .select("user_id", "out_messages", "in_messages", "out_degree", "in_degree",
+                    F.coalesce(F.col("mutual"), F.lit(0)).cast("long").alias("mutual")))
 
 
 def product_overlap_daily(feed: DataFrame, messages: DataFrame, start, end) -> DataFrame:
