@@ -42,3 +42,18 @@ def test_no_cross_products_or_python(spark, name):
     for operator in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
                      "FlatMapGroupsInPandas", "MapInPandas"]:
         assert operator not in plan, operator
+
+
+def _scans(df):
+    plan = _plan(df)
+    return sum(1 for line in plan.split("\n") if "FileScan parquet" in line)
+
+
+def test_trailing_actives_read_the_log_once(spark):
+    assert _scans(jobs.dau_wau_mau(spark, sf_dir("0.001"))) == 1
+
+
+def test_degrees_need_no_self_join(spark):
+    df = jobs.message_degrees(spark, sf_dir("0.001"))
+    assert _scans(df) <= 2
+    assert "SortMergeJoin LeftSemi" not in _plan(df)
