@@ -53,8 +53,8 @@ def retention_cohorts(feed: DataFrame, start, end, max_k: int = 14) -> DataFrame
     tagged = tagged.withColumn("k", F.datediff("day", "cohort_day"))
     retained = (tagged.where(F.col("k") <= max_k)
                 .groupBy("cohort_day", "k").agg(F.count(F.lit(1)).alias("retained")))
-    sizes = (tagged.where(F.col("k") == 0).groupBy("cohort_day")
-             .agg(F.count(F.lit(1)).alias("cohort_size")))
+    # every user is active on their cohort day, so k = 0 counts the cohort
+    sizes = retained.where(F.col("k") == 0).select("cohort_day", F.col("retained").alias("cohort_size"))
     end_day = F.lit(to_date(end).isoformat()).cast("date")
     grid = sizes.select("cohort_day", "cohort_size",
                         F.explode(F.sequence(F.lit(0), F.lit(max_k))).alias("k"))
