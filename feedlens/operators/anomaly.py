@@ -164,11 +164,15 @@ def alert_run_of(scores: DataFrame) -> DataFrame:
 
 
 def alert_context_of(scores: DataFrame, points: int = 28) -> DataFrame:
-    """Chart data for each alerting series: its latest ``points`` buckets."""
-    alerting = latest_rows(scores).where("is_anomaly").select("product", "metric")
-    w = Window.partitionBy("product", "metric").orderBy(F.col("period").desc())
-    tail = scores.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= points)
-    return (tail.join(alerting, ["product", "metric"], "left_semi")
+    """Chart data for each alerting series: its latest ``points`` buckets.
+
+    Whether a series alerts (its latest bucket is anomalous) is read from a
+    window over the series itself, so one scoring pass serves both."""
+    series = Window.partitionBy("product", "metric")
+    ranked = scores.withColumn("pos", F.row_number().over(series.orderBy(F.col("period").desc())))
+    alerting = F.max(F.when(F.col("pos") == 1, F.col("is_anomaly").cast("int"))).over(series)
+    return (ranked.withColumn("_alerting", alerting)
+            .where((F.col("_alerting") == 1) & (F.col("pos") <= points))
             .select("product", "metric", "period", F.col("pos").cast("int").alias("pos"),
                     hour_minute("period").alias("hm"), "value", "lower_border", "upper_border"))
 
