@@ -157,10 +157,21 @@ def _load_slices(spark, data_dir, as_of=None, table_path=None, mode="overwrite",
     as_of = param(spark, "as_of", as_of)
     feed = _source(spark, data_dir, feed_table, FEED_SCHEMA)
     msgs = _source(spark, data_dir, message_table, MESSAGE_SCHEMA)
-    table = _seeded_slice_table(spark, data_dir, table_path)
     day_slices = (slices.dimension_slices_compat(feed, msgs, as_of) if compat
                   else slices.dimension_slices(feed, msgs, as_of))
-    sinks.write_slices(table, day_slices, mode)
+    if table_path:
+        table = sinks.slice_table(spark, table_path).create_if_absent()
+        sinks.write_slices(table, day_slices, mode)
+        return table
+    # a fresh table seeded with the slice history: history and the day's load in one write
+    table = sinks.slice_table(spark, new_work_dir(spark, "slice_table"))
+    history = read_table(spark, data_dir, "slice_history")
+    if mode == "overwrite":
+        day = to_date(as_of) - dt.timedelta(days=1)
+        history = history.where(F.col("event_date") != F.lit(day.isoformat()).cast("date"))
+    elif mode != "append":
+        raise ValueError(f"unknown mode {mode!r}")
+    table.append(history.unionByName(day_slices))
     return table
 
 
