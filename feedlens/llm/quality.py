@@ -21,9 +21,10 @@ from feedlens.llm import texts
 from feedlens.llm.storage import keep
 
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-           "n_lines", "n_upper", "n_letters", "n_echoes", "n_shouts"]
+           "n_lines", "n_upper", "n_letters", "n_echoes", "n_shouts", "n_marks", "n_runs"]
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _IS_UPPER = np.isin(np.arange(256), np.arange(65, 91))
+_IS_MARK = np.isin(np.arange(256), [*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)])
 _IS_LETTER = _IS_UPPER | np.isin(np.arange(256), np.arange(97, 123))
 
 
@@ -52,6 +53,8 @@ def _measure(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
     owners = words.owner()
     echoes = np.zeros(len(owners), bool)
     echoes[1:] = (words.hash[1:] == words.hash[:-1]) & (owners[1:] == owners[:-1])
+    run = np.zeros(len(data), bool)  # a third equal punctuation mark in a row
+    run[2:] = (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & _IS_MARK[data[2:]]
     return {
         "n_words": words.counts(),
         "word_chars": texts.per_text(starts_char & ~space, bounds),
@@ -63,6 +66,8 @@ def _measure(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
         "n_letters": texts.per_text(_IS_LETTER[data], bounds),
         "n_echoes": texts.per_text(echoes, words.first),
         "n_shouts": texts.per_text(data == 33, bounds),
+        "n_marks": texts.per_text(_IS_MARK[data], bounds),
+        "n_runs": texts.per_text(run, bounds),
     }
 
 
@@ -97,14 +102,16 @@ def rule_votes(s: Column) -> dict[str, Column]:
     repeats, echoes = share("n_repeat_words", "n_words"), share("n_echoes", "n_words")
     copies, shouts = share("n_dup_lines", "n_lines"), share("n_shouts", "n_words")
     length = share("word_chars", "n_words")
+    marks, runs = share("n_marks", "word_chars"), share("n_runs", "n_words")
     return {
-        "length": _vote(s["n_words"], s["n_words"] >= 40, s["n_words"] < 15),
         "symbols": _vote(symbols, symbols < 0.02, symbols > 0.2),
         "capitals": _vote(upper, upper < 0.2, upper > 0.5),
         "phrases": _vote(repeats, repeats < 0.05, repeats > 0.2),
         "echoes": _vote(echoes, echoes < 0.05, echoes > 0.15),
-        "lines": _vote(copies, copies < 0.05, copies > 0.3),
+        "lines": _vote(copies, copies < 0.05, copies > 0.6),
         "shouting": _vote(shouts, shouts < 0.05, shouts > 0.3),
+        "marks": _vote(marks, marks < 0.08, marks > 0.16),
+        "runs": _vote(runs, runs < 0.02, runs > 0.1),
         "word_size": _vote(length, length.between(2.5, 11), (length < 2) | (length > 15)),
     }
 
@@ -128,14 +135,15 @@ def fit_rules(votes: DataFrame, rounds: int = 100) -> RuleModel:
 
     Only the counts of distinct vote patterns reach the driver: at most three
     to the power of the number of rules, whatever the corpus holds. A prior
-    worth a twentieth of the documents says that rules are right more often than
-    wrong, which fixes which of the two classes is "good"; an empty corpus keeps it.
+    worth a twentieth of the documents says that a rule seldom objects to a good
+    document but overlooks most kinds of bad ones. That fixes which of the two classes is
+    "good", and lets one clear objection count for more than other rules' silence. An empty corpus keeps it.
     """
     rules = votes.columns
     rows = votes.groupBy(*rules).count().collect()
     seen = np.array([[r[k] + 1 for k in rules] for r in rows], int).reshape(-1, len(rules))
     count = np.array([r["count"] for r in rows], float)
-    belief = np.array([[0.6, 0.3, 0.1], [0.1, 0.3, 0.6]])  # by class (bad, good) and vote (bad, none, good)
+    belief = np.array([[0.2, 0.1, 0.7], [0.003, 0.1, 0.897]])  # by class (bad, good) and vote (bad, none, good)
     prior = belief * max(count.sum() * 0.05, 1)
     table = np.repeat(belief[:, None, :], len(rules), 1)
     good = 0.8
