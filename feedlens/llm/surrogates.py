@@ -127,7 +127,7 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     """
     search = "|".join(f"(?:{p})" for p in PATTERNS.values())
     maybe = F.col("text").rlike(r"[0-9@]|Mr|Ms|Herr|Frau|Se.or|Monsieur|Madame|Госп")
-    text_key = [F.when(maybe, F.xxhash64("text")).alias("h1"), F.when(maybe, F.hash("text")).alias("h2")]
+    text_key = [F.xxhash64("text").alias("h1"), F.hash("text").alias("h2")]  # also for texts without matches, which spreads them
     matches = F.when(maybe, F.regexp_extract_all("text", F.lit(f"({search})"), F.lit(1)))
     found = keep(docs.select(*text_key, F.posexplode_outer(matches).alias("at", "value")).where("value is not null").distinct(), "personal-data")
     drawn = (found.join(pseudonyms(found, key), "value").groupBy("h1", "h2")
