@@ -30,7 +30,10 @@ _POSITION_BITS = 31
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     n = min(len(left), len(right))
-    return texts.mix(left[:n] * np.uint64(0x9E3779B97F4A7C15) + right[:n])
+    both = left[:n] * np.uint64(0x9E3779B97F4A7C15)
+    both += right[:n]
+    both ^= both >> np.uint64(29)
+    return both
 
 
 def _sliding(values: np.ndarray, width: int, merge: Callable) -> np.ndarray:
@@ -57,7 +60,7 @@ def anchored_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 places = np.arange(len(grams), dtype=np.uint64)
                 packed = (grams >> np.uint64(_POSITION_BITS) << np.uint64(_POSITION_BITS)) | places
                 anchors = (_sliding(packed, length - ANCHOR_BYTES + 1, smaller) & np.uint64((1 << _POSITION_BITS) - 1)).astype(np.int64)
-                owner = np.searchsorted(bounds, np.arange(len(windows)), "right") - 1
+                owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(windows)]
                 starts = np.flatnonzero(np.arange(len(windows)) + length <= bounds[owner + 1])
                 if not len(starts):
                     continue
@@ -79,7 +82,7 @@ def _sorted_rotations(text: np.ndarray, length: int) -> np.ndarray:
     for k in range(width):
         key = (key << 9) | np.roll(text, -k)
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         rank = np.zeros(n, np.int64)
         rank[order[1:]] = np.cumsum(key[order[1:]] != key[order[:-1]])
         if width >= length or rank[order[-1]] == n - 1:
@@ -99,7 +102,7 @@ def repeated_places(text: np.ndarray, length: int) -> np.ndarray:
         return np.zeros(n, bool)
     order = _sorted_rotations(text, length)
     before = text[order - 1].astype(np.int64)
-    by_symbol = np.argsort(before, kind="stable")
+    by_symbol = np.argsort(before.astype(np.uint16), kind="stable")
     extended = np.zeros(n, np.int64)
     extended[by_symbol] = np.arange(n)
     same = before[by_symbol[1:]] == before[by_symbol[:-1]]
