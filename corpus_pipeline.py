@@ -20,8 +20,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that stand in an earlier document or earlier in the same one."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Documents without lines that stand in an earlier document or earlier in the same one.
+
+    A document of which nothing is left is a copy of earlier text and goes too.
+    """
+    left = line_dedup.drop_repeated_lines(docs).where("n_lines_removed = 0 or trim(text) != ''")
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

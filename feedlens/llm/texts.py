@@ -109,7 +109,7 @@ def lines_of(data: np.ndarray, bounds: np.ndarray) -> Pieces:
     start = np.union1d(bounds[:-1][full], breaks + 1)
     start = start[start < len(data)]
     # a text that ends in a newline has an empty last line, which carries no word and is left out
-    end = np.append(start[1:], len(data)).astype(np.int64)
+    end = np.append(start[1:], len(data))[:len(start)].astype(np.int64)
     end -= (data[end - 1] == 10) & (end > start)
     return _hashed(data, start, end, bounds)
 
