@@ -61,10 +61,13 @@ def round_half_even(x: str | Column, places: int) -> Column:
 def plain_decimal_text(x: str | Column) -> Column:
     """A double as plain decimal text (never exponent form); NULL stays NULL.
 
-    Goes through DECIMAL(38, 18), which takes the shortest decimal form of
-    the double, then trims trailing zeros.
+    Goes through DECIMAL, which takes the shortest decimal form of the
+    double, then trims trailing zeros. A fraction below 1 gets all 37 decimals,
+    since its 17 significant digits may begin far behind the point.
     """
-    text = col(x).cast("decimal(38,18)").cast("string")
+    fraction = (F.abs(col(x)) < 1) & (col(x) != 0)
+    text = F.when(fraction, F.when(fraction, col(x)).cast("decimal(38,37)").cast("string")).otherwise(
+        F.when(~fraction, col(x)).cast("decimal(38,18)").cast("string"))
     trimmed = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
     return F.when(col(x).isNull(), F.lit(None).cast("string")).otherwise(trimmed)
 

@@ -30,10 +30,7 @@ def to_datetime(value) -> dt.datetime:
 
 
 def to_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
+    """The UTC date of anything that ``to_datetime`` accepts."""
     return to_datetime(value).date()
 
 

@@ -20,7 +20,7 @@ from ..session import ensure_utc, new_work_dir
 from ..sources import sinks
 from ..sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA, read_table, stream_table
 from ..streaming import ingest, metrics
-from .params import param
+from .params import optional_param, param
 
 
 def _setup(spark: SparkSession, data_dir: str | None):
@@ -142,6 +142,7 @@ def _source(spark, data_dir, name, schema):
 def _seeded_slice_table(spark, data_dir, table_path=None):
     """The slice table to load into.  Without a path, a fresh table under
     the work root is seeded with the existing slice history."""
+    table_path = optional_param(spark, "table_path", table_path)
     if table_path:
         return sinks.slice_table(spark, table_path).create_if_absent()
     table = sinks.slice_table(spark, new_work_dir(spark, "slice_table"))
@@ -150,13 +151,14 @@ def _seeded_slice_table(spark, data_dir, table_path=None):
 
 
 def _load_slices(spark, data_dir, as_of=None, table_path=None, mode="overwrite", compat=False,
-                     feed_table="feed_actions", message_table="message_actions"):
+                     feed_table=None, message_table=None):
     """Daily slice job: compute the slices of the day before ``as_of``'s date
     and load them into the slice table (replacing that day by default)."""
     ensure_utc(spark)
     as_of = param(spark, "as_of", as_of)
-    feed = _source(spark, data_dir, feed_table, FEED_SCHEMA)
-    msgs = _source(spark, data_dir, message_table, MESSAGE_SCHEMA)
+    table_path = optional_param(spark, "table_path", table_path)
+    feed = _source(spark, data_dir, param(spark, "feed_table", feed_table), FEED_SCHEMA)
+    msgs = _source(spark, data_dir, param(spark, "message_table", message_table), MESSAGE_SCHEMA)
     day_slices = (slices.dimension_slices_compat(feed, msgs, as_of) if compat
                   else slices.dimension_slices(feed, msgs, as_of))
     if table_path:
@@ -176,7 +178,7 @@ def _load_slices(spark, data_dir, as_of=None, table_path=None, mode="overwrite",
 
 
 def daily_slice_etl(spark, data_dir, as_of=None, table_path=None, mode="overwrite",
-                    feed_table="feed_actions", message_table="message_actions"):
+                    feed_table=None, message_table=None):
     """The daily slice job: slices of the day before ``as_of``'s date loaded
     into the slice table (that day replaced, other days kept); returns the
     day's rows as written.  Source tables may be named catalog tables."""
@@ -188,7 +190,7 @@ def daily_slice_etl(spark, data_dir, as_of=None, table_path=None, mode="overwrit
 
 
 def daily_slice_etl_compat(spark, data_dir, as_of=None, table_path=None, mode="overwrite",
-                           feed_table="feed_actions", message_table="message_actions"):
+                           feed_table=None, message_table=None):
     """The daily slice job with the legacy join shape and numbers."""
     as_of = param(spark, "as_of", as_of)
     table = _load_slices(spark, data_dir, as_of, table_path, mode, compat=True, feed_table=feed_table,

@@ -30,3 +30,8 @@ def param(spark: SparkSession, name: str, value=None):
     if conf:
         return conf
     return DEFAULTS[name]
+
+
+def optional_param(spark: SparkSession, name: str, value=None):
+    """Like ``param``, for parameters without a default: None if neither the call nor the conf sets it."""
+    return value if value is not None else spark.conf.get(f"spark.feedlens.{name}", None)
