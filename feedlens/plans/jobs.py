@@ -672,18 +672,18 @@ def export_app_summary(spark, data_dir):
 
 # ---------------------------------------------------------------- streaming
 
-def stream_bucket_metrics(spark, data_dir, start=None, end=None, root=None, delay="1 hour"):
+def stream_bucket_metrics(spark, data_dir, start=None, end=None, root=None):
     """Both logs as streams into the bucket table of the six 15-minute metrics; returns the table."""
     ensure_utc(spark)
     start, end = _range(spark, start, end)
     root = root or new_work_dir(spark, "stream_buckets")
     sink = metrics.run_bucket_stream(spark, stream_table(spark, data_dir, "feed_actions"),
-                                     stream_table(spark, data_dir, "message_actions"), root, start, end, delay)
+                                     stream_table(spark, data_dir, "message_actions"), root, start, end)
     return sink.current_buckets()
 
 
 def stream_alerts(spark, data_dir, start=None, end=None, root=None, delay="1 hour", n=5, a=3.0):
-    """Streaming alerts: each recounted bucket scored, anomalies queued once; returns all anomalies."""
+    """Streaming alerts: closed buckets scored, anomalies queued once; returns the anomalies of all buckets so far."""
     ensure_utc(spark)
     start, end = _range(spark, start, end)
     root = root or new_work_dir(spark, "stream_alerts")
@@ -694,14 +694,12 @@ def stream_alerts(spark, data_dir, start=None, end=None, root=None, delay="1 hou
     return metrics.stream_alert_result(sink, sent, n, a)
 
 
-def stream_daily_kpis(spark, data_dir, start=None, end=None, root=None, delay="1 day"):
+def stream_daily_kpis(spark, data_dir, start=None, end=None, root=None):
     """The feed log as a stream into daily KPIs revised by late rows; returns the day table."""
     ensure_utc(spark)
     start, end = _range(spark, start, end)
     root = root or new_work_dir(spark, "stream_daily_kpis")
-    tables = metrics.run_daily_kpi_stream(spark, lambda: stream_table(spark, data_dir, "feed_actions"), root,
-                                          start, end, delay)
-    return tables.days()
+    return metrics.run_daily_kpi_stream(spark, stream_table(spark, data_dir, "feed_actions"), root, start, end).days()
 
 
 def stream_feed_ingest(spark, data_dir, start=None, end=None, root=None):

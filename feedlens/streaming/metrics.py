@@ -1,29 +1,16 @@
 """Streaming bucket metrics, daily KPIs and alerts.
 
-Both logs are read as streams; rows outside ``[start, end)`` are dropped
-*before* the event-time watermark is declared, so stray timestamps (1970,
-far future) never move it.
-
-Bucket metrics: a stateful aggregation keeps one running row per
-(15-minute window, product, user), so state is spread over users and a hot
-bucket is never one task's set of users.  Each micro-batch hands its
-updated rows to ``foreachBatch``, which
-
-1. writes them to a partials table under partition (date, batch), replaced
-   on replay, so a replayed batch rewrites instead of adding;
-2. recounts the buckets the batch touched from the latest partial of each
-   key (Parquet statistics on ``period`` skip other buckets' files) and
-   writes them to the bucket table under (date, batch); a reader takes each
-   bucket from the latest batch, so late rows revise their bucket and each
-   batch costs in proportion to what it touched.
-
-The alert stream then re-scores the series from the bucket table, which
-also holds the history each series needs across restarts, and queues
-anomalies not yet queued nor already delivered.
-
-Daily KPIs: first sightings of (day, user) from a deduplicating stream, and
-running views and likes from one-day window state; see
-``run_daily_kpi_stream``.
+Both logs are read as streams, and no row is ever too late: the streams keep
+no state that a watermark could evict.  Each micro-batch is reduced to counts per
+user, written under the partition (date, batch), and the buckets or days it
+touched are summed again over all batches.  A replayed batch rewrites its own
+partitions, so restarts never count twice, and the order in which rows arrive
+and their split into batches make no difference.
+
+Event time only decides what has closed: a bucket is scored for alerts once a
+bucket has been seen that starts at least ``delay`` after its end.
+Rows outside ``[start, end)`` are dropped first, so stray timestamps (1970, far
+future) never close anything.
 """
 
 from __future__ import annotations
@@ -59,15 +46,21 @@ BUCKET_SCHEMA = T.StructType([
     T.StructField("batch", T.LongType()),
 ])
 
-# above this many touched buckets a batch is a backfill; filtering by date alone is cheaper
-PERIOD_FILTER_LIMIT = 512
-
 DAY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
     T.StructField("dau", T.LongType()),
     T.StructField("views", T.LongType()),
     T.StructField("likes", T.LongType()),
     T.StructField("ctr", T.DoubleType()),
+    T.StructField("batch", T.LongType()),
+])
+
+USER_DAY_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()),
+    T.StructField("views", T.LongType()),
+    T.StructField("likes", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("batch", T.LongType()),
 ])
 
 ALERT_OUTBOX_SCHEMA = T.StructType([
@@ -82,24 +75,19 @@ ALERT_OUTBOX_SCHEMA = T.StructType([
 ])
 
 
-def activity_stream(feed_stream: DataFrame, message_stream: DataFrame, start, end,
-                    window: str, delay: str) -> DataFrame:
-    """Running per-(window, product, user) counts of both logs."""
+def activity_stream(feed_stream: DataFrame, message_stream: DataFrame, start, end) -> DataFrame:
+    """The rows of both logs in ``[start, end)``, each with its product."""
     feed = (feed_stream.where(time_between("time", start, end))
             .select(F.lit(FEED_PRODUCT).alias("product"), "time", "user_id", "action"))
     msgs = (message_stream.where(time_between("time", start, end))
             .select(F.lit(MESSAGE_PRODUCT).alias("product"), "time", "user_id",
                     F.lit(None).cast("string").alias("action")))
-    # one event-time clock for both logs: a quiet log does not hold the watermark back
-    rows = feed.unionByName(msgs).withWatermark("time", delay)
-    return (rows.groupBy(F.window("time", window).alias("w"), "product", "user_id")
-            .agg(count_views().alias("views"), count_likes().alias("likes"), F.count(F.lit(1)).alias("rows"))
-            .select("product", F.col("w.start").alias("period"), "user_id", "views", "likes", "rows"))
+    return feed.unionByName(msgs)
 
 
-def bucket_values(latest: DataFrame) -> DataFrame:
-    """The six bucket series from per-(product, period, user) counts."""
-    per = (latest.groupBy("product", "period")
+def bucket_values(users: DataFrame) -> DataFrame:
+    """The six bucket series from one row per (product, period, user)."""
+    per = (users.groupBy("product", "period")
            .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"),
                 F.count(F.lit(1)).alias("users"), F.sum("rows").alias("rows")))
     feed = per.where(F.col("product") == FEED_PRODUCT).select(
@@ -116,38 +104,32 @@ def bucket_values(latest: DataFrame) -> DataFrame:
 
 
 class BucketSink:
-    """foreachBatch target keeping the partials and the bucket table."""
+    """foreachBatch target keeping the counts per user and the bucket table."""
 
     def __init__(self, spark: SparkSession, root: str, sent: DataFrame | None = None, n: int = 5, a: float = 3.0,
-                 score: bool = False):
+                 score: bool = False, delay: str = "1 hour"):
         self.partials = PartitionedTable(spark, f"{root}/partials", PARTIAL_SCHEMA, "date")
         self.buckets = PartitionedTable(spark, f"{root}/buckets", BUCKET_SCHEMA, "date")
         self.alerts = PartitionedTable(spark, f"{root}/alert_outbox", ALERT_OUTBOX_SCHEMA, "batch")
-        self.sent, self.n, self.a, self.score = sent, n, a, score
+        self.sent, self.n, self.a, self.score, self.delay = sent, n, a, score, delay
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # the batch feeds several actions; keep it instead of re-running the stateful step
-        parts = (batch.withColumn("date", F.to_date("period")).withColumn("batch", F.lit(batch_id).cast("long"))
-                 .persist())
-        try:
-            self._write(parts, batch_id)
-        finally:
-            parts.unpersist()
-
-    def _write(self, parts: DataFrame, batch_id: int) -> None:
-        # buckets touched by this batch: bounded by the buckets inside the watermark delay
-        periods = touched_values(parts, "period")
-        if not periods:
+        number = F.lit(batch_id).cast("long")
+        counts = (batch.groupBy("product", F.window("time", "15 minutes").start.alias("period"), "user_id")
+                  .agg(count_views().alias("views"), count_likes().alias("likes"), F.count(F.lit(1)).alias("rows"))
+                  .withColumn("date", F.to_date("period")).withColumn("batch", number))
+        _write_batch(counts.select(*self.partials.columns), self.partials.path)
+        self.partials.create_if_absent()
+        stored = self.partials.read()
+        touched = stored.where(F.col("batch") == number).select("date", "product", "period").distinct()
+        first, last = touched.agg(F.min("period"), F.max("period")).first()
+        if first is None:
             return
-        dates = sorted({p.date() for p in periods})
-        # (date, batch) partitions: a replay replaces its own files
-        _write_batch(parts.select(*self.partials.columns), self.partials.path)
-        touched = self.partials.read().where(F.col("date").isin(dates))
-        if len(periods) <= PERIOD_FILTER_LIMIT:
-            # row-group statistics on period skip the partial files of other buckets
-            touched = touched.where(F.col("period").isin(periods))
-        latest = latest_by_batch(touched, ["product", "period", "user_id"], ["views", "likes", "rows"])
-        fresh = bucket_values(latest).withColumn("batch", F.lit(batch_id).cast("long"))
+        # partitions and row-group statistics skip what lies outside the range of the touched buckets
+        near = stored.where(F.col("date").between(first.date(), last.date()) & F.col("period").between(first, last))
+        users = (near.join(touched, ["date", "product", "period"], "left_semi").groupBy("product", "period", "user_id")
+                 .agg(*[F.sum(c).alias(c) for c in ("views", "likes", "rows")]))
+        fresh = bucket_values(users).withColumn("batch", number)
         _write_batch(fresh.select(*self.buckets.columns), self.buckets.path)
         if self.score:
             self._queue_alerts(batch_id)
@@ -158,7 +140,16 @@ class BucketSink:
         return latest_by_batch(self.buckets.read(), ["product", "metric", "period"], ["value"])
 
     def _queue_alerts(self, batch_id: int) -> None:
-        anomalies = scored_anomalies(self.current_buckets(), self.n, self.a)
+        """Queue the anomalies among closed buckets that were neither queued nor delivered before.
+
+        Late rows can change the fences of later buckets too, so the whole bucket
+        table is scored: six rows per quarter of an hour, however many rows the logs hold.
+        """
+        current = self.current_buckets()
+        seen = current.agg(F.max("period").alias("latest"))
+        closed = F.col("period") + F.expr("interval 15 minutes") + F.expr(f"interval {self.delay}") <= F.col("latest")
+        anomalies = (scored_anomalies(current, self.n, self.a).crossJoin(F.broadcast(seen)).where(closed)
+                     .drop("latest"))
         self.alerts.create_if_absent()
         queued = self.alerts.read().where(F.col("batch") != batch_id).select("product", "metric", "period")
         fresh = undelivered(anomalies, queued)
@@ -182,10 +173,12 @@ def scored_anomalies(buckets: DataFrame, n: int = 5, a: float = 3.0) -> DataFram
 def run_bucket_stream(spark: SparkSession, feed_stream: DataFrame, message_stream: DataFrame, root: str,
                       start, end, delay: str = "1 hour", sent: DataFrame | None = None,
                       score: bool = False, n: int = 5, a: float = 3.0) -> BucketSink:
-    """Run the bucket stream until the available input is processed."""
-    sink = BucketSink(spark, root, sent, n, a, score)
-    updates = activity_stream(feed_stream, message_stream, start, end, "15 minutes", delay)
-    query = (updates.writeStream.outputMode("update").foreachBatch(sink)
+    """Run the bucket stream until the available input is processed.
+
+    ``delay`` is how long after its end a bucket is left open before it is scored."""
+    sink = BucketSink(spark, root, sent, n, a, score, delay)
+    rows = activity_stream(feed_stream, message_stream, start, end)
+    query = (rows.writeStream.foreachBatch(sink)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return sink
@@ -200,79 +193,49 @@ def stream_alert_result(sink: BucketSink, sent: DataFrame, n: int = 5, a: float
             .withColumn("already_sent", F.coalesce(F.col("already_sent"), F.lit(False))))
 
 
-DAY_COUNT_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()),
-    T.StructField("views", T.LongType()),
-    T.StructField("likes", T.LongType()),
-    T.StructField("batch", T.LongType()),
-])
+class DailyKpiSink:
+    """foreachBatch target keeping each day's users and the day table.
 
-NEW_USER_SCHEMA = T.StructType([
-    T.StructField("day", T.DateType()),
-    T.StructField("new_users", T.LongType()),
-    T.StructField("batch", T.LongType()),
-])
+    Both tables are partitioned by (date, batch) and a replayed batch replaces
+    its own partitions."""
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.users = PartitionedTable(spark, f"{root}/user_days", USER_DAY_SCHEMA, "date")
+        self.totals = PartitionedTable(spark, f"{root}/days", DAY_SCHEMA, "batch")
 
-class DailyKpiTables:
-    """Per-batch rows behind the streaming daily KPIs.
-
-    ``counts`` holds, per batch, the running views and likes of the days the
-    batch touched (day-level state emits whole running values); ``new_users``
-    holds, per batch and day, the users seen for the first time that day.
-    Both are partitioned by batch and replaced on replay, and both stay tiny:
-    a row per touched day per batch.  A day's DAU is the sum of its new-user
-    counts, its views and likes the latest running values."""
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id).cast("long")
+        counts = (batch.groupBy(F.to_date("time").alias("date"), "user_id")
+                  .agg(count_views().alias("views"), count_likes().alias("likes")).withColumn("batch", number))
+        _write_batch(counts.select(*self.users.columns), self.users.path)
+        self.users.create_if_absent()
+        stored = self.users.read()
+        days = touched_values(stored.where(F.col("batch") == number), "date")
+        users = (stored.where(F.col("date").isin(days)).groupBy("date", "user_id")
+                 .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes")))
+        # null users count for views and likes, not as active users
+        fresh = (users.groupBy(F.col("date").alias("day"))
+                 .agg(F.count("user_id").alias("dau"), F.sum("views").alias("views"), F.sum("likes").alias("likes"))
+                 .withColumn("ctr", round_half_even(ratio(F.col("likes"), F.col("views")), 3))
+                 .withColumn("batch", number))
+        self.totals.replace_partitions(fresh)
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.counts = PartitionedTable(spark, f"{root}/day_counts", DAY_COUNT_SCHEMA, "batch").create_if_absent()
-        self.new_users = PartitionedTable(spark, f"{root}/day_new_users", NEW_USER_SCHEMA, "batch").create_if_absent()
+    def days(self) -> DataFrame:
+        """Every day seen so far; the latest one is provisional, as rows of later days have yet to come."""
+        self.totals.create_if_absent()
+        return latest_by_batch(self.totals.read(), ["day"], ["dau", "views", "likes", "ctr"])
 
-    def write_counts(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.replace_partitions(batch.withColumn("batch", F.lit(batch_id).cast("long")))
+    def closed_days(self) -> DataFrame:
+        """The days that event time has passed; late rows still update them."""
+        days = self.days()
+        return days.join(F.broadcast(days.agg(F.max("day").alias("latest"))), F.col("day") < F.col("latest")).drop("latest")
 
-    def write_new_users(self, batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("day").agg(F.count(F.lit(1)).alias("new_users"))
-        self.new_users.replace_partitions(per_day.withColumn("batch", F.lit(batch_id).cast("long")))
 
-    def days(self) -> DataFrame:
-        users = self.new_users.read().groupBy("day").agg(F.sum("new_users").cast("long").alias("dau"))
-        counts = latest_by_batch(self.counts.read(), ["day"], ["views", "likes"])
-        out = users.join(counts, "day", "left")
-        views = F.coalesce(F.col("views"), F.lit(0)).cast("long")
-        likes = F.coalesce(F.col("likes"), F.lit(0)).cast("long")
-        return out.select("day", "dau", views.alias("views"), likes.alias("likes"),
-                          round_half_even(ratio(likes, views), 3).alias("ctr"))
-
-
-def run_daily_kpi_stream(spark: SparkSession, feed_stream_factory, root: str, start, end,
-                         delay: str = "1 day") -> DailyKpiTables:
-    """Daily feed KPIs from the feed stream, in two queries over the same
-    source, each with its own checkpoint:
-
-    * first sightings of (day, user) via ``dropDuplicatesWithinWatermark``,
-      whose state per key lives until the watermark passes the key's first
-      row plus the delay, so a day's repeat visits are recognised all day;
-    * running views and likes per day from a one-day window aggregation,
-      whose state is one row per open day.
-
-    Each micro-batch adds rows in proportion to the days it touched.  Rows
-    outside ``[start, end)`` are dropped before the watermark is declared;
-    rows later than the delay are dropped by both queries alike."""
-    tables = DailyKpiTables(spark, root)
-
-    def rows():
-        return (feed_stream_factory().where(time_between("time", start, end))
-                .select("time", "user_id", "action").withWatermark("time", delay))
-
-    firsts = (rows().withColumn("day", F.to_date("time"))
-              .dropDuplicatesWithinWatermark(["day", "user_id"]).select("day", "user_id"))
-    counts = (rows().groupBy(F.window("time", "1 day").alias("w"))
-              .agg(count_views().alias("views"), count_likes().alias("likes"))
-              .select(F.to_date(F.col("w.start")).alias("day"), "views", "likes"))
-    for name, frame, target, mode in [("firsts", firsts, tables.write_new_users, "append"),
-                                      ("counts", counts, tables.write_counts, "update")]:
-        query = (frame.writeStream.outputMode(mode).foreachBatch(target)
-                 .option("checkpointLocation", f"{root}/checkpoint_{name}").trigger(availableNow=True).start())
-        query.awaitTermination()
-    return tables
+def run_daily_kpi_stream(spark: SparkSession, feed_stream: DataFrame, root: str, start, end) -> DailyKpiSink:
+    """Run the daily feed KPIs until the available input is processed."""
+    sink = DailyKpiSink(spark, root)
+    rows = feed_stream.where(time_between("time", start, end)).select("time", "user_id", "action")
+    query = (rows.writeStream.foreachBatch(sink)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return sink

@@ -74,8 +74,7 @@ def test_bucket_stream_late_rows_revise(spark):
 
     def run():
         return metrics.run_bucket_stream(spark, stream_table(spark, src, "feed_actions"),
-                                         stream_table(spark, src, "message_actions"), root, START, END,
-                                         delay="1 day")
+                                         stream_table(spark, src, "message_actions"), root, START, END)
 
     sink = run()
     views = sink.current_buckets().where((F.col("metric") == "views") & (F.col("period") == T0)).first().value
@@ -105,8 +104,7 @@ def test_daily_kpis_stream_restart_and_late_rows(spark):
     root = os.path.join(base, "out")
 
     def run():
-        return metrics.run_daily_kpi_stream(spark, lambda: stream_table(spark, src, "feed_actions"), root,
-                                            START, END).days()
+        return metrics.run_daily_kpi_stream(spark, stream_table(spark, src, "feed_actions"), root, START, END).days()
 
     got = {r.day: (r.dau, r.views, r.likes, r.ctr) for r in run().collect()}
     assert got == {day1.date(): (2, 2, 1, 0.5)}
@@ -152,13 +150,12 @@ def test_streams_over_shuffled_files_equal_batch(spark):
     assert sink.clean_rows().count() + sink.quarantined_rows().count() == feed.count()
 
     buckets = metrics.run_bucket_stream(spark, stream("feed_actions"), stream("message_actions"),
-                                        os.path.join(base, "buckets"), START, END, delay="3650 days")
+                                        os.path.join(base, "buckets"), START, END)
     expected = batch_anomaly.alert_series(feed, msgs, START, END)
     got = buckets.current_buckets()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
-    days = metrics.run_daily_kpi_stream(spark, lambda: stream("feed_actions"), os.path.join(base, "days"),
-                                        START, END, delay="3650 days").days()
+    days = metrics.run_daily_kpi_stream(spark, stream("feed_actions"), os.path.join(base, "days"), START, END).days()
     f = feed.where((F.col("time") >= START) & (F.col("time") < END))
     per_day = (f.groupBy(F.to_date("time").alias("day"))
                .agg(F.count_distinct("user_id").alias("dau"), F.count_if(F.col("action") == "view").alias("views"),
@@ -183,7 +180,7 @@ def test_alert_stream_queues_each_alert_once(spark):
     def run():
         return metrics.run_bucket_stream(spark, stream_table(spark, src, "feed_actions", files_per_trigger=1),
                                          stream_table(spark, src, "message_actions", files_per_trigger=1),
-                                         root, START, END, delay="3650 days", sent=sent, score=True)
+                                         root, START, END, sent=sent, score=True)
 
     sink = run()
     queued = sink.alerts.read()
@@ -197,30 +194,52 @@ def test_alert_stream_queues_each_alert_once(spark):
     backtest = batch_anomaly.alert_backtest(read_feed(spark, data), read_messages(spark, data), START, END)
     assert final.drop("already_sent").exceptAll(backtest).count() == 0
     assert backtest.exceptAll(final.drop("already_sent")).count() == 0
-    # every final anomaly not delivered before was queued at some batch
-    assert final.where(~F.col("already_sent")).join(queued, keys, "left_anti").count() == 0
+    # every final anomaly of a closed bucket that was not delivered before was queued at some batch
+    latest = sink.current_buckets().agg(F.max("period")).first()[0]
+    closed = final.where(~F.col("already_sent") & (F.col("period") <= latest - dt.timedelta(minutes=75)))
+    assert closed.count() > 0 and closed.join(queued, keys, "left_anti").count() == 0
+    assert queued.where(F.col("period") > latest - dt.timedelta(minutes=75)).count() == 0
 
 
-def test_rows_behind_the_watermark_are_dropped(spark):
-    # made-up rows in four files: traffic, a later bucket that moves the watermark, then late rows.
-    # A batch drops rows behind the watermark of the batch before it; state is evicted with the
-    # same lag, so a late row either updates a bucket's running counts or is dropped whole.
+def test_very_late_rows_count(spark):
+    # made-up rows: two weeks pass between a bucket's first rows and its last one
     base = tempfile.mkdtemp(prefix="feedlens-stream-")
     src = os.path.join(base, "in")
     view = ("view", 0, 20, "iOS", "R", "ads")
     _write(spark, src, "feed_actions_0", [(T0, 1, 1, *view), (T0 + dt.timedelta(minutes=1), 2, 1, *view)], FEED_SCHEMA)
-    _write(spark, src, "feed_actions_1", [(T0 + dt.timedelta(hours=3), 3, 1, *view)], FEED_SCHEMA)
+    _write(spark, src, "feed_actions_1", [(T0 + dt.timedelta(days=14), 3, 1, *view)], FEED_SCHEMA)
     _write(spark, src, "feed_actions_2", [(T0 + dt.timedelta(minutes=2), 4, 1, *view),
-                                          (T0 + dt.timedelta(hours=2, minutes=30), 5, 1, *view)], FEED_SCHEMA)
-    _write(spark, src, "feed_actions_3", [(T0 + dt.timedelta(minutes=3), 1, 1, *view)], FEED_SCHEMA)
+                                          (T0 + dt.timedelta(minutes=3), 1, 1, *view)], FEED_SCHEMA)
     _write(spark, src, "message_actions_0", [(T0, 1, 2, 0, 20, "iOS", "R", "ads")], MESSAGE_SCHEMA)
     sink = metrics.run_bucket_stream(spark, stream_table(spark, src, "feed_actions", files_per_trigger=1),
                                      stream_table(spark, src, "message_actions", files_per_trigger=1),
-                                     os.path.join(base, "out"), START, END, delay="1 hour")
+                                     os.path.join(base, "out"), START, END)
     got = {(r.metric, r.period): r.value for r in sink.current_buckets().collect()}
-    # third batch: still within the previous batch's watermark, so it updates bucket T0
-    assert got[("views", T0)] == 3.0 and got[("active_users", T0)] == 3.0
-    assert got[("views", T0 + dt.timedelta(hours=2, minutes=30))] == 1.0
-    # fourth batch: behind the watermark (T0 + 2h) of the batch before, so dropped, not restarted
-    assert got[("views", T0)] == 3.0
-    assert got[("Messages", T0)] == 1.0
+    assert got[("views", T0)] == 4.0 and got[("active_users", T0)] == 3.0 and got[("Messages", T0)] == 1.0
+    days = metrics.run_daily_kpi_stream(spark, stream_table(spark, src, "feed_actions", files_per_trigger=1),
+                                        os.path.join(base, "days"), START, END)
+    later = (T0 + dt.timedelta(days=14)).date()
+    assert {r.day: (r.dau, r.views) for r in days.days().collect()} == {T0.date(): (3, 4), later: (1, 1)}
+    assert [r.day for r in days.closed_days().collect()] == [T0.date()]
+
+
+def test_open_buckets_queue_no_alert(spark):
+    # made-up rows: steady traffic of ten views a bucket, and a last bucket of which one view has arrived
+    base = tempfile.mkdtemp(prefix="feedlens-stream-")
+    src = os.path.join(base, "in")
+    view = ("view", 0, 20, "iOS", "R", "ads")
+    steady = [(T0 + dt.timedelta(minutes=15 * b), u, 1, *view) for b in range(8) for u in range(10)]
+    last = T0 + dt.timedelta(minutes=15 * 8)
+    _write(spark, src, "feed_actions_0", steady + [(last, 0, 1, *view)], FEED_SCHEMA)
+    _write(spark, src, "message_actions_0", [(T0, 1, 2, 0, 20, "iOS", "R", "ads")], MESSAGE_SCHEMA)
+
+    def queued():
+        sink = metrics.run_bucket_stream(spark, stream_table(spark, src, "feed_actions"),
+                                         stream_table(spark, src, "message_actions"), os.path.join(base, "out"),
+                                         START, END, score=True)
+        return {(r.metric, r.period) for r in sink.alerts.read().collect()}
+
+    assert queued() == set()
+    # the bucket stays at one view until it has closed
+    _write(spark, src, "feed_actions_1", [(last + dt.timedelta(hours=2), u, 1, *view) for u in range(10)], FEED_SCHEMA)
+    assert queued() == {("views", last), ("active_users", last)}
