@@ -145,9 +145,11 @@ def app_user_days(feed: DataFrame, messages: DataFrame, as_of, days: int = 15) -
     is the user's sent messages that day (0 if none)."""
     lo, hi = trailing_days(as_of, days)
     f = (feed.where(time_between("time", lo, hi))
-         .groupBy(utc_day("time").alias("day"), "user_id")
-         .agg(_latest(["country", "source"]).alias("cs"),
-              count_views().alias("views"), count_likes().alias("likes")))
+         # hashed down to a user's few attribute combinations first: choosing the latest of them needs a sort
+         .groupBy(utc_day("time").alias("day"), "user_id", "country", "source")
+         .agg(F.max("time").alias("time"), count_views().alias("views"), count_likes().alias("likes"))
+         .groupBy("day", "user_id")
+         .agg(_latest(["country", "source"]).alias("cs"), F.sum("views").alias("views"), F.sum("likes").alias("likes")))
     sent = (messages.where(time_between("time", lo, hi))
             .groupBy(utc_day("time").alias("day"), "user_id")
             .agg(F.count(F.lit(1)).alias("messages")))

@@ -9,6 +9,7 @@ folder in the shared checkpoint root and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,7 +164,7 @@ def _load_slices(spark, data_dir, as_of=None, table_path=None, mode="overwrite",
                   else slices.dimension_slices(feed, msgs, as_of))
     if table_path:
         table = sinks.slice_table(spark, table_path).create_if_absent()
-        sinks.write_slices(table, day_slices, mode)
+        sinks.write_slices(table, day_slices, [to_date(as_of) - dt.timedelta(days=1)], mode)
         return table
     # a fresh table seeded with the slice history: history and the day's load in one write
     table = sinks.slice_table(spark, new_work_dir(spark, "slice_table"))
@@ -204,29 +205,32 @@ def slice_table_upsert(spark, data_dir, as_of=None, table_path=None, mode="overw
     return _load_slices(spark, data_dir, param(spark, "as_of", as_of), table_path, mode).read()
 
 
-def slice_backfill(spark, data_dir, first_day=None, last_day=None, table_path=None, chunk_days=7):
+def slice_backfill(spark, data_dir, first_day=None, last_day=None, table_path=None, chunk_days=7, run=None):
     """Rebuild the slice table for ``[first_day, last_day]``, one date
-    partition per day.  Days are processed in chunks; each finished chunk is
-    recorded in a progress table next to the slice table, so a rerun after a
-    failure resumes with the first unfinished chunk."""
+    partition per day.  Days are processed in chunks and recorded in a progress
+    table next to the slice table.  A call that names an earlier ``run`` leaves out
+    the days which that run finished, so it resumes after a failure; without a name every day is rebuilt."""
     feed, msgs = _setup(spark, data_dir)
     first = to_date(param(spark, "first_day", first_day))
     last = to_date(param(spark, "last_day", last_day))
-    path = table_path or new_work_dir(spark, "slice_backfill")
+    path = optional_param(spark, "table_path", table_path) or new_work_dir(spark, "slice_backfill")
+    run = run or uuid.uuid4().hex
     table = sinks.slice_table(spark, path).create_if_absent()
-    progress_schema = T.StructType([T.StructField("finished_at", T.TimestampType()), T.StructField("day", T.DateType())])
+    progress_schema = T.StructType([T.StructField("finished_at", T.TimestampType()), T.StructField("run", T.StringType()),
+                                    T.StructField("day", T.DateType())])
     progress = sinks.PartitionedTable(spark, path.rstrip("/") + "_progress", progress_schema, "day").create_if_absent()
-    done = {r["day"] for r in progress.read().select("day").where(
+    done = {r["day"] for r in progress.read().where(F.col("run") == run).select("day").where(
         (F.col("day") >= F.lit(first.isoformat()).cast("date")) & (F.col("day") <= F.lit(last.isoformat()).cast("date"))
     ).collect()}
     day = first
     while day <= last:
         chunk_end = min(last, day + dt.timedelta(days=chunk_days - 1))
-        days = [day + dt.timedelta(days=i) for i in range((chunk_end - day).days + 1)]
-        if not all(d in done for d in days):
-            table.replace_partitions(slices.slices_for_range(feed, msgs, day, chunk_end))
-            finished = spark.createDataFrame([(d,) for d in days], "day date")
-            progress.replace_partitions(finished.select(F.current_timestamp().alias("finished_at"), "day"))
+        days = [d for d in (day + dt.timedelta(days=i) for i in range((chunk_end - day).days + 1)) if d not in done]
+        if days:
+            rebuilt = slices.slices_for_range(feed, msgs, days[0], days[-1]).where(F.col("event_date").isin(days))
+            table.replace_partitions(rebuilt, covered=days)
+            finished = spark.createDataFrame([(run, d) for d in days], "run string, day date")
+            progress.replace_partitions(finished.select(F.current_timestamp().alias("finished_at"), "run", "day"))
         day = chunk_end + dt.timedelta(days=1)
     return table.read().where((F.col("event_date") >= F.lit(first.isoformat()).cast("date"))
                               & (F.col("event_date") <= F.lit(last.isoformat()).cast("date")))
@@ -364,6 +368,11 @@ def segment_alerts(spark, data_dir, as_of=None, n=5, a=3.0):
     return anomaly.segment_alerts(feed, param(spark, "as_of", as_of), n, a)
 
 
+def _run_name(job, as_of):
+    """Names an outbox partition, so that jobs sharing an outbox keep each other's messages."""
+    return f"{job}-{to_datetime(as_of).strftime('%Y%m%dT%H%M%S')}"
+
+
 ALERT_COLUMNS = ["product", "metric", "period", "value", "lower_border", "upper_border", "deviation_pct"]
 
 
@@ -375,10 +384,10 @@ def alert_run(spark, data_dir, as_of=None, n=5, a=3.0, outbox_path=None):
     feed, msgs = _setup(spark, data_dir)
     as_of = param(spark, "as_of", as_of)
     alerts = anomaly.alert_run_of(anomaly.iqr_scores(feed, msgs, as_of, n, a))
-    box = sinks.outbox(spark, outbox_path or new_work_dir(spark, "alert_outbox"))
+    box = sinks.outbox(spark, optional_param(spark, "outbox_path", outbox_path) or new_work_dir(spark, "alert_outbox"))
     messages = alerts.select(F.lit("alert").alias("kind"), F.concat_ws("_", "product", "metric").alias("key"),
                              "period", "text")
-    sinks.write_outbox_run(box, messages, run=to_datetime(as_of).strftime("%Y%m%dT%H%M%S"))
+    sinks.write_outbox_run(box, messages, run=_run_name("alert_run", as_of))
     return alerts
 
 
@@ -424,13 +433,13 @@ def feed_daily_report(spark, data_dir, as_of=None, out_path=None):
     report outbox) plus the seven-day trend rows for the charts."""
     feed, _ = _setup(spark, data_dir)
     as_of = param(spark, "as_of", as_of)
-    root = out_path or new_work_dir(spark, "feed_report")
+    root = optional_param(spark, "out_path", out_path) or new_work_dir(spark, "feed_report")
     activity.kpi_trend(feed, as_of, 7).write.mode("overwrite").parquet(f"{root}/trend")
     report = _feed_report_row(feed, as_of, spark.read.parquet(f"{root}/trend"))
     box = sinks.outbox(spark, f"{root}/outbox")
     msg = report.select(F.lit("feed_report").alias("kind"), F.date_format("report_date", "yyyy-MM-dd").alias("key"),
                         F.lit(None).cast("timestamp").alias("period"), "text")
-    sinks.write_outbox_run(box, msg, run=to_datetime(as_of).strftime("%Y%m%dT%H%M%S"))
+    sinks.write_outbox_run(box, msg, run=_run_name("feed_daily_report", as_of))
     return report
 
 
@@ -464,7 +473,7 @@ def app_daily_report(spark, data_dir, as_of=None, out_path=None):
     percent-change rows all read that copy."""
     feed, msgs = _setup(spark, data_dir)
     as_of = param(spark, "as_of", as_of)
-    root = out_path or new_work_dir(spark, "app_report")
+    root = optional_param(spark, "out_path", out_path) or new_work_dir(spark, "app_report")
     activity.app_user_days(feed, msgs, as_of).write.mode("overwrite").parquet(f"{root}/user_days")
     user_days = spark.read.parquet(f"{root}/user_days")
     summary = reports.app_summary(user_days)
@@ -475,7 +484,7 @@ def app_daily_report(spark, data_dir, as_of=None, out_path=None):
     box = sinks.outbox(spark, f"{root}/outbox")
     msg = report.select(F.lit("app_report").alias("kind"), F.date_format("day", "yyyy-MM-dd").alias("key"),
                         F.lit(None).cast("timestamp").alias("period"), "text")
-    sinks.write_outbox_run(box, msg, run=to_datetime(as_of).strftime("%Y%m%dT%H%M%S"))
+    sinks.write_outbox_run(box, msg, run=_run_name("app_daily_report", as_of))
     return report
 
 
@@ -496,9 +505,9 @@ def report_outbox(spark, data_dir, as_of=None, outbox_path=None):
     alerts = anomaly.alert_run_of(anomaly.iqr_scores(feed, msgs, as_of))
     alert_msg = alerts.select(F.lit("alert").alias("kind"), F.concat_ws("_", "product", "metric").alias("key"),
                               "period", "text")
-    box = sinks.outbox(spark, outbox_path or new_work_dir(spark, "report_outbox"))
+    box = sinks.outbox(spark, optional_param(spark, "outbox_path", outbox_path) or new_work_dir(spark, "report_outbox"))
     return sinks.write_outbox_run(box, feed_msg.unionByName(app_msg).unionByName(alert_msg),
-                                  run=to_datetime(as_of).strftime("%Y%m%dT%H%M%S"))
+                                  run=_run_name("report_outbox", as_of))
 
 
 # ---------------------------------------------------------------- engagement
@@ -609,9 +618,14 @@ def approx_top_posts(spark, data_dir, start=None, end=None, share=0.01):
 
 # ---------------------------------------------------------------- quality
 
-def _clean_job(spark, rows: DataFrame, path):
+def _clean_job(spark, rows: DataFrame, path, start, end):
+    """Replace the days of ``[start, end)`` in the clean table at ``path``; a part of a day cannot replace the day."""
+    start, end = to_datetime(start), to_datetime(end)
+    if start.time() != dt.time() or end.time() != dt.time():
+        raise ValueError(f"the clean table is replaced by whole days; {start} to {end} is not a range of days")
     table = sinks.PartitionedTable(spark, path, rows.schema, "event_date")
-    table.replace_partitions(rows)
+    # large dates are split over tasks and small ones share a task, so files follow the data's size
+    table.replace_partitions(rows.hint("rebalance", "event_date"), covered=[(start + dt.timedelta(days=i)).date() for i in range((end - start).days)])
     return table.read()
 
 
@@ -619,8 +633,9 @@ def feed_actions_clean(spark, data_dir, start=None, end=None, path=None):
     """Write the clean feed table (date partitions replaced on rerun) and
     return its rows."""
     feed, _ = _setup(spark, data_dir)
-    rows = quality.feed_actions_clean(feed, *_range(spark, start, end))
-    return _clean_job(spark, rows, path or new_work_dir(spark, "feed_actions_clean"))
+    start, end = _range(spark, start, end)
+    path = optional_param(spark, "feed_clean_path", path) or new_work_dir(spark, "feed_actions_clean")
+    return _clean_job(spark, quality.feed_actions_clean(feed, start, end), path, start, end)
 
 
 def feed_actions_rejects(spark, data_dir, start=None, end=None):
@@ -632,8 +647,9 @@ def feed_actions_rejects(spark, data_dir, start=None, end=None):
 def message_actions_clean(spark, data_dir, start=None, end=None, path=None):
     """Write the clean message table (date partitions replaced on rerun) and return its rows."""
     _, msgs = _setup(spark, data_dir)
-    rows = quality.message_actions_clean(msgs, *_range(spark, start, end))
-    return _clean_job(spark, rows, path or new_work_dir(spark, "message_actions_clean"))
+    start, end = _range(spark, start, end)
+    path = optional_param(spark, "message_clean_path", path) or new_work_dir(spark, "message_actions_clean")
+    return _clean_job(spark, quality.message_actions_clean(msgs, start, end), path, start, end)
 
 
 def message_actions_rejects(spark, data_dir, start=None, end=None):

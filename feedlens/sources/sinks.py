@@ -49,10 +49,23 @@ class PartitionedTable:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         return writer
 
-    def replace_partitions(self, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``; keep the rest."""
+    def replace_partitions(self, df: DataFrame, covered: list | None = None) -> None:
+        """Replace the partitions present in ``df`` and keep the rest.
+
+        ``covered`` names partitions that ``df`` is the whole truth about: those it
+        has no rows for are left without rows."""
         self.create_if_absent()
+        folders = {f"{self.partition}={value}" for value in covered or []}
+        before = self._files(folders)
         self._writer(df, "overwrite").parquet(self.path)
+        # a folder that keeps one of its files was not written to
+        unchanged = {file.split("/")[-2] for file in before & self._files(folders)}
+        empty = self.spark.createDataFrame([], T.StructType([f for f in self.schema.fields if f.name != self.partition]))
+        for folder in sorted(unchanged):
+            empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _files(self, folders: set[str]) -> set[str]:
+        return {f for f in self.read().inputFiles() if f.split("/")[-2] in folders} if folders else set()
 
     def append(self, df: DataFrame) -> None:
         self.create_if_absent()
@@ -67,11 +80,11 @@ def slice_table(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, SLICE_SCHEMA, "event_date")
 
 
-def write_slices(table: PartitionedTable, slices: DataFrame, mode: str = "overwrite") -> None:
-    """Load slice rows: ``overwrite`` replaces their days (safe to rerun),
+def write_slices(table: PartitionedTable, slices: DataFrame, days: list, mode: str = "overwrite") -> None:
+    """Load the slice rows of ``days``: ``overwrite`` replaces these days (safe to rerun),
     ``append`` adds them again, as a plain insert would."""
     if mode == "overwrite":
-        table.replace_partitions(slices)
+        table.replace_partitions(slices, covered=days)
     elif mode == "append":
         table.append(slices)
     else:

@@ -57,3 +57,13 @@ def test_degrees_need_no_self_join(spark):
     df = jobs.message_degrees(spark, sf_dir("0.001"))
     assert _scans(df) <= 2
     assert "SortMergeJoin LeftSemi" not in _plan(df)
+
+
+@pytest.mark.parametrize("name", ["app_user_days", "dimension_slices"])
+def test_raw_rows_are_hashed_not_sorted(spark, name):
+    """Going up from each log scan, the first aggregate is a hash aggregate."""
+    lines = _plan(getattr(jobs, name)(spark, sf_dir("0.001"))).split("\n")
+    for at, line in enumerate(lines):
+        if "FileScan parquet" in line:
+            first = next(above for above in reversed(lines[:at]) if "Aggregate(" in above)
+            assert "HashAggregate(" in first and "ObjectHashAggregate(" not in first

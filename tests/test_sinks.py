@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlens.plans import jobs
@@ -49,12 +50,55 @@ def test_slice_history_dedupe_rerun(spark):
     assert sorted(os.listdir(path)) == files
 
 
-def test_backfill_resumes(spark):
+def test_backfill_rebuilds_and_resumes(spark):
     data = sf_dir("0.001")
     path = _fresh("backfill")
-    first = jobs.slice_backfill(spark, data, "2024-03-20", "2024-03-27", table_path=path, chunk_days=3).count()
-    again = jobs.slice_backfill(spark, data, "2024-03-20", "2024-03-27", table_path=path, chunk_days=3).count()
-    assert first == again > 0
+
+    def backfill(run=None):
+        return sorted(map(tuple, jobs.slice_backfill(spark, data, "2024-03-25", "2024-03-27", table_path=path,
+                                                     chunk_days=2, run=run).collect()))
+
+    right = backfill("first")
+    table = sinks.slice_table(spark, path)
+    # made-up damage to one day
+    damaged = spark.createDataFrame([(D, "os", "iOS", 1, 1, 1, 1, 1, 1)], table.schema)
+    table.replace_partitions(damaged)
+    assert backfill("first") != right  # the named run has finished that day
+    assert backfill() == right
+
+
+def test_loading_a_day_without_rows_empties_it(spark):
+    data = sf_dir("0.001")
+    path = _fresh("empty_day")
+    table = sinks.slice_table(spark, path).create_if_absent()
+    # made-up rows stored for a day on which neither log has any, and for the day before
+    day = dt.date(2024, 4, 10)
+    stored = [(d, "os", "iOS", 1, 1, 1, 1, 1, 1) for d in (day, day - dt.timedelta(days=1))]
+    table.append(spark.createDataFrame(stored, table.schema))
+    assert jobs.daily_slice_etl(spark, data, "2024-04-11 12:00:00", table_path=path).count() == 0
+    assert [tuple(r) for r in table.read().collect()] == [stored[1]]
+
+
+def test_clean_table_takes_whole_days(spark):
+    data = sf_dir("0.001")
+    path = _fresh("clean")
+    rows = jobs.feed_actions_clean(spark, data, "2024-03-05", "2024-03-06", path=path).count()
+    with pytest.raises(ValueError):
+        jobs.feed_actions_clean(spark, data, "2024-03-05", "2024-03-05 12:00:00", path=path)
+    assert jobs.feed_actions_clean(spark, data, "2024-03-05", "2024-03-06", path=path).count() == rows > 0
+
+
+def test_reports_share_the_outbox_named_in_the_conf(spark):
+    data = sf_dir("0.001")
+    path = _fresh("reports")
+    spark.conf.set("spark.feedlens.out_path", path)
+    try:
+        for _ in range(2):
+            jobs.feed_daily_report(spark, data, AS_OF)
+            jobs.app_daily_report(spark, data, AS_OF)
+    finally:
+        spark.conf.unset("spark.feedlens.out_path")
+    assert sorted(r.kind for r in sinks.outbox(spark, f"{path}/outbox").read().collect()) == ["app_report", "feed_report"]
 
 
 def test_outbox_never_queues_an_alert_twice(spark):
@@ -85,8 +129,7 @@ def test_week_over_week_csv_plain_decimals(spark):
     path = _fresh("wow_csv")
     back = jobs.week_over_week_csv(spark, data, AS_OF, path=path)
     direct = jobs.week_over_week(spark, data, AS_OF).drop("ordinal")
-    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in direct.orderBy("label").collect()] or \
-        [r.label for r in back.collect()] == ["Previous_week", "This_week", "Difference"]
+    assert set(map(tuple, back.collect())) == set(map(tuple, direct.collect()))
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1
     text = open(os.path.join(path, files[0])).read()
