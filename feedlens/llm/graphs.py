@@ -28,7 +28,7 @@ def components(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
         larger = edges.select(F.col("b").alias("a"), F.col("a").alias("v")).join(least, "a").select(F.col("v").alias("a"), F.col("m").alias("b"))
-        linked = larger.union(least.select("a", F.col("m").alias("b"))).where("a != b")
+        linked = larger.union(least.select("a", F.col("m").alias("b"))).where("a != b").distinct()
         smallest = linked.groupBy("a").agg(F.min("b").alias("m"))
         edges = keep(linked.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                      .union(smallest.select("a", F.col("m").alias("b"))).where("a != b").distinct(), "links")

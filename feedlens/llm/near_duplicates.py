@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm import texts
@@ -23,6 +23,7 @@ from feedlens.llm.storage import keep
 SKETCH_BITS = 18  # 2^18 counters rank shingles from rare to frequent
 BROADCAST_ROWS = 1_000_000  # document ids (8 bytes each) that every executor may hold
 FOLLOWERS = 2000  # documents compared with one leader in a task
+HOLDERS = 1000  # holders of a shingle that are counted together, or four times the mean counter if that is more
 
 
 def _set_names(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -54,23 +55,53 @@ def _needed(n: np.ndarray, percent: int) -> np.ndarray:
 
 
 def rare_shingles(frequency, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Emit each document's rarest shingles, enough that two similar documents have one of them in common."""
+    """Emit each distinct set's rarest shingles, enough that two similar documents have one of them in common.
+
+    A task emits equal sets once. Holders of a frequent shingle are dealt into ``parts`` parts by their names.
+    """
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rank = frequency.value
+        together = max(HOLDERS, 4 * int(rank.mean()))
+        seen: set[int] = set()
         for batch in batches:
             for _, data, bounds in texts.text_blocks(batch["text"]):
                 shingles, first = texts.shingle_sets(data, bounds)
+                names = _set_names(shingles, first)
+                new = np.zeros(len(names), bool)
+                for i, name in enumerate(names.tolist()):
+                    new[i] = name not in seen
+                    seen.add(name)
                 n = np.diff(first)
                 owner = np.repeat(np.arange(len(n)), n)
-                order = np.lexsort((shingles, rank[(shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)], owner))
+                bucket = (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+                order = np.lexsort((shingles, rank[bucket], owner))
                 at = np.arange(len(shingles)) - first[owner]
-                used = np.flatnonzero(at <= (n - _needed(n, percent))[owner])
+                used = np.flatnonzero(new[owner] & (at <= (n - _needed(n, percent))[owner]))
                 who = owner[used]
-                yield pa.record_batch([pa.array(shingles[order][used].view(np.int64)), pa.array(_set_names(shingles, first)[who]),
-                                       pa.array(n[who].astype(np.int32)), pa.array(at[used].astype(np.int32))], ["token", "node", "n", "at"])
+                parts = 1 + rank[bucket[order[used]]] // together
+                yield pa.record_batch([pa.array(shingles[order][used].view(np.int64)), pa.array(names[who]), pa.array(n[who].astype(np.int32)),
+                                       pa.array(at[used].astype(np.int32)), pa.array(parts.astype(np.int32)),
+                                       pa.array((names[who] % parts).astype(np.int32))], ["token", "node", "n", "at", "parts", "part"])
     return emit
 
 
+def shared_shingles(tokens: DataFrame) -> DataFrame:
+    """(token, node, n, at, lead) of the rare shingles that several sets hold; ``lead`` is the smallest holder.
+
+    Most rare shingles have one holder and go after the only exchange of all of them. Of
+    shingles with the same holders, the first in the common order stands for the rest: it
+    leads to the same pairs and leaves them the most room.
+    """
+    together = Window.partitionBy("token", "part")
+    held = (tokens.repartition("token", "part").withColumn("holders", F.count("*").over(together))
+            .where("holders > 1 or parts > 1").groupBy("token", "part", "node").agg(F.first("n").alias("n"), F.first("at").alias("at")))
+    held = keep(held.drop("part"), "rare-shingles")
+    leads = (held.groupBy("token").agg(F.min(F.struct("n", "node", "at")).alias("lead"), F.count("*").alias("nodes"),
+                                       F.bit_xor(F.xxhash64("node")).alias("holders")).where("nodes > 1"))
+    first = leads.groupBy("lead.n", "lead.node", "nodes", "holders").agg(F.min(F.struct("lead.at", "token", "lead")).alias("first"))
+    return keep(held.join(first.select("first.token", "first.lead"), "token"), "shared-shingles")
+
+
 def compare_with_leader(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows arrive sorted by (leader, part, role): a leader's text, then the texts to compare with it."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,10 +166,7 @@ def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     frequency = spark.sparkContext.broadcast(rank)  # 2 MB, whatever the corpus holds
     nodes = keep(sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
 
-    tokens = docs.mapInArrow(rare_shingles(frequency, percent), "token long, node long, n int, at int")
-    posted = keep(tokens.groupBy("token", "node").agg(F.first("n").alias("n"), F.first("at").alias("at")), "rare-shingles")
-    leads = posted.groupBy("token").agg(F.min(F.struct("n", "node")).alias("lead"), F.count("*").alias("nodes")).where("nodes > 1")
-    shared = keep(posted.join(leads, "token"), "shared-shingles")
+    shared = shared_shingles(docs.mapInArrow(rare_shingles(frequency, percent), "token long, node long, n int, at int, parts int, part int"))
 
     # groups: documents similar to the first holder of one of their rare shingles
     near_lead = shared.where("node != lead.node").where(F.col("lead.n") * 100 >= F.col("n") * percent)
