@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm import texts
@@ -22,6 +22,7 @@ from feedlens.llm.storage import keep
 
 SKETCH_BITS = 18  # 2^18 counters rank shingles from rare to frequent
 BROADCAST_ROWS = 1_000_000  # document ids (8 bytes each) that every executor may hold
+MARKS = 8  # 64-bit words of marks for each set; they tell sets of up to about 1,000 shingles apart
 FOLLOWERS = 2000  # documents compared with one leader in a task
 HOLDERS = 1000  # holders of a shingle that are counted together, or four times the mean counter if that is more
 
@@ -33,20 +34,39 @@ def _set_names(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return texts.mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
+def _marks(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
+    """MARKS words of parity bits for each set: every shingle flips the bit that its hash names."""
+    size = 64 * MARKS
+    n = len(first) - 1
+    place = np.repeat(np.arange(n) * size, np.diff(first)) + (shingles % np.uint64(size)).astype(np.int64)
+    bits = (np.bincount(place, minlength=n * size) & 1).astype(np.uint8)
+    words = np.packbits(bits, bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * MARKS, pa.int32()), pa.array(words))
+
+
+def may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether the sets ``a`` and ``b`` (aliases with n and marks) can reach the threshold.
+
+    Each differing bit stands for at least one shingle that only one set has, so no similar pair is refused.
+    """
+    differ = sum(F.bit_count(F.col(f"{a}.marks")[i].bitwiseXOR(F.col(f"{b}.marks")[i])) for i in range(MARKS))
+    return differ * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
+
+
 def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, node, n_shingles) of every document, then the task's counts of shingles by bucket (bucket, n)."""
+    """(doc_id, node, n_shingles, marks) of every document, then the task's counts of shingles by bucket (bucket, n)."""
+    names = ["doc_id", "node", "n_shingles", "marks", "bucket"]
     counts = np.zeros(1 << SKETCH_BITS, np.int64)
     for batch in batches:
         for rows, data, bounds in texts.text_blocks(batch["text"]):
             shingles, first = texts.shingle_sets(data, bounds)
             counts += np.bincount((shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
             n = np.diff(first)
-            none = pa.nulls(len(n), pa.int32())
-            yield pa.record_batch([batch["doc_id"][rows], pa.array(_set_names(shingles, first)), pa.array(n), none],
-                                  ["doc_id", "node", "n_shingles", "bucket"])
+            yield pa.record_batch([batch["doc_id"][rows], pa.array(_set_names(shingles, first)), pa.array(n), _marks(shingles, first),
+                                   pa.nulls(len(n), pa.int32())], names)
     used = np.flatnonzero(counts)
-    yield pa.record_batch([pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64()), pa.array(counts[used]), pa.array(used, pa.int32())],
-                          ["doc_id", "node", "n_shingles", "bucket"])
+    none = pa.nulls(len(used), pa.int64())
+    yield pa.record_batch([none, none, pa.array(counts[used]), pa.nulls(len(used), pa.list_(pa.int64())), pa.array(used, pa.int32())], names)
 
 
 def _needed(n: np.ndarray, percent: int) -> np.ndarray:
@@ -127,6 +147,13 @@ def compare_with_leader(percent: int) -> Callable[[Iterator[pa.RecordBatch]], It
     return similar
 
 
+def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs (leader, node) whose marks don't rule them out."""
+    leaders = nodes.select(F.col("node").alias("leader"), F.struct("n", "marks").alias("l"))
+    return (pairs.distinct().join(leaders, "leader").join(nodes.select("node", F.struct("n", "marks").alias("o")), "node")
+            .where(may_be_similar("l", "o", percent)).select("leader", "node"))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs (leader, node) whose texts are similar, as edges (a, b).
 
@@ -147,6 +174,21 @@ def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int)
             .mapInArrow(compare_with_leader(percent), "a long, b long"))
 
 
+def beside_group(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (leader, node) of a document and one member of each group that has most of the holders of one of its shingles.
+
+    A near copy that happens to differ from its leader is similar to most others of
+    the group, so one of them stands for all. ``groups`` holds (node, component).
+    """
+    cells = shared.join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("grp"))
+    held = cells.groupBy("token", "grp").agg(F.count("*").alias("members"), F.min(F.xxhash64("token", "node")).alias("pick"))
+    main = held.where("members > 1").groupBy("token").agg(F.max(F.struct("members", "grp", "pick")).alias("main"))
+    cells = keep(cells.join(main.select("token", F.col("main.grp").alias("main"), F.col("main.pick").alias("pick")), "token"), "beside-groups")
+    member = cells.where("grp = main and xxhash64(token, node) = pick").select("token", F.col("node").alias("leader"))
+    return (cells.where("grp != main").join(member, "token")
+            .groupBy("node", "main").agg(F.max_by("leader", "pick").alias("leader")).select("leader", "node"))
+
+
 def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
@@ -158,32 +200,37 @@ def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     spark = docs.sparkSession
-    described = keep(docs.mapInArrow(describe_sets, "doc_id long, node long, n_shingles long, bucket int"), "shingle-sets")
+    described = keep(docs.mapInArrow(describe_sets, "doc_id long, node long, n_shingles long, marks array<long>, bucket int"), "shingle-sets")
     sets = described.where("bucket is null")
     rank = np.zeros(1 << SKETCH_BITS, np.int64)
     for row in described.where("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles").alias("n")).toLocalIterator():
         rank[row["bucket"]] = row["n"]
     frequency = spark.sparkContext.broadcast(rank)  # 2 MB, whatever the corpus holds
-    nodes = keep(sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    nodes = keep(sets.where("n_shingles > 0").groupBy("node")
+                 .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("marks").alias("marks")), "distinct-sets")
 
     shared = shared_shingles(docs.mapInArrow(rare_shingles(frequency, percent), "token long, node long, n int, at int, parts int, part int"))
 
-    # groups: documents similar to the first holder of one of their rare shingles
+    # groups: documents similar to the first holder of one of their rare shingles, then to a member of a group that was found so
     near_lead = shared.where("node != lead.node").where(F.col("lead.n") * 100 >= F.col("n") * percent)
-    edges = keep(verified(near_lead.select(F.col("lead.node").alias("leader"), "node"), docs, nodes, percent), "similar-to-lead")
+    near_lead = possible(near_lead.select(F.col("lead.node").alias("leader"), "node"), nodes, percent)
+    edges = keep(verified(near_lead, docs, nodes, percent), "similar-to-lead")
+    groups = keep(components(edges), "first-groups")
+    near_group = possible(beside_group(shared, groups), nodes, percent)
+    edges = edges.union(keep(verified(near_group, docs, nodes, percent), "similar-to-member"))
     groups = keep(components(edges), "groups")
 
     # the matrix: shingles that occur in more than one group
     cells = shared.join(groups, "node", "left").select("token", "node", "n", "at", F.coalesce("component", "node").alias("grp"))
     matrix = cells.groupBy("token", "grp").agg(F.count("*").alias("members"))
     mixed = matrix.groupBy("token").agg(F.max_by("grp", "members").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    cells = keep(cells.join(mixed, "token"), "token-groups")
+    cells = keep(cells.join(mixed, "token").join(nodes.select("node", "marks"), "node"), "token-groups")
     one, other = cells.where("grp != main").alias("q"), cells.alias("g")
     least = F.greatest(F.col("q.n"), F.col("g.n")) * percent
     room = 1 + F.least(F.col("q.n") - F.col("q.at"), F.col("g.n") - F.col("g.at")) - 1
     opened = (one.join(other, (F.col("q.token") == F.col("g.token")) & (F.col("q.grp") != F.col("g.grp"))
                        & (F.least(F.col("q.n"), F.col("g.n")) * 100 >= least)
-                       & (room * (100 + percent) >= (F.col("q.n") + F.col("g.n")) * percent))
+                       & (room * (100 + percent) >= (F.col("q.n") + F.col("g.n")) * percent) & may_be_similar("q", "g", percent))
               .select(F.least("q.node", "g.node").alias("leader"), F.greatest("q.node", "g.node").alias("node")))
     more = verified(opened, docs, nodes, percent)
     final = components(edges.union(more))

@@ -163,6 +163,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_marks_never_differ_in_more_places_than_the_sets():
+    random_numbers = np.random.default_rng(5)
+    for size, changed in itertools.product((1, 40, 600, 5000), (0, 1, 30)):
+        one = np.unique(random_numbers.integers(0, 1 << 63, size + 30).astype(np.uint64))
+        two = np.unique(np.concatenate([one[changed:], random_numbers.integers(0, 1 << 63, changed).astype(np.uint64)]))
+        marks = near_duplicates._marks(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)])).to_pylist()
+        differ = sum(((a ^ b) & (2 ** 64 - 1)).bit_count() for a, b in zip(*marks))
+        assert differ <= len(np.setxor1d(one, two)) and (changed == 0 or differ > 0)
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [" ".join(words(60, i)) + "." for i in range(40)]
     bad = [" ".join(w + "$$$" for w in words(60, 100 + i)) for i in range(5)]
