@@ -45,9 +45,10 @@ def _without_block(line: Column) -> Column:
         F.sequence(F.lit(0), F.floor(n / w).cast("int")), lambda k: F.array(cut(w, k, w), cut(w, k, w + 1))))))
 
 
-def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank."""
     return (docs.where("doc_id is not null").select("doc_id", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.length("line") >= least_chars))
+            .where(F.col("line").rlike(r"[^\s\p{Z}]")))
 
 
 def near_lines(lines: DataFrame) -> DataFrame:
@@ -75,10 +76,12 @@ def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
 
     Lines that are equal or linked by single edits form a group, of which the
     earliest stays (by doc_id, then line number). Lines under ``least_chars``
-    characters are too short to be boilerplate and are left alone.
+    characters only match equal ones, since one edit can change all that they
+    say. Blank lines separate paragraphs and stay.
     """
     hashes = [F.xxhash64("line").alias("h1"), F.hash("line").alias("h2")]
-    places = keep(_lines(docs, least_chars).select("doc_id", "line_no", *hashes, _halves(F.col("line")).alias("halves")), "line-places")
+    halves = F.when(F.length("line") >= least_chars, _halves(F.col("line")))
+    places = keep(_lines(docs).select("doc_id", "line_no", *hashes, halves.alias("halves")), "line-places")
     kinds = keep(places.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"),
                                                 F.first("halves").alias("halves")), "line-kinds")
     halves = kinds.select("first", F.explode("halves").alias("half"))
@@ -86,7 +89,7 @@ def repeated_lines(docs: DataFrame, least_chars: int = 20) -> DataFrame:
     wanted = keep(halves.join(shared, "half", "left_semi").select("first.*").distinct(), "lines-to-compare")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    compared = keep(_lines(docs, least_chars).join(wanted, ["doc_id", "line_no"], "left_semi")
+    compared = keep(_lines(docs).where(F.length("line") >= least_chars).join(wanted, ["doc_id", "line_no"], "left_semi")
                     .select(F.struct("doc_id", "line_no").alias("first"), "line"), "compared-lines")
     near = near_lines(compared).withColumn("near", F.lit(True))
     bad = kinds.join(near, "first", "left").where("copies > 1 or near").select("h1", "h2", "first", "near")

@@ -109,13 +109,17 @@ def test_lines_within_one_edit(spark):
     for i, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < 20 or not any(one_edit(line, x) for x in seen):
+            if not line.strip() or not any(line == x or min(len(line), len(x)) >= 20 and one_edit(line, x) for x in seen):
                 kept.append(line)
-            if len(line) >= 20:
-                seen.append(line)
+            seen.append(line)
         assert found[i].text == (None if text is None else "\n".join(kept))
 
 
+def test_short_lines_repeat_exactly(spark):
+    found = rows(line_dedup.drop_repeated_lines(frame(spark, ["Share\n\nPage 1\nShare", "Page 2\n \n\nShare\nPage 1\n-", "-"])))
+    assert [tuple(found[i])[1:] for i in range(3)] == [("Share\n\nPage 1", "en", 1), ("Page 2\n \n\n-", "en", 2), ("", "en", 1)]
+
+
 def test_shards_are_even_and_gapless(spark):
     texts = [" ".join(words(i % 50, i)) for i in range(600)] + ["same text"] * 300 + [None, ""]
     found = sharding.sharded(frame(spark, texts), shards=4, tolerance=0.01).collect()
