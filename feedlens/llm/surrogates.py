@@ -7,6 +7,8 @@ gets the same pseudonym everywhere, and two different ones never share one.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
     "name": r"\b(?:Mr|Mrs|Ms|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
+# Rounds of drawing in which pseudonyms keep their value's length. An address may have any length, a card number may not.
+SAME_LENGTH = {"email": 3, "other": 20}
 _FEMALE = r"^(?:Mrs|Ms|Frau|Señora|Madame|Госпожа)\b"
 # Given and family names to invent people from, by script and gender.
 _NAMES = {
@@ -35,9 +39,9 @@ _NAMES = {
 }
 
 
-def _draw(seed: Column, i: Column, n: int) -> Column:
+def _draw(seed: Column, i: Column, n: int | Column) -> Column:
     """A number below ``n`` that only holders of the key can predict."""
-    return F.pmod(F.xxhash64(seed, i), F.lit(n)).cast("int")
+    return F.pmod(F.xxhash64(seed, i), n if isinstance(n, Column) else F.lit(n)).cast("int")
 
 
 def _same_format(value: Column, seed: Column, first: int = 0) -> Column:
@@ -68,9 +72,12 @@ def _card(value: Column, seed: Column) -> Column:
     return F.when(check_sum(value) == 0, valid).otherwise(drawn)
 
 
-def _invent(kind: Column, value: Column, seed: Column, domain_seed: Column) -> Column:
-    """A pseudonym of the value's type and format."""
-    octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(seed, i, 254) + 1).cast("string")), ".")
+def _invent(kind: Column, value: Column, seed: Column, domain_seed: Column, longer: Column) -> Column:
+    """A pseudonym of the value's type and format, with ``longer`` more characters where the format has run out of values."""
+    value = (F.when(kind == "email", F.concat(F.repeat(F.lit("a"), longer), value)).when(kind.isin("ip", "name"), value)
+             .otherwise(F.concat(value, F.repeat(F.lit("0"), longer))))
+    highest = F.when(longer > 0, 999).otherwise(254)
+    octets = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(seed, i, highest) + 1).cast("string")), ".")
     at = F.instr(value, "@")
     domain = F.substr(value, at + 1, F.length(value))
     ending = F.regexp_extract(domain, r"(\.[^.]+)$", 1)
@@ -86,28 +93,32 @@ def _invent(kind: Column, value: Column, seed: Column, domain_seed: Column) -> C
     # a third part keeps large numbers of invented people apart
     middle = F.concat(F.substr(F.lit("ABCDEFGHIJKLMNOPRSTVWZ"), _draw(seed, F.lit(2), 22) + 1, F.lit(1)),
                       F.lower(F.translate(F.hex(F.abs(F.xxhash64(seed, F.lit(3)))), "0123456789", "ghijklmnop")))
-    name = F.concat(title, given, F.lit(" "), F.left(middle, F.lit(6)), F.lit("-"), family)
+    name = F.concat(title, given, F.lit(" "), F.left(middle, longer + 6), F.lit("-"), family)
     return (F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "card", _card(value, seed))
             .when(kind == "secret", F.when(value.rlike("^[0-9a-f]+$"), _hex(value, seed)).otherwise(_same_format(value, seed, first=4)))
             .when(kind == "iban", _same_format(value, seed, first=2)).when(kind == "phone", phone).when(kind == "name", name)
             .otherwise(_same_format(value, seed)))
 
 
-def pseudonyms(values: DataFrame, key: str, most_rounds: int = 20) -> DataFrame:
+def pseudonyms(values: DataFrame, key: str) -> DataFrame:
     """Distinct values (value) with their pseudonyms (value, kind, surrogate), no two alike.
 
     A pseudonym that two values drew, or that is itself a real value, is drawn again
     by all but the first of them; rounds end when every value has one of its own.
+    Values that still clash after SAME_LENGTH rounds get one character more in each
+    further round, so a format with fewer free values than it needs cannot hold the rounds up.
     """
     kind = F.coalesce(*[F.when(F.col("value").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()], F.lit("other"))
-    norm = F.lower("value")
+    longer = F.greatest(F.col("round") - F.when(F.col("kind") == "email", SAME_LENGTH["email"]).otherwise(SAME_LENGTH["other"]), F.lit(0))
+    norm = F.when(longer > 0, F.col("value")).otherwise(F.lower("value"))  # spellings that keep clashing with each other part
     seed = lambda part: F.sha2(F.concat_ws("|", F.lit(key), F.col("round").cast("string"), part), 256)
-    draw = lambda df: keep(df.withColumns({"seed": seed(norm), "domain_seed": F.sha2(F.concat_ws("|", F.lit(key), F.substring_index(norm, "@", -1)), 256)})
-                           .withColumn("surrogate", _invent(F.col("kind"), F.col("value"), F.col("seed"), F.col("domain_seed")))
+    domain = F.substring_index(F.lower("value"), "@", -1)
+    draw = lambda df: keep(df.withColumns({"seed": seed(norm), "domain_seed": F.sha2(F.concat_ws("|", F.lit(key), domain), 256)})
+                           .withColumn("surrogate", _invent(F.col("kind"), F.col("value"), F.col("seed"), F.col("domain_seed"), longer))
                            .drop("seed", "domain_seed"), "pseudonyms")
     real = keep(values.select("value").distinct().withColumn("kind", kind), "personal-values")
     found = draw(real.withColumn("round", F.lit(0)))
-    for turn in range(1, most_rounds + 1):
+    for turn in count(1):
         owner = found.groupBy("surrogate").agg(F.min("value").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n")
         clash = keep(found.join(owner, "surrogate").where("value != owner").select("value")
                      .union(found.join(real.select(F.col("value").alias("surrogate")), "surrogate", "left_semi").select("value")).distinct(), "clashes")
@@ -115,7 +126,6 @@ def pseudonyms(values: DataFrame, key: str, most_rounds: int = 20) -> DataFrame:
             return found.drop("round")
         again = draw(found.join(clash, "value", "left_semi").drop("surrogate").withColumn("round", F.lit(turn)))
         found = keep(found.join(clash, "value", "left_anti").unionByName(again), "pseudonyms")
-    raise ValueError(f"values still share a pseudonym after {most_rounds} rounds; their formats have too few values")
 
 
 def pseudonymised(docs: DataFrame, key: str) -> DataFrame:

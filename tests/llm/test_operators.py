@@ -86,6 +86,15 @@ def test_pseudonyms_are_consistent_and_distinct(spark):
     assert sum(sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_formats_without_spare_values(spark):
+    # invented addresses: every one-letter and every two-digit name at one domain, and names without a letter to redraw
+    mails = [f"{c}@mail.example" for c in "abcdefghijklmnopqrstuvwxyz"] + [f"{n:02}@mail.example" for n in range(100)] + ["_@a.example", "_@b.example", "_@É.example", "_@é.example"]
+    found = rows(surrogates.pseudonymised(frame(spark, mails), "k"))
+    new = [found[i].text for i in range(len(mails))]
+    assert len({*new, *mails}) == 2 * len(mails)
+    assert all(re.fullmatch(r"\w+@\w+\.example", m) for m in new) and len({m.split("@")[1] for m in new[:126]}) == 1
+
+
 def one_edit(a, b):
     if a == b:
         return True
