@@ -23,6 +23,10 @@ from feedlens.llm.labelled_pages import labelled_pages
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("script style noscript template head title svg iframe object select button textarea".split())
+# Hidden elements whose text is markup or code to the end; the others can be left open by mistake, with the article after them.
+SEALED = frozenset("script style template title iframe textarea".split())
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
+FLOW = frozenset("address article aside blockquote body center details dialog div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header main nav ol p pre section table ul".split())
 _TAGS = "nav header footer aside form article main section ul ol li table td p h1 h2 h3 blockquote pre div".split()
 # Parts of class names, ids and roles that tell what an element is for.
 _NAMES = ["ad", "ads", "advert", "banner", "sponsor", "promo", "cookie", "notice", "alert", "menu", "nav", "header", "footer", "sidebar", "comment", "related",
@@ -43,13 +47,19 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    """Collects the text blocks of a page; unclosed and misnested tags are tolerated."""
+    """Collects the text blocks of a page; unclosed and misnested tags are tolerated.
+
+    A head ends where something starts that can't stand in it. Whether a paragraph in a button, a list of
+    options or the like belongs to it shows only at its end tag: ``doubts`` holds
+    the first such block by the element's depth, and the end tag drops the blocks from there on.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, frozenset[str]]] = []
         self.blocks: list[Block] = []
         self.current: Block | None = None
+        self.doubts: dict[int, int] = {}
         self.hidden = self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -57,6 +67,11 @@ class _Blocks(HTMLParser):
             self.current.parts.append(" ")
         if tag not in INLINE:
             self.current = None
+        if tag == "body" or tag not in IN_HEAD and self._in_head():
+            self.handle_endtag("head")
+        if self.hidden and tag in FLOW and not any(t in SEALED for t, _ in self.open):
+            self.doubts = {i: len(self.blocks) for i, (t, _) in enumerate(self.open) if t in HIDDEN} | self.doubts
+            self.hidden = 0
         if tag in VOID:
             return
         if tag in ("p", "li", "td", "tr", "option") and any(t == tag for t, _ in self.open[-3:]):
@@ -68,18 +83,27 @@ class _Blocks(HTMLParser):
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
+    def _in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.current = None
         if any(t == tag for t, _ in self.open):
             while self.open:
                 closed, _ = self.open.pop()
-                self.hidden -= closed in HIDDEN
+                first = self.doubts.pop(len(self.open), None)
+                if first is None:
+                    self.hidden -= closed in HIDDEN
+                elif closed == tag:
+                    del self.blocks[first:]
                 self.links -= closed == "a"
                 if closed == tag:
                     break
 
     def handle_data(self, data: str) -> None:
+        if self._in_head() and not data.isspace():
+            self.handle_endtag("head")
         if self.hidden:
             return
         if self.current is None:

@@ -71,6 +71,21 @@ def test_article_text(spark):
     assert sorted((r.page_id, r.text, r.n_chars) for r in found) == [(1, text, len(text))] * 2 + [(2, "", 0), (3, "", 0)]
 
 
+@pytest.mark.parametrize("html, texts", [
+    ("<html><head><title>no</title><meta charset=utf-8><body><p>One<p>Two", ["One", "Two"]),
+    ("<head><title>no</title><style>p {}</style><h1>One</h1>Two", ["One", "Two"]),
+    ("<head><noscript><div>no</div></noscript></head><p>One", ["One"]),
+    ("<head><title>no</title>One", ["One"]),
+    ("<div><button>no<p>One</p><p>Two</p></div><p>Three", ["One", "Two", "Three"]),
+    ("<div><select><option>no<option>no<p>One</p></div>", ["One"]),
+    ("<noscript>no<div>One</div><script>no</script><p>Two", ["One", "Two"]),
+    ("<p>One</p><button><div>no</div> no</button><noscript><p>no<p>no</noscript><p>Two", ["One", "Two"]),
+    ("<button><div>no<select><option>no<p>no</select></div></button>One<template><p>no</p></template>", ["One"]),
+], ids=["no head end", "no body", "closed head", "text ends head", "button", "select", "noscript", "closed", "nested"])
+def test_text_after_unclosed_elements(html, texts):
+    assert [b.text for b in html_text.page_blocks(html)] == texts
+
+
 def test_pseudonyms_are_consistent_and_distinct(spark):
     # invented people and addresses
     texts = ["Write to ann.lee@mail.example.com or +1 (743) 555-3824.", "ann.lee@mail.example.com, not bob@mail.example.com", "Frau Anna Berg, 10.2.33.4",
