@@ -241,6 +241,17 @@ def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def keep_first_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that are the first of their group of linked documents, with all columns."""
-    later = keep(linked_documents(docs, percent).where("component_id != doc_id").select("doc_id"), "later-duplicates")
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One row of every group of linked documents, with all columns: the one with the smallest doc_id.
+
+    Where doc_id is null or repeats, it doesn't tell rows apart. The table is then
+    written once with a number for each row, and rows are linked by their numbers.
+    """
+    ids = docs.agg(F.count("*").alias("n"), F.count_distinct("doc_id").alias("different")).first()
+    if ids["n"] == ids["different"]:
+        later = keep(linked_documents(docs, percent).where("component_id != doc_id").select("doc_id"), "later-duplicates")
+        return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    numbered = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    linked = linked_documents(numbered.select(F.col("_row").alias("doc_id"), "text"), percent).withColumnRenamed("doc_id", "_row")
+    first = (linked.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")))
+    return numbered.join(keep(first.select("first._row"), "first-of-groups"), "_row", "left_semi").select(*docs.columns)

@@ -191,6 +191,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(words(80, 300 + k)) for k in range(3))
+    unique = [(4, one, "a"), (3, one + " more", "b"), (5, two, "c"), (6, None, "d"), (7, "", "e")]
+    stay = lambda table: sorted(r.lang for r in near_duplicates.keep_first_of_each_group(spark.createDataFrame(table, SCHEMA)).collect())
+    assert stay(unique) == ["b", "c", "d", "e"]
+    # repeated rows, copies without doc_id, and one doc_id for two different texts
+    assert stay(unique + [(3, one + " more", "b"), (None, two + " more", "x"), (None, three, "f"), (None, three + " more", "f"), (4, "other text", "g")]) == list("bcdefg")
+
+
 def test_marks_never_differ_in_more_places_than_the_sets():
     random_numbers = np.random.default_rng(5)
     for size, changed in itertools.product((1, 40, 600, 5000), (0, 1, 30)):
