@@ -167,6 +167,13 @@ def test_benchmark_items_in_documents(spark):
     assert sorted(r.doc_id for r in left.collect()) == [1, 3, 4] and left.columns == ["doc_id", "text", "lang"]
 
 
+def test_short_benchmark_items_inside_documents(spark):
+    table = spark.createDataFrame([(0, "Amber  river"), (1, "glass"), (2, "amber north river"), (3, "one two three four")], "item_id long, text string")
+    texts = ["a long text in which an amber river runs past the house", "amber north", "glass", "zero one two three four five six", "amber\nriver"]
+    found = decontamination.contaminated(frame(spark, texts), table).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1), (3, 3), (4, 0)]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     r = random.Random(2)
     texts = []
