@@ -1,10 +1,10 @@
 """Search for benchmark items inside documents.
 
 An item is short and a document may be long, so their overall similarity says
-little; what counts is how much of the item the document contains. Items are
-partitioned by size. Each gets a bottom-k MinHash sketch just large enough
-that a document holding the required share of the item must hold one of the
-sketch's hashes. Documents that do are verified by exact shingle containment.
+little; what counts is how much of the item the document contains. Each item
+is looked up by its smallest shingle hashes, just so many
+that a document holding the required share of the item must hold one of
+them. Documents that do are verified by exact shingle containment.
 """
 
 from __future__ import annotations
