@@ -27,13 +27,6 @@ FOLLOWERS = 2000  # documents compared with one leader in a task
 HOLDERS = 1000  # holders of a shingle that are counted together, or four times the mean counter if that is more
 
 
-def _set_names(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A hash of each text's whole shingle set: equal sets have equal names."""
-    total = np.zeros(len(shingles) + 1, np.uint64)
-    np.cumsum(texts.mix(shingles + np.uint64(0x5851F42D4C957F2D)), out=total[1:])
-    return texts.mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
-
-
 def _marks(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
     """MARKS words of parity bits for each set: every shingle flips the bit that its hash names."""
     size = 64 * MARKS
@@ -62,7 +55,7 @@ def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             shingles, first = texts.shingle_sets(data, bounds)
             counts += np.bincount((shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
             n = np.diff(first)
-            yield pa.record_batch([batch["doc_id"][rows], pa.array(_set_names(shingles, first)), pa.array(n), _marks(shingles, first),
+            yield pa.record_batch([batch["doc_id"][rows], pa.array(texts.set_names(shingles, first)), pa.array(n), _marks(shingles, first),
                                    pa.nulls(len(n), pa.int32())], names)
     used = np.flatnonzero(counts)
     none = pa.nulls(len(used), pa.int64())
@@ -86,7 +79,7 @@ def rare_shingles(frequency, percent: int) -> Callable[[Iterator[pa.RecordBatch]
         for batch in batches:
             for _, data, bounds in texts.text_blocks(batch["text"]):
                 shingles, first = texts.shingle_sets(data, bounds)
-                names = _set_names(shingles, first)
+                names = texts.set_names(shingles, first)
                 new = np.zeros(len(names), bool)
                 for i, name in enumerate(names.tolist()):
                     new[i] = name not in seen

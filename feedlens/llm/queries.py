@@ -7,7 +7,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import decontamination, html_text, licenses, line_dedup, near_duplicates, packing, quality, repeats, sharding, surrogates
+from feedlens.llm import (decontamination, divergence, html_text, licenses, line_dedup, near_duplicates, packing, quality, repeats, sharding,
+                          signatures, surrogates, whitening)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,3 +71,18 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's size and fingerprint after removing 400-byte strings that occur elsewhere."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents"))
+
+
+def source_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each source apart."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the eight leading principal components, scaled to unit variance."""
+    return whitening.whitened_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def signature_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by four-word shingles, and whether it is the one that stays."""
+    return signatures.similar_documents(_table(spark, data_dir, "documents"))

@@ -134,18 +134,18 @@ def windows_of(words: Pieces, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np
     return mix(hashes), at, owner[at]
 
 
-def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, sorted within the text, and where each set begins.
 
-    Words are lower-cased (A-Z). A text with fewer than five words has its
+    Words are lower-cased (A-Z). A text with fewer than ``size`` words has its
     whole word sequence as its only shingle; one without words has none.
     """
     words = words_of(LOWER[data], bounds)
-    hashes, _, owner = windows_of(words)
-    short = np.flatnonzero((words.counts() > 0) & (words.counts() < SHINGLE_WORDS))
+    hashes, _, owner = windows_of(words, size)
+    short = np.flatnonzero((words.counts() > 0) & (words.counts() < size))
     if len(short):
         whole = np.zeros(len(short), np.uint64)
-        for k in range(SHINGLE_WORDS - 1):
+        for k in range(size - 1):
             there = words.counts()[short] > k
             at = np.minimum(words.first[short] + k, len(words.hash) - 1)
             whole = np.where(there, whole * np.uint64(0xD6E8FEB86659FD93) + words.hash[at] + np.uint64(1), whole)
@@ -155,3 +155,10 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
     return hashes[new], np.searchsorted(owner[new], np.arange(len(bounds)))
+
+
+def set_names(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of each text's whole shingle set: equal sets have equal names."""
+    total = np.zeros(len(shingles) + 1, np.uint64)
+    np.cumsum(mix(shingles + np.uint64(0x5851F42D4C957F2D)), out=total[1:])
+    return mix(total[first[1:]] - total[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
