@@ -1,185 +1,54 @@
 """Near-duplicate documents by a token-group matrix.
 
 Documents are sets of five-word shingles and are linked when the sets' Jaccard
-similarity reaches a threshold. Similar documents are first partitioned into
-groups; a matrix then says which shingles occur in which groups, and a
-document is compared with the members of another group only where the matrix
-leaves enough possible overlap. No link between different texts is lost.
+similarity reaches a threshold. Documents whose signatures meet are gathered. In each gathering, similar
+sets first form groups, and a matrix of shingles and groups stores the union of each group's shingles. A set can be
+similar to a member only if enough of its shingles stand in the union, so most
+groups are refused with one count, and only the others are opened and their members compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm import texts
-from feedlens.llm.graphs import components
+from feedlens.llm.signatures import Holders, places, similar_documents
 from feedlens.llm.storage import keep
 
-SKETCH_BITS = 18  # 2^18 counters rank shingles from rare to frequent
-BROADCAST_ROWS = 1_000_000  # document ids (8 bytes each) that every executor may hold
-MARKS = 8  # 64-bit words of marks for each set; they tell sets of up to about 1,000 shingles apart
-FOLLOWERS = 2000  # documents compared with one leader in a task
-HOLDERS = 1000  # holders of a shingle that are counted together, or four times the mean counter if that is more
-
-
-def _marks(shingles: np.ndarray, first: np.ndarray) -> pa.Array:
-    """MARKS words of parity bits for each set: every shingle flips the bit that its hash names."""
-    size = 64 * MARKS
-    n = len(first) - 1
-    place = np.repeat(np.arange(n) * size, np.diff(first)) + (shingles % np.uint64(size)).astype(np.int64)
-    bits = (np.bincount(place, minlength=n * size) & 1).astype(np.uint8)
-    words = np.packbits(bits, bitorder="little").view(np.int64)
-    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * MARKS, pa.int32()), pa.array(words))
-
-
-def may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether the sets ``a`` and ``b`` (aliases with n and marks) can reach the threshold.
-
-    Each differing bit stands for at least one shingle that only one set has, so no similar pair is refused.
-    """
-    differ = sum(F.bit_count(F.col(f"{a}.marks")[i].bitwiseXOR(F.col(f"{b}.marks")[i])) for i in range(MARKS))
-    return differ * (100 + percent) <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * (100 - percent)
-
-
-def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, node, n_shingles, marks) of every document, then the task's counts of shingles by bucket (bucket, n)."""
-    names = ["doc_id", "node", "n_shingles", "marks", "bucket"]
-    counts = np.zeros(1 << SKETCH_BITS, np.int64)
-    for batch in batches:
-        for rows, data, bounds in texts.text_blocks(batch["text"]):
-            shingles, first = texts.shingle_sets(data, bounds)
-            counts += np.bincount((shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(counts))
-            n = np.diff(first)
-            yield pa.record_batch([batch["doc_id"][rows], pa.array(texts.set_names(shingles, first)), pa.array(n), _marks(shingles, first),
-                                   pa.nulls(len(n), pa.int32())], names)
-    used = np.flatnonzero(counts)
-    none = pa.nulls(len(used), pa.int64())
-    yield pa.record_batch([none, none, pa.array(counts[used]), pa.nulls(len(used), pa.list_(pa.int64())), pa.array(used, pa.int32())], names)
 
-
-def _needed(n: np.ndarray, percent: int) -> np.ndarray:
-    """Shingles that a set of ``n`` must share with any set similar to it."""
-    return -(-n * percent // 100)
-
-
-def rare_shingles(frequency, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Emit each distinct set's rarest shingles, enough that two similar documents have one of them in common.
-
-    A task emits equal sets once. Holders of a frequent shingle are dealt into ``parts`` parts by their names.
-    """
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = frequency.value
-        together = max(HOLDERS, 4 * int(rank.mean()))
-        seen: set[int] = set()
-        for batch in batches:
-            for _, data, bounds in texts.text_blocks(batch["text"]):
-                shingles, first = texts.shingle_sets(data, bounds)
-                names = texts.set_names(shingles, first)
-                new = np.zeros(len(names), bool)
-                for i, name in enumerate(names.tolist()):
-                    new[i] = name not in seen
-                    seen.add(name)
-                n = np.diff(first)
-                owner = np.repeat(np.arange(len(n)), n)
-                bucket = (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
-                order = np.lexsort((shingles, rank[bucket], owner))
-                at = np.arange(len(shingles)) - first[owner]
-                used = np.flatnonzero(new[owner] & (at <= (n - _needed(n, percent))[owner]))
-                who = owner[used]
-                parts = 1 + rank[bucket[order[used]]] // together
-                yield pa.record_batch([pa.array(shingles[order][used].view(np.int64)), pa.array(names[who]), pa.array(n[who].astype(np.int32)),
-                                       pa.array(at[used].astype(np.int32)), pa.array(parts.astype(np.int32)),
-                                       pa.array((names[who] % parts).astype(np.int32))], ["token", "node", "n", "at", "parts", "part"])
-    return emit
-
-
-def shared_shingles(tokens: DataFrame) -> DataFrame:
-    """(token, node, n, at, lead) of the rare shingles that several sets hold; ``lead`` is the smallest holder.
-
-    Most rare shingles have one holder and go after the only exchange of all of them. Of
-    shingles with the same holders, the first in the common order stands for the rest: it
-    leads to the same pairs and leaves them the most room.
-    """
-    together = Window.partitionBy("token", "part")
-    held = (tokens.repartition("token", "part").withColumn("holders", F.count("*").over(together))
-            .where("holders > 1 or parts > 1").groupBy("token", "part", "node").agg(F.first("n").alias("n"), F.first("at").alias("at")))
-    held = keep(held.drop("part"), "rare-shingles")
-    leads = (held.groupBy("token").agg(F.min(F.struct("n", "node", "at")).alias("lead"), F.count("*").alias("nodes"),
-                                       F.bit_xor(F.xxhash64("node")).alias("holders")).where("nodes > 1"))
-    first = leads.groupBy("lead.n", "lead.node", "nodes", "holders").agg(F.min(F.struct("lead.at", "token", "lead")).alias("first"))
-    return keep(held.join(first.select("first.token", "first.lead"), "token"), "shared-shingles")
-
-
-def compare_with_leader(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows arrive sorted by (leader, part, role): a leader's text, then the texts to compare with it."""
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(0, np.uint64)
-        for batch in batches:
-            leaders, nodes, roles = (batch[k].to_numpy(zero_copy_only=False) for k in ("leader", "node", "role"))
-            a, b = [], []
-            for rows, data, bounds in texts.text_blocks(batch["text"]):
-                shingles, first = texts.shingle_sets(data, bounds)
-                for i, row in enumerate(range(rows.start, rows.stop)):
-                    own = shingles[first[i]:first[i + 1]]
-                    if roles[row] == 0:
-                        held = own
-                        continue
-                    small, large = (own, held) if len(own) < len(held) else (held, own)
-                    if 100 * len(small) < percent * len(large) or not len(small):
-                        continue
-                    both = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
-                    if 100 * both >= percent * (len(own) + len(held) - both):
-                        a.append(leaders[row])
-                        b.append(nodes[row])
-            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-    return similar
-
-
-def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs (leader, node) whose marks don't rule them out."""
-    leaders = nodes.select(F.col("node").alias("leader"), F.struct("n", "marks").alias("l"))
-    return (pairs.distinct().join(leaders, "leader").join(nodes.select("node", F.struct("n", "marks").alias("o")), "node")
-            .where(may_be_similar("l", "o", percent)).select("leader", "node"))
-
-
-def verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (leader, node) whose texts are similar, as edges (a, b).
-
-    A leader's text is sent once for every FOLLOWERS texts that are compared with it, so
-    a leader with very many candidates is shared by several tasks.
-    """
-    pairs = keep(pairs.distinct(), "candidate-pairs")
-    parts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / FOLLOWERS).cast("int").alias("parts"))
-    rows = (pairs.join(parts, "leader").select("leader", "node", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"), F.lit(1).alias("role"))
-            .union(parts.select("leader", F.col("leader").alias("node"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(0).alias("role"))))
-    rows = keep(rows.join(nodes.select("node", "doc_id"), "node"), "comparisons")
-    wanted = keep(rows.select("doc_id").distinct(), "compared-documents")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    text = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    return (rows.join(text, "doc_id").select("leader", "part", "role", "node", "text")
-            .repartition("leader", "part").sortWithinPartitions("leader", "part", "role")
-            .mapInArrow(compare_with_leader(percent), "a long, b long"))
-
-
-def beside_group(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs (leader, node) of a document and one member of each group that has most of the holders of one of its shingles.
-
-    A near copy that happens to differ from its leader is similar to most others of
-    the group, so one of them stands for all. ``groups`` holds (node, component).
-    """
-    cells = shared.join(groups, "node", "left").select("token", "node", F.coalesce("component", "node").alias("grp"))
-    held = cells.groupBy("token", "grp").agg(F.count("*").alias("members"), F.min(F.xxhash64("token", "node")).alias("pick"))
-    main = held.where("members > 1").groupBy("token").agg(F.max(F.struct("members", "grp", "pick")).alias("main"))
-    cells = keep(cells.join(main.select("token", F.col("main.grp").alias("main"), F.col("main.pick").alias("pick")), "token"), "beside-groups")
-    member = cells.where("grp = main and xxhash64(token, node) = pick").select("token", F.col("node").alias("leader"))
-    return (cells.where("grp != main").join(member, "token")
-            .groupBy("node", "main").agg(F.max_by("leader", "pick").alias("leader")).select("leader", "node"))
+def links_by_group(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of similar sets that connect all sets which links connect; at most one pair fewer than there are sets."""
+    held = Holders(sets)
+    able = held.able(percent)
+    group = np.full(len(sets), -1)
+    found = []
+    for one in held.central_first():  # each group is one set and all free ones that are similar to it
+        if group[one] < 0:
+            joins = able & (group < 0) & held.similar(one, percent) if able[one] else np.zeros(len(sets), bool)
+            joins[one] = False
+            group[joins] = group[one] = one
+            found += [(one, other) for other in np.flatnonzero(joins)]
+
+    # the matrix, as the groups in which each shingle occurs
+    cells = np.unique(held.token[able[held.owner]] * len(sets) + group[held.owner[able[held.owner]]])
+    groups_of, token_of = cells % len(sets), cells // len(sets)
+    start = np.searchsorted(token_of, np.arange(len(held.holders)))
+    length = np.diff(np.append(start, len(cells)))
+    members = np.bincount(group, minlength=len(sets))
+    rank = np.zeros(len(sets), np.int64)
+    rank[np.argsort(-members, kind="stable")] = np.arange(len(sets))
+    linked = group.copy()
+    for one in np.flatnonzero(able & (rank[group] > 0)):  # of two groups, the smaller one's sets ask the larger one
+        in_union = np.bincount(groups_of[places(start, length, held.tokens(one))], minlength=len(sets))
+        opened = (in_union * 100 >= held.n[one] * percent) & (rank < rank[group[one]])
+        candidates = able & opened[group] & (linked != linked[one])
+        if candidates.any():
+            for other in np.flatnonzero(candidates & held.similar(one, percent)):
+                if linked[other] != linked[one]:
+                    found.append((one, other))
+                    linked[linked == linked[other]] = linked[one]
+    return found
 
 
 def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -188,49 +57,10 @@ def linked_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     Documents are linked when ``100 * shared >= percent * union`` of their
     distinct shingles; ``component_id`` is the smallest doc_id that links lead
     to. Documents without words have no shingles and no links, and stand for
-    themselves. doc_id names a document; rows that repeat it are its copies. An empty
+    themselves. Rows that repeat a doc_id are told apart by their texts. An empty
     table gives an empty result.
     """
-    docs = docs.select("doc_id", "text")
-    spark = docs.sparkSession
-    described = keep(docs.mapInArrow(describe_sets, "doc_id long, node long, n_shingles long, marks array<long>, bucket int"), "shingle-sets")
-    sets = described.where("bucket is null")
-    rank = np.zeros(1 << SKETCH_BITS, np.int64)
-    for row in described.where("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles").alias("n")).toLocalIterator():
-        rank[row["bucket"]] = row["n"]
-    frequency = spark.sparkContext.broadcast(rank)  # 2 MB, whatever the corpus holds
-    nodes = keep(sets.where("n_shingles > 0").groupBy("node")
-                 .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("marks").alias("marks")), "distinct-sets")
-
-    shared = shared_shingles(docs.mapInArrow(rare_shingles(frequency, percent), "token long, node long, n int, at int, parts int, part int"))
-
-    # groups: documents similar to the first holder of one of their rare shingles, then to a member of a group that was found so
-    near_lead = shared.where("node != lead.node").where(F.col("lead.n") * 100 >= F.col("n") * percent)
-    near_lead = possible(near_lead.select(F.col("lead.node").alias("leader"), "node"), nodes, percent)
-    edges = keep(verified(near_lead, docs, nodes, percent), "similar-to-lead")
-    groups = keep(components(edges), "first-groups")
-    near_group = possible(beside_group(shared, groups), nodes, percent)
-    edges = edges.union(keep(verified(near_group, docs, nodes, percent), "similar-to-member"))
-    groups = keep(components(edges), "groups")
-
-    # the matrix: shingles that occur in more than one group
-    cells = shared.join(groups, "node", "left").select("token", "node", "n", "at", F.coalesce("component", "node").alias("grp"))
-    matrix = cells.groupBy("token", "grp").agg(F.count("*").alias("members"))
-    mixed = matrix.groupBy("token").agg(F.max_by("grp", "members").alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    cells = keep(cells.join(mixed, "token").join(nodes.select("node", "marks"), "node"), "token-groups")
-    one, other = cells.where("grp != main").alias("q"), cells.alias("g")
-    least = F.greatest(F.col("q.n"), F.col("g.n")) * percent
-    room = 1 + F.least(F.col("q.n") - F.col("q.at"), F.col("g.n") - F.col("g.at")) - 1
-    opened = (one.join(other, (F.col("q.token") == F.col("g.token")) & (F.col("q.grp") != F.col("g.grp"))
-                       & (F.least(F.col("q.n"), F.col("g.n")) * 100 >= least)
-                       & (room * (100 + percent) >= (F.col("q.n") + F.col("g.n")) * percent) & may_be_similar("q", "g", percent))
-              .select(F.least("q.node", "g.node").alias("leader"), F.greatest("q.node", "g.node").alias("node")))
-    more = verified(opened, docs, nodes, percent)
-    final = components(edges.union(more))
-    placed = sets.join(final, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = placed.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return (placed.join(smallest, "component", "left")
-            .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+    return similar_documents(docs, percent, words=5, links_of=links_by_group).drop("kept")
 
 
 def keep_first_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:

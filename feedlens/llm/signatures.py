@@ -1,10 +1,10 @@
 """Near duplicates by a Hamming join of MinHash signatures.
 
-A document's signature holds 28 MinHash values of 16 bits, four to each of seven 64-bit
-chunks. If two signatures differ in at most 13 values, one of their chunks differs in
+A document's signature holds 40 MinHash values of 16 bits, four to each of ten 64-bit
+chunks. If two signatures differ in at most 19 values, one of their chunks differs in
 at most one value. So each chunk is looked up four times, with one value blanked out each time, and every
 pair within that distance meets under a key. Sets with a Jaccard similarity of 0.8 miss each other in
-6 of a million cases. Documents that meet are compared on their full shingle sets.
+4 of 100 million cases. Documents that meet are compared on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ from feedlens.llm import texts
 from feedlens.llm.graphs import components
 from feedlens.llm.storage import keep
 
-CHUNKS = 7
+CHUNKS = 10
 LANES = 4  # values of a chunk
 SHINGLE_WORDS = 4
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 2_000_000  # sets of one gathering that a task compares with as many others
 BROADCAST_ROWS = 200_000  # documents whose gatherings (about 100 bytes) every executor may hold
 
+LinkFinder = Callable[[list[np.ndarray], int], list[tuple[int, int]]]
+
 
 def signatures_of(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The chunks of every set's signature; sets mustn't be empty."""
@@ -36,17 +38,58 @@ def signatures_of(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return chunks.view(np.int64)
 
 
-def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def describe(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(doc_id, text_hash, node, n_shingles, signature); equal sets have the same ``node``, and empty ones no signature."""
-    for batch in batches:
-        for rows, data, bounds in texts.text_blocks(batch["text"]):
-            shingles, first = texts.shingle_sets(data, bounds, SHINGLE_WORDS)
-            n = np.diff(first)
-            full = n > 0
-            ends = np.concatenate([[0], np.cumsum(full * CHUNKS)]).astype(np.int32)
-            chunks = signatures_of(shingles, np.append(first[:-1][full], len(shingles))) if full.any() else np.zeros(0, np.int64)
-            yield pa.record_batch([batch["doc_id"][rows], batch["text_hash"][rows], pa.array(texts.set_names(shingles, first)), pa.array(n),
-                                   pa.ListArray.from_arrays(pa.array(ends), pa.array(chunks.ravel()))], ["doc_id", "text_hash", "node", "n_shingles", "signature"])
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, bounds in texts.text_blocks(batch["text"]):
+                shingles, first = texts.shingle_sets(data, bounds, words)
+                n = np.diff(first)
+                full = n > 0
+                ends = np.concatenate([[0], np.cumsum(full * CHUNKS)]).astype(np.int32)
+                chunks = signatures_of(shingles, np.append(first[:-1][full], len(shingles))) if full.any() else np.zeros(0, np.int64)
+                yield pa.record_batch([batch["doc_id"][rows], batch["text_hash"][rows], pa.array(texts.set_names(shingles, first)), pa.array(n),
+                                       pa.ListArray.from_arrays(pa.array(ends), pa.array(chunks.ravel()))],
+                                      ["doc_id", "text_hash", "node", "n_shingles", "signature"])
+    return described
+
+
+class Holders:
+    """Which sets hold which shingles, to count what one set shares with every other."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.n = np.array([len(s) for s in sets])
+        self.ends = np.cumsum(self.n)
+        self.owner = np.repeat(np.arange(len(sets)), self.n)
+        _, self.token, self.holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.common = self.holders[self.token]
+        self.by_token = self.owner[np.argsort(self.token, kind="stable")]
+        self.start = np.cumsum(self.holders) - self.holders
+
+    def able(self, percent: int) -> np.ndarray:
+        """Sets of which enough shingles have a second holder; no other set can be similar to any."""
+        return np.bincount(self.owner[self.common > 1], minlength=len(self.n)) * 100 >= self.n * percent
+
+    def central_first(self) -> np.ndarray:
+        """The sets in the order of how common their shingles are."""
+        return np.argsort(-np.bincount(self.owner, weights=self.common, minlength=len(self.n)) / self.n, kind="stable")
+
+    def tokens(self, one: int) -> np.ndarray:
+        return self.token[self.ends[one] - self.n[one]:self.ends[one]]
+
+    def shared(self, one: int) -> np.ndarray:
+        """Shingles that ``one`` shares with each set."""
+        return np.bincount(self.by_token[places(self.start, self.holders, self.tokens(one))], minlength=len(self.n))
+
+    def similar(self, one: int, percent: int) -> np.ndarray:
+        shared = self.shared(one)
+        return 100 * shared >= percent * (self.n[one] + self.n - shared)
+
+
+def places(start: np.ndarray, length: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """All places of the ``chosen`` runs, where run ``i`` has ``length[i]`` places from ``start[i]``."""
+    counts = length[chosen]
+    return np.arange(counts.sum()) + np.repeat(start[chosen] - (np.cumsum(counts) - counts), counts)
 
 
 def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -55,18 +98,11 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     The set whose shingles are the most common begins. All sets linked with it form the main group,
     whose members needn't be compared with each other; every set outside of it is compared with all others.
     """
-    n = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), n)
-    _, token, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = holders[token]
-    # a set can only be similar to another if enough of its shingles have a second holder
-    able = np.bincount(owner[common > 1], minlength=len(sets)) * 100 >= n * percent
-    by_token = np.argsort(token, kind="stable")
-    owner_of, start = owner[by_token], np.cumsum(holders) - holders
-    ends = np.cumsum(n)
+    held = Holders(sets)
+    able = held.able(percent)
     group = np.arange(len(sets))
     found = []
-    order = np.argsort(-np.bincount(owner, weights=common, minlength=len(sets)) / n, kind="stable")
+    order = held.central_first()
     order = order[able[order]]
     for one in order:
         if one != order[0] and group[one] == group[order[0]]:
@@ -74,19 +110,14 @@ def links_within(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         others = able & (group != group[one])
         if not others.any():
             continue
-        own = token[ends[one] - n[one]:ends[one]]
-        counts = holders[own]
-        at = np.arange(counts.sum()) + np.repeat(start[own] - (np.cumsum(counts) - counts), counts)
-        shared = np.bincount(owner_of[at], minlength=len(sets))
-        similar = np.flatnonzero(others & (100 * shared >= percent * (n[one] + n - shared)))
-        for other in similar:
+        for other in np.flatnonzero(others & held.similar(one, percent)):
             if group[other] != group[one]:
                 found.append((one, other))
                 group[group == group[other]] = group[one]
     return found
 
 
-def compare_gatherings(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def compare_gatherings(percent: int, words: int, links_of: LinkFinder) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows arrive sorted by (leader, x, y); emit the links within each of these gatherings as (a, b)."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
@@ -94,14 +125,14 @@ def compare_gatherings(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
         def links() -> pa.RecordBatch:
             nodes = list(held)
-            pairs = links_within(list(held.values()), percent) if len(held) > 1 else []
+            pairs = links_of(list(held.values()), percent) if len(held) > 1 else []
             return pa.record_batch([pa.array([nodes[i] for i, _ in pairs], pa.int64()), pa.array([nodes[j] for _, j in pairs], pa.int64())], ["a", "b"])
 
         for batch in batches:
             keys = list(zip(*(batch[k].to_pylist() for k in ("leader", "x", "y"))))
             wanted = batch["node"].to_numpy()
             for rows, data, bounds in texts.text_blocks(batch["text"]):
-                shingles, first = texts.shingle_sets(data, bounds, SHINGLE_WORDS)
+                shingles, first = texts.shingle_sets(data, bounds, words)
                 names = texts.set_names(shingles, first)
                 for i, row in enumerate(range(rows.start, rows.stop)):
                     if keys[row] != last:
@@ -134,16 +165,16 @@ def gatherings(nodes: DataFrame) -> DataFrame:
             .select("leader", F.least("part", "other").alias("x"), F.greatest("part", "other").alias("y"), "node"))
 
 
-def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, percent: int = 80, words: int = SHINGLE_WORDS, links_of: LinkFinder = links_within) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
-    Documents are sets of four-word shingles and are linked when ``100 * shared >= percent * union``; ``component_id`` is
+    Documents are sets of shingles of ``words`` words and are linked when ``100 * shared >= percent * union``; ``component_id`` is
     the smallest doc_id that links lead to, and ``kept`` marks the document that stays of each component. Documents without words have no links. Rows that
     repeat a doc_id are told apart by their texts and kept together. A null doc_id never names a component that has
     another; rows whose component has none at all are kept. An empty table gives no rows.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    described = keep(docs.mapInArrow(describe, "doc_id long, text_hash long, node long, n_shingles long, signature array<long>"), "signatures")
+    described = keep(docs.mapInArrow(describe(words), "doc_id long, text_hash long, node long, n_shingles long, signature array<long>"), "signatures")
     nodes = keep(described.where("n_shingles > 0").groupBy("node")
                  .agg(F.max(F.struct("doc_id", "text_hash")).alias("row"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")), "distinct-sets")
 
@@ -153,7 +184,7 @@ def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         meets = F.broadcast(meets)
     rows = (docs.join(meets, docs["doc_id"].eqNullSafe(F.col("row.doc_id")) & (docs["text_hash"] == F.col("row.text_hash")))
             .select("node", "text", F.explode("places").alias("place")).select("place.*", "node", "text"))
-    edges = rows.repartition("leader", "x", "y").sortWithinPartitions("leader", "x", "y").mapInArrow(compare_gatherings(percent), "a long, b long")
+    edges = rows.repartition("leader", "x", "y").sortWithinPartitions("leader", "x", "y").mapInArrow(compare_gatherings(percent, words, links_of), "a long, b long")
 
     placed = (described.drop("signature", "text_hash").join(components(edges), "node", "left")
               .withColumn("component", F.coalesce("component", "node")))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from feedlens.llm import (decontamination, html_text, licenses, line_dedup, near_duplicates, packing, quality, repeats,
-                          sharding, surrogates)
+                          sharding, signatures, surrogates)
 from feedlens.llm.labelled_pages import labelled_pages
 
 SCHEMA = "doc_id long, text string, lang string"
@@ -207,14 +207,28 @@ def test_one_row_of_each_group_stays(spark):
     assert stay(unique + [(3, one + " more", "b"), (None, two + " more", "x"), (None, three, "f"), (None, three + " more", "f"), (4, "other text", "g")]) == list("bcdefg")
 
 
-def test_marks_never_differ_in_more_places_than_the_sets():
-    random_numbers = np.random.default_rng(5)
-    for size, changed in itertools.product((1, 40, 600, 5000), (0, 1, 30)):
-        one = np.unique(random_numbers.integers(0, 1 << 63, size + 30).astype(np.uint64))
-        two = np.unique(np.concatenate([one[changed:], random_numbers.integers(0, 1 << 63, changed).astype(np.uint64)]))
-        marks = near_duplicates._marks(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)])).to_pylist()
-        differ = sum(((a ^ b) & (2 ** 64 - 1)).bit_count() for a, b in zip(*marks))
-        assert differ <= len(np.setxor1d(one, two)) and (changed == 0 or differ > 0)
+@pytest.mark.parametrize("links_of", [near_duplicates.links_by_group, signatures.links_within])
+def test_links_connect_all_similar_sets(links_of):
+    r = random.Random(6)
+    for _ in range(60):
+        bases = [r.sample(range(3000), r.randint(3, 40)) for _ in range(r.randint(1, 3))]
+        sets = []
+        for _ in range(r.randint(2, 25)):
+            base = r.choice(bases)
+            changed = r.randint(0, max(1, len(base) // 5))
+            sets.append(np.unique(base[changed:] + [r.randrange(3000) for _ in range(r.randint(1, changed + 1))]).astype(np.uint64))
+
+        def groups(pairs):
+            group = list(range(len(sets)))
+            for a, b in pairs:
+                group = [group[a] if g == group[b] else g for g in group]
+            return {frozenset(i for i, g in enumerate(group) if g == one) for one in group}
+
+        similar = [(a, b) for a, b in itertools.combinations(range(len(sets)), 2)
+                   if 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))]
+        found = links_of(sets, 80)
+        assert groups(found) == groups(similar) and len(found) < len(sets)
+        assert all(tuple(sorted(map(int, pair))) in similar for pair in found)
 
 
 def test_quality_counts_and_verdicts(spark):
