@@ -81,6 +81,10 @@ def contaminated(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataF
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, share: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item, with all their columns."""
-    found = keep(contaminated(docs, items, share).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that contain no benchmark item, with all their columns.
+
+    Rows are told apart by their texts, so neither null nor repeated ids matter.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = keep(contaminated(texts, items, share).select(F.col("doc_id").alias("_found")).distinct(), "contaminated")
+    return docs.join(found, F.xxhash64(docs["text"]) == found["_found"], "left_anti").select(*docs.columns)

@@ -7,6 +7,8 @@ padding tokens, and each bucket is then cut into batches that fill a token budge
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +58,8 @@ def best_buckets(most: np.ndarray, count: np.ndarray, tokens: np.ndarray, bucket
 
 
 def packed_batches(docs: DataFrame, length: Column | None = None, buckets: int = 16,
-                   batch_tokens: int = 65536) -> DataFrame:
-    """One row per document: doc_id, n_tokens, bucket_length, batch, position, padding.
+                   batch_tokens: int = 65536, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per document: doc_id, n_tokens, bucket_length, batch, position, padding and the ``carried`` columns.
 
     ``length`` gives a document's tokens (default: its words). Batches of a
     bucket hold as many documents as fit ``batch_tokens`` after padding; a
@@ -65,7 +67,7 @@ def packed_batches(docs: DataFrame, length: Column | None = None, buckets: int =
     have length 0 and are packed like others. Documents are mixed by a hash of
     their id; equal rows are interchangeable. An empty table gives an empty result.
     """
-    lengths = keep(docs.select("doc_id", (word_count(F.col("text")) if length is None else length).cast("long").alias("n_tokens")),
+    lengths = keep(docs.select("doc_id", *carried, (word_count(F.col("text")) if length is None else length).cast("long").alias("n_tokens")),
                    "document-lengths")
     cells = (lengths.groupBy(length_cell(F.col("n_tokens")).alias("cell"))
              .agg(F.max("n_tokens").alias("most"), F.count("*").alias("rows"), F.sum("n_tokens").alias("tokens"))
@@ -77,4 +79,4 @@ def packed_batches(docs: DataFrame, length: Column | None = None, buckets: int =
     room = F.greatest(F.floor(batch_tokens / F.greatest("bucket_length", F.lit(1))), F.lit(1))
     return rows.select("doc_id", "n_tokens", "bucket_length", F.floor(F.col("_number") / room).alias("batch"),
                        (F.col("_number") % room).alias("position"),
-                       (F.col("bucket_length") - F.col("n_tokens")).alias("padding"))
+                       (F.col("bucket_length") - F.col("n_tokens")).alias("padding"), *carried)
