@@ -24,8 +24,10 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document of which nothing is left is a copy of earlier text and goes too.
     """
-    left = line_dedup.drop_repeated_lines(docs).where("n_lines_removed = 0 or trim(text) != ''")
-    return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    left = line_dedup.drop_repeated_lines(whole).where("n_lines_removed = 0 or trim(text) != ''")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +41,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bucket, batch and position of every document that is left."""
-    return packing.packed_batches(docs)
+    """The text of every document that is left, with its bucket, batch and position."""
+    return packing.packed_batches(docs, carried=["text"])
 
 
 STAGES = [
