@@ -236,6 +236,26 @@ def slice_backfill(spark, data_dir, first_day=None, last_day=None, table_path=No
                               & (F.col("event_date") <= F.lit(last.isoformat()).cast("date")))
 
 
+def slice_table_catchup(spark, data_dir, as_of=None, first_day=None, table_path=None, chunk_days=7):
+    """Load every day from ``first_day`` to the day before ``as_of``'s date that has
+    rows in either log but none in the slice table; returns the rows loaded.
+
+    Stored days are neither read nor computed.  Days are published chunk by chunk,
+    so a run after a failure loads only what is still missing, and a run on a complete table returns no rows."""
+    feed, msgs = _setup(spark, data_dir)
+    last = to_date(param(spark, "as_of", as_of)) - dt.timedelta(days=1)
+    first = to_date(param(spark, "first_day", first_day))
+    table = _seeded_slice_table(spark, data_dir, table_path)
+    missing = slice_checks.days_to_load(feed, msgs, first, last, table.partitions())
+    left = list(missing)
+    while left:
+        chunk = [day for day in left if (day - left[0]).days < chunk_days]
+        rows = slices.slices_for_range(feed, msgs, chunk[0], chunk[-1]).where(F.col("event_date").isin(chunk))
+        table.replace_partitions(rows, covered=chunk)
+        left = left[len(chunk):]
+    return table.read().where(F.col("event_date").isin(missing) if missing else F.lit(False))
+
+
 def slice_history_dedupe(spark, data_dir, table_path=None):
     """Repair a slice table with re-appended days: only dates holding repeated
     rows are rewritten, with one copy of each row; a rerun finds no repeats
@@ -258,6 +278,7 @@ def slice_reconciliation(spark, data_dir, first_day=None, last_day=None, table_p
     feed, msgs = _setup(spark, data_dir)
     first = to_date(param(spark, "first_day", first_day))
     last = to_date(param(spark, "last_day", last_day))
+    table_path = optional_param(spark, "table_path", table_path)
     stored = (sinks.slice_table(spark, table_path).read() if table_path
               else read_table(spark, data_dir, "slice_history"))
     in_range = (F.col("event_date") >= F.lit(first.isoformat()).cast("date")) & \
@@ -698,6 +719,16 @@ def stream_bucket_metrics(spark, data_dir, start=None, end=None, root=None):
     return sink.current_buckets()
 
 
+def stream_table_compaction(spark, data_dir, start=None, end=None, root=None):
+    """Bring the bucket stream at ``root`` up to date and merge its tables' small files; returns each day's totals and file counts."""
+    ensure_utc(spark)
+    start, end = _range(spark, start, end)
+    root = root or new_work_dir(spark, "stream_buckets")
+    sink = metrics.run_bucket_stream(spark, stream_table(spark, data_dir, "feed_actions"),
+                                     stream_table(spark, data_dir, "message_actions"), root, start, end)
+    return metrics.compaction_report(sink)
+
+
 def stream_alerts(spark, data_dir, start=None, end=None, root=None, delay="1 hour", n=5, a=3.0):
     """Streaming alerts: closed buckets scored, anomalies queued once; returns the anomalies of all buckets so far."""
     ensure_utc(spark)

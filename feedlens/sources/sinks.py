@@ -2,10 +2,10 @@
 tables, the report outbox and CSV exports.
 
 Tables are Parquet folders on shared storage, partitioned by date (or by
-run).  Reruns replace only the partitions they produce, with Spark's
-dynamic partition overwrite, which stages the new files and swaps whole
-partition folders: a rerun never duplicates a day and never touches the
-others.
+run).  Reruns replace only the partitions they produce: a rerun never
+duplicates a day and never touches the others.  The slice table publishes each
+load in one step (see ``versions``); the other tables use Spark's dynamic
+partition overwrite.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.expressions import plain_decimal_text
 from .tables import SLICE_SCHEMA
+from .versions import VersionedTable
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -75,12 +76,12 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
 
-def slice_table(spark: SparkSession, path: str) -> PartitionedTable:
+def slice_table(spark: SparkSession, path: str) -> VersionedTable:
     """The nine-column slice table, partitioned by event_date."""
-    return PartitionedTable(spark, path, SLICE_SCHEMA, "event_date")
+    return VersionedTable(spark, path, SLICE_SCHEMA, "event_date")
 
 
-def write_slices(table: PartitionedTable, slices: DataFrame, days: list, mode: str = "overwrite") -> None:
+def write_slices(table: VersionedTable, slices: DataFrame, days: list, mode: str = "overwrite") -> None:
     """Load the slice rows of ``days``: ``overwrite`` replaces these days (safe to rerun),
     ``append`` adds them again, as a plain insert would."""
     if mode == "overwrite":

@@ -24,7 +24,7 @@ from ..functions.periods import time_between
 from ..operators.alert_log import undelivered
 from ..operators.anomaly import FEED_PRODUCT, MESSAGE_PRODUCT, iqr_scores_of
 from ..sources.sinks import PartitionedTable
-from .tables import latest_by_batch, touched_values
+from .tables import StreamTable, committed_batch, latest_by_batch, touched_values
 
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("product", T.StringType()),
@@ -108,8 +108,9 @@ class BucketSink:
 
     def __init__(self, spark: SparkSession, root: str, sent: DataFrame | None = None, n: int = 5, a: float = 3.0,
                  score: bool = False, delay: str = "1 hour"):
-        self.partials = PartitionedTable(spark, f"{root}/partials", PARTIAL_SCHEMA, "date")
-        self.buckets = PartitionedTable(spark, f"{root}/buckets", BUCKET_SCHEMA, "date")
+        self.spark, self.checkpoint = spark, f"{root}/checkpoint"
+        self.partials = StreamTable(spark, f"{root}/partials", PARTIAL_SCHEMA)
+        self.buckets = StreamTable(spark, f"{root}/buckets", BUCKET_SCHEMA)
         self.alerts = PartitionedTable(spark, f"{root}/alert_outbox", ALERT_OUTBOX_SCHEMA, "batch")
         self.sent, self.n, self.a, self.score, self.delay = sent, n, a, score, delay
 
@@ -118,8 +119,7 @@ class BucketSink:
         counts = (batch.groupBy("product", F.window("time", "15 minutes").start.alias("period"), "user_id")
                   .agg(count_views().alias("views"), count_likes().alias("likes"), F.count(F.lit(1)).alias("rows"))
                   .withColumn("date", F.to_date("period")).withColumn("batch", number))
-        _write_batch(counts.select(*self.partials.columns), self.partials.path)
-        self.partials.create_if_absent()
+        self.partials.write(counts)
         stored = self.partials.read()
         touched = stored.where(F.col("batch") == number).select("date", "product", "period").distinct()
         first, last = touched.agg(F.min("period"), F.max("period")).first()
@@ -129,16 +129,24 @@ class BucketSink:
         near = stored.where(F.col("date").between(first.date(), last.date()) & F.col("period").between(first, last))
         users = (near.join(touched, ["date", "product", "period"], "left_semi").groupBy("product", "period", "user_id")
                  .agg(*[F.sum(c).alias(c) for c in ("views", "likes", "rows")]))
-        fresh = bucket_values(users).withColumn("batch", number)
-        _write_batch(fresh.select(*self.buckets.columns), self.buckets.path)
+        self.buckets.write(bucket_values(users).withColumn("batch", number))
         if self.score:
             self._queue_alerts(batch_id)
 
     def current_buckets(self) -> DataFrame:
         """The bucket table: each bucket's value from the latest batch that recounted it."""
-        self.buckets.create_if_absent()
         return latest_by_batch(self.buckets.read(), ["product", "metric", "period"], ["value"])
 
+    def compact(self) -> None:
+        """Merge the files of finished batches: sums per user, and each bucket's latest value.
+
+        The stream may be running, and later batches still revise any bucket."""
+        upto = committed_batch(self.spark, self.checkpoint)
+        self.partials.compact(upto, lambda rows: rows.groupBy("date", "product", "period", "user_id").agg(
+            *[F.sum(c).alias(c) for c in ("views", "likes", "rows")], F.max("batch").alias("batch")))
+        self.buckets.compact(upto, lambda rows: rows.groupBy("date", "product", "metric", "period").agg(
+            F.max_by("value", "batch").alias("value"), F.max("batch").alias("batch")))
+
     def _queue_alerts(self, batch_id: int) -> None:
         """Queue the anomalies among closed buckets that were neither queued nor delivered before.
 
@@ -184,6 +192,18 @@ def run_bucket_stream(spark: SparkSession, feed_stream: DataFrame, message_strea
     return sink
 
 
+def compaction_report(sink: BucketSink) -> DataFrame:
+    """Compact the stream's tables; per day of the bucket table its rows, views and messages, and its files before and after."""
+    before = [tuple(r) for r in sink.buckets.files().collect()]  # one row per day
+    sink.compact()
+    counted = sink.spark.createDataFrame(before, "day date, files_before long")
+    total = lambda product, metric: F.coalesce(F.sum(F.when((F.col("product") == product) & (F.col("metric") == metric), F.col("value"))), F.lit(0)).cast("long")
+    days = (sink.current_buckets().groupBy(F.to_date("period").alias("day"))
+            .agg(F.count("*").alias("bucket_rows"), total(FEED_PRODUCT, "views").alias("views"), total(MESSAGE_PRODUCT, "Messages").alias("messages")))
+    return (days.join(counted, "day").join(sink.buckets.files().select(F.col("date").alias("day"), F.col("files").alias("files_after")), "day")
+            .select("day", "bucket_rows", "views", "messages", "files_before", "files_after"))
+
+
 def stream_alert_result(sink: BucketSink, sent: DataFrame, n: int = 5, a: float = 3.0) -> DataFrame:
     """Every anomalous bucket of the final bucket table, flagged when it was
     already delivered before."""
