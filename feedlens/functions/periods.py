@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_SECONDS = 15 * 60
@@ -69,3 +69,13 @@ def time_between(col: str | Column, start, end) -> Column:
     """``start <= col < end``; both bounds reach the Parquet scan."""
     c = F.col(col) if isinstance(col, str) else col
     return (c >= ts_lit(start)) & (c < ts_lit(end))
+
+
+def rows_between(log: DataFrame, start, end) -> DataFrame:
+    """The rows of a log with ``start <= time < end``.
+
+    A log stored in partitions by ``event_date``, the UTC day of ``time``, is only read on the days of the range."""
+    inside = time_between("time", start, end)
+    if "event_date" in log.columns:
+        inside &= F.col("event_date").between(date_lit(start), date_lit(end))
+    return log.where(inside)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import count_likes, count_views, latest_values, ratio, round_half_even, utc_day
-from ..functions.periods import date_lit, time_between, trailing_days
+from ..functions.periods import date_lit, rows_between, trailing_days
 
 ATTRIBUTES = ["gender", "age", "os"]
 
@@ -25,7 +25,7 @@ def feed_user_days(feed: DataFrame, as_of, days: int = 1, by: list[str] | None =
     their combination a row of zeros."""
     by = ATTRIBUTES if by is None else list(by)
     lo, hi = trailing_days(as_of, days)
-    return (feed.where(time_between("time", lo, hi))
+    return (rows_between(feed, lo, hi)
             .groupBy(utc_day("time").alias("day"), "user_id", *by)
             .agg(count_views().alias("views"), count_likes().alias("likes")))
 
@@ -40,7 +40,7 @@ def daily_kpis(feed: DataFrame, as_of) -> DataFrame:
     CTR (likes/views, 3 places, ties to even).  Always exactly one row: an
     empty day gives zeros and a NULL CTR."""
     lo, hi = trailing_days(as_of, 1)
-    agg = (feed.where(time_between("time", lo, hi))
+    agg = (rows_between(feed, lo, hi)
            .agg(F.count_distinct("user_id").alias("dau"),
                 count_views().alias("views"), count_likes().alias("likes")))
     return agg.select(date_lit(lo).alias("day"),
@@ -51,7 +51,7 @@ def kpi_trend(feed: DataFrame, as_of, days: int = 7) -> DataFrame:
     """Daily DAU, views, likes and CTR for each of the last ``days`` full
     days that have rows (the feed report's trend charts)."""
     lo, hi = trailing_days(as_of, days)
-    agg = (feed.where(time_between("time", lo, hi))
+    agg = (rows_between(feed, lo, hi)
            .groupBy(utc_day("time").alias("day"))
            .agg(F.count_distinct("user_id").alias("dau"),
                 count_views().alias("views"), count_likes().alias("likes")))
@@ -83,7 +83,7 @@ def message_user_days(messages: DataFrame, as_of, days: int = 1) -> DataFrame:
     correspondents both ways, 0 for an absent side.  Self-messages count on
     both sides; repeated rows count in messages, once in users."""
     lo, hi = trailing_days(as_of, days)
-    return sent_and_received(messages.where(time_between("time", lo, hi)))
+    return sent_and_received(rows_between(messages, lo, hi))
 
 
 def hll_distinct(lg_k: int = 12):
@@ -102,7 +102,7 @@ def correspondents_approx(messages: DataFrame, as_of, days: int = 1, lg_k: int =
     state per user-day is a fixed-size sketch however many partners a hot
     receiver has."""
     lo, hi = trailing_days(as_of, days)
-    return sent_and_received(messages.where(time_between("time", lo, hi)), distinct=hll_distinct(lg_k))
+    return sent_and_received(rows_between(messages, lo, hi), distinct=hll_distinct(lg_k))
 
 
 def message_user_days_compat(messages: DataFrame, as_of, days: int = 1) -> DataFrame:
@@ -114,7 +114,7 @@ def message_user_days_compat(messages: DataFrame, as_of, days: int = 1) -> DataF
     are filled the way the legacy store fills a missing join side: date
     1970-01-01, gender and age 0, os ''."""
     lo, hi = trailing_days(as_of, days)
-    m = messages.where(time_between("time", lo, hi)).withColumn("day", utc_day("time"))
+    m = rows_between(messages, lo, hi).withColumn("day", utc_day("time"))
     sent = (m.groupBy("day", "user_id", *ATTRIBUTES)
             .agg(F.count(F.lit(1)).alias("messages_sent"), F.count_distinct("receiver_id").alias("users_sent")))
     received = (m.groupBy(F.col("day").alias("r_day"), F.col("receiver_id").alias("r_user"),
@@ -144,13 +144,13 @@ def app_user_days(feed: DataFrame, messages: DataFrame, as_of, days: int = 15) -
     2 places (ties to even) and NULL where their divisor is 0; ``messages``
     is the user's sent messages that day (0 if none)."""
     lo, hi = trailing_days(as_of, days)
-    f = (feed.where(time_between("time", lo, hi))
+    f = (rows_between(feed, lo, hi)
          # hashed down to a user's few attribute combinations first: choosing the latest of them needs a sort
          .groupBy(utc_day("time").alias("day"), "user_id", "country", "source")
          .agg(F.max("time").alias("time"), count_views().alias("views"), count_likes().alias("likes"))
          .groupBy("day", "user_id")
          .agg(_latest(["country", "source"]).alias("cs"), F.sum("views").alias("views"), F.sum("likes").alias("likes")))
-    sent = (messages.where(time_between("time", lo, hi))
+    sent = (rows_between(messages, lo, hi)
             .groupBy(utc_day("time").alias("day"), "user_id")
             .agg(F.count(F.lit(1)).alias("messages")))
     joined = f.join(sent, ["day", "user_id"], "left")
@@ -171,7 +171,7 @@ def latest_feed_day(feed: DataFrame, as_of, days: int = 15):
     ``as_of``'s date, as a scalar subquery: the latest day of
     ``app_user_days`` for the same arguments, from a scan of one column."""
     lo, hi = trailing_days(as_of, days)
-    return feed.where(time_between("time", lo, hi)).select(F.max(utc_day("time"))).scalar()
+    return rows_between(feed, lo, hi).select(F.max(utc_day("time"))).scalar()
 
 
 def app_user_days_compat(feed: DataFrame, messages: DataFrame, as_of, days: int = 15) -> DataFrame:
@@ -180,10 +180,10 @@ def app_user_days_compat(feed: DataFrame, messages: DataFrame, as_of, days: int
     come from a grouping by (day, sender, country, source) matched on day
     and user only, so each feed row repeats once per message group."""
     lo, hi = trailing_days(as_of, days)
-    f = (feed.where(time_between("time", lo, hi))
+    f = (rows_between(feed, lo, hi)
          .groupBy(utc_day("time").alias("day"), "user_id", "os", "gender", "country", "source")
          .agg(count_views().alias("views"), count_likes().alias("likes")))
-    m = (messages.where(time_between("time", lo, hi))
+    m = (rows_between(messages, lo, hi)
          .groupBy(utc_day("time").alias("m_day"), F.col("user_id").alias("m_user"),
                   F.col("country").alias("m_country"), F.col("source").alias("m_source"))
          .agg(F.count(F.lit(1)).alias("messages")))

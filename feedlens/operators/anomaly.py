@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import bucket_start, count_likes, count_views, hour_minute, ratio, round_half_even
-from ..functions.periods import since_yesterday, time_between
+from ..functions.periods import since_yesterday, rows_between
 
 FEED_PRODUCT = "Feednews"
 MESSAGE_PRODUCT = "Messages"
@@ -49,14 +49,14 @@ def feed_buckets(feed: DataFrame, as_of) -> DataFrame:
     """Feed metrics per closed bucket since yesterday's midnight: views,
     likes, distinct active users and CTR percent.  Empty buckets have no row."""
     lo, hi = since_yesterday(as_of)
-    t = feed_bucket_table(feed.where(time_between("time", lo, hi)))
+    t = feed_bucket_table(rows_between(feed, lo, hi))
     return t.select("period", hour_minute("period").alias("hm"), "views", "likes", "active_users", "ctr_pct")
 
 
 def message_buckets(messages: DataFrame, as_of) -> DataFrame:
     """Messenger metrics per closed bucket since yesterday's midnight."""
     lo, hi = since_yesterday(as_of)
-    t = message_bucket_table(messages.where(time_between("time", lo, hi)))
+    t = message_bucket_table(rows_between(messages, lo, hi))
     return t.select("period", hour_minute("period").alias("hm"), "active_users", "messages")
 
 
@@ -78,8 +78,8 @@ def message_series(buckets: DataFrame) -> DataFrame:
 
 def alert_series(feed: DataFrame, messages: DataFrame, lo, hi) -> DataFrame:
     """The six long series over rows with time in ``[lo, hi)``."""
-    f = feed_series(feed_bucket_table(feed.where(time_between("time", lo, hi))))
-    m = message_series(message_bucket_table(messages.where(time_between("time", lo, hi))))
+    f = feed_series(feed_bucket_table(rows_between(feed, lo, hi)))
+    m = message_series(message_bucket_table(rows_between(messages, lo, hi)))
     return f.unionByName(m).select("product", "metric", "period", "value")
 
 
@@ -222,7 +222,7 @@ def segment_alerts(feed: DataFrame, as_of, n: int = 5, a: float = 3.0, segment:
     'unknown'): segments whose latest bucket breaks its fences."""
     lo, hi = since_yesterday(as_of)
     seg = F.coalesce(F.col(segment).cast("string"), F.lit("unknown")).alias(segment)
-    buckets = feed_bucket_table(feed.where(time_between("time", lo, hi)), keys=[seg])
+    buckets = feed_bucket_table(rows_between(feed, lo, hi), keys=[seg])
     series = feed_series(buckets, keys=[segment]).select(segment, "metric", "period", "value")
     scores = iqr_scores_of(series, n, a, keys=[segment, "metric"])
     last = latest_rows(scores, [segment, "metric"]).where("is_anomaly")

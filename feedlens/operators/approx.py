@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import utc_day
-from ..functions.periods import time_between
+from ..functions.periods import rows_between
 
 DEFAULT_LG_K = 12
 
@@ -21,10 +21,10 @@ DEFAULT_LG_K = 12
 def approx_dau_daily(feed: DataFrame, messages: DataFrame, start, end, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per UTC day: estimated distinct feed users, senders, and users of
     either (the union of the two sketches, so nobody counts twice)."""
-    f = (feed.where(time_between("time", start, end))
+    f = (rows_between(feed, start, end)
          .groupBy(utc_day("time").alias("day"))
          .agg(F.hll_sketch_agg("user_id", lg_k).alias("fs")))
-    m = (messages.where(time_between("time", start, end))
+    m = (rows_between(messages, start, end)
          .groupBy(utc_day("time").alias("day"))
          .agg(F.hll_sketch_agg("user_id", lg_k).alias("ms")))
     j = f.join(m, "day", "full")
@@ -39,7 +39,7 @@ def approx_dau_daily(feed: DataFrame, messages: DataFrame, start, end, lg_k: int
 
 def approx_post_reach(feed: DataFrame, start, end, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Per viewed post: exact views and estimated distinct viewers."""
-    views = feed.where(time_between("time", start, end) & (F.col("action") == "view"))
+    views = rows_between(feed, start, end).where(F.col("action") == "view")
     return (views.groupBy("post_id")
             .agg(F.count(F.lit(1)).alias("views"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("long").alias("viewers")))
@@ -49,10 +49,10 @@ def approx_user_activity_quantiles(feed: DataFrame, messages: DataFrame, start,
                                    quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
     """Per day and q: approximate quantiles of per-user views and of
     messages sent, over the users with a feed row that day."""
-    users = (feed.where(time_between("time", start, end))
+    users = (rows_between(feed, start, end)
              .groupBy(utc_day("time").alias("day"), "user_id")
              .agg(F.count_if(F.col("action") == "view").alias("x")))
-    sent = (messages.where(time_between("time", start, end))
+    sent = (rows_between(messages, start, end)
             .groupBy(utc_day("time").alias("day"), "user_id")
             .agg(F.count(F.lit(1)).alias("y")))
     j = users.join(sent, ["day", "user_id"], "left").fillna(0, ["y"])
@@ -70,7 +70,7 @@ def approx_top_posts(feed: DataFrame, start, end, share: float = 0.01) -> DataFr
     Counting every post exactly is a plain partial aggregate, as cheap as a
     sketch at this grain, and leaves no error; the total enters as a scalar
     subquery."""
-    views = feed.where(time_between("time", start, end) & (F.col("action") == "view"))
+    views = rows_between(feed, start, end).where(F.col("action") == "view")
     per_post = views.groupBy("post_id").agg(F.count(F.lit(1)).alias("est_views"))
     total = views.select(F.count(F.lit(1))).scalar()
     return per_post.where(F.col("est_views") >= F.lit(float(share)) * total)

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import count_likes, count_views, ratio, utc_day
-from ..functions.periods import time_between, to_date
+from ..functions.periods import rows_between, to_date
 
 
 def _feed_in(feed: DataFrame, start, end) -> DataFrame:
-    return feed.where(time_between("time", start, end))
+    return rows_between(feed, start, end)
 
 
 def dau_by_segment(feed: DataFrame, start, end) -> DataFrame:
@@ -126,7 +126,7 @@ def top_posts_daily(feed: DataFrame, start, end, k: int = 10) -> DataFrame:
 
 def top_receivers_daily(messages: DataFrame, start, end, k: int = 10) -> DataFrame:
     """The k most messaged users of each day, with their distinct senders."""
-    per = (messages.where(time_between("time", start, end))
+    per = (rows_between(messages, start, end)
            .groupBy(utc_day("time").alias("day"), "receiver_id")
            .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("user_id").alias("senders")))
     return _top_k(per, "day", "messages", "receiver_id", k).select("day", "rank", "receiver_id", "messages", "senders")
@@ -141,7 +141,7 @@ def message_degrees(messages: DataFrame, start, end) -> DataFrame:
     sender's out-side and its receiver's in-side in one aggregation, and
     reciprocity is found by grouping each unordered pair: no self-join, and
     a hot receiver's thousands of senders spread over all tasks."""
-    pairs = (messages.where(time_between("time", start, end))
+    pairs = (rows_between(messages, start, end)
              .groupBy(F.col("user_id").alias("src"), F.col("receiver_id").alias("dst"))
              .agg(F.count(F.lit(1)).alias("n")))
     sides = F.array(
@@ -167,7 +167,7 @@ def message_degrees(messages: DataFrame, start, end) -> DataFrame:
 def product_overlap_daily(feed: DataFrame, messages: DataFrame, start, end) -> DataFrame:
     """Per day: users active only in the feed, only as senders, or in both."""
     f = _user_days(feed, start, end).withColumn("in_feed", F.lit(True))
-    m = (messages.where(time_between("time", start, end))
+    m = (rows_between(messages, start, end)
          .select(utc_day("time").alias("day"), "user_id").distinct().withColumn("in_msg", F.lit(True)))
     j = f.join(m, ["day", "user_id"], "full")
     return (j.groupBy("day")
@@ -182,7 +182,7 @@ def _activity_by(feed: DataFrame, messages: DataFrame, start, end, keys) -> Data
          .groupBy(*[expr.alias(name) for name, expr in keys])
          .agg(count_views().alias("views"), count_likes().alias("likes"),
               F.count_distinct("user_id").alias("feed_users")))
-    m = (messages.where(time_between("time", start, end))
+    m = (rows_between(messages, start, end)
          .groupBy(*[expr.alias(name) for name, expr in keys])
          .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("user_id").alias("senders")))
     j = f.join(m, names, "full")

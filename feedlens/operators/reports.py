@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import count_likes, count_views, latest_values, ratio, round_half_even, utc_day
-from ..functions.periods import day_start, time_between, to_date
+from ..functions.periods import day_start, rows_between, to_date
 
 SUMMARY_MEASURES = ["mean_user_ctr", "mean_views", "mean_likes", "mean_messages"]
 WEEK_MEASURES = ["active_user_days", "views", "likes", "mean_user_ctr", "mean_views",
@@ -68,10 +68,10 @@ def audience_shares(feed: DataFrame, messages: DataFrame, start, end) -> DataFra
     import datetime as dt
     lo = day_start(to_date(start))
     hi = day_start(to_date(end)) + dt.timedelta(days=1)
-    users = (feed.where(time_between("time", lo, hi))
+    users = (rows_between(feed, lo, hi)
              .groupBy(utc_day("time").alias("day"), "user_id")
              .agg(latest_values(["country", "source"]).alias("cs")))
-    senders = (messages.where(time_between("time", lo, hi))
+    senders = (rows_between(messages, lo, hi)
                .select(utc_day("time").alias("day"), "user_id").distinct()
                .withColumn("sent", F.lit(True)))
     joined = users.join(senders, ["day", "user_id"], "left")
@@ -143,7 +143,7 @@ def week_over_week_pct(comparison: DataFrame) -> DataFrame:
 def weekly_activity(feed: DataFrame, start, end) -> DataFrame:
     """Monday-to-Sunday weekly feed activity: distinct users, user-days,
     views, likes and (unrounded) CTR, for every week with rows."""
-    rows = (feed.where(time_between("time", start, end))
+    rows = (rows_between(feed, start, end)
             .select(utc_day("time").alias("day"), "user_id", "action"))
     per_user_day = (rows.groupBy("day", "user_id")
                     .agg(count_views().alias("views"), count_likes().alias("likes"))

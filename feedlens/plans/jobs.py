@@ -1,7 +1,7 @@
 """Job entry points: ``job(spark, data_dir, **params) -> DataFrame``.
 
 ``data_dir`` holds the input tables as ``<name>.parquet``.  Parameters not
-passed come from the Spark conf or the defaults (see ``params``).  Jobs that
+passed come from the Spark conf or the clock (see ``params``).  Jobs that
 write (the slice table, clean tables, outbox, exports) write under a fresh
 folder in the shared checkpoint root and return what they read back.
 """
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.periods import to_date, to_datetime
-from ..operators import activity, alert_log, anomaly, approx, engagement, exports, quality, reports, slice_checks, slices
-from ..session import ensure_utc, new_work_dir
+from ..operators import (activity, alert_causes, alert_log, anomaly, approx, engagement, exports, journeys, quality, reports,
+                         slice_checks, slices)
+from ..session import checkpoint_root, ensure_utc, new_work_dir
 from ..sources import sinks
 from ..sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA, read_table, stream_table
 from ..streaming import ingest, metrics
-from .params import optional_param, param
+from .params import optional_param, param, params
 
 
 def _setup(spark: SparkSession, data_dir: str | None):
@@ -31,7 +32,7 @@ def _setup(spark: SparkSession, data_dir: str | None):
 
 
 def _range(spark, start, end):
-    return param(spark, "start", start), param(spark, "end", end)
+    return params(spark, start=start, end=end)
 
 
 # ---------------------------------------------------------------- user-days
@@ -136,7 +137,9 @@ def _source(spark, data_dir, name, schema):
     non-default name is registered in the catalog."""
     default = name in ("feed_actions", "message_actions")
     if not data_dir or (not default and spark.catalog.tableExists(name)):
-        return spark.table(name).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        table = spark.table(name)
+        days = ["event_date"] if "event_date" in table.columns else []
+        return table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *days)
     return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -211,8 +214,7 @@ def slice_backfill(spark, data_dir, first_day=None, last_day=None, table_path=No
     table next to the slice table.  A call that names an earlier ``run`` leaves out
     the days which that run finished, so it resumes after a failure; without a name every day is rebuilt."""
     feed, msgs = _setup(spark, data_dir)
-    first = to_date(param(spark, "first_day", first_day))
-    last = to_date(param(spark, "last_day", last_day))
+    first, last = map(to_date, params(spark, first_day=first_day, last_day=last_day))
     path = optional_param(spark, "table_path", table_path) or new_work_dir(spark, "slice_backfill")
     run = run or uuid.uuid4().hex
     table = sinks.slice_table(spark, path).create_if_absent()
@@ -243,8 +245,8 @@ def slice_table_catchup(spark, data_dir, as_of=None, first_day=None, table_path=
     Stored days are neither read nor computed.  Days are published chunk by chunk,
     so a run after a failure loads only what is still missing, and a run on a complete table returns no rows."""
     feed, msgs = _setup(spark, data_dir)
-    last = to_date(param(spark, "as_of", as_of)) - dt.timedelta(days=1)
-    first = to_date(param(spark, "first_day", first_day))
+    as_of, first = map(to_date, params(spark, as_of=as_of, first_day=first_day))
+    last = as_of - dt.timedelta(days=1)
     table = _seeded_slice_table(spark, data_dir, table_path)
     missing = slice_checks.days_to_load(feed, msgs, first, last, table.partitions())
     left = list(missing)
@@ -276,8 +278,7 @@ def slice_reconciliation(spark, data_dir, first_day=None, last_day=None, table_p
     """Slice rows of ``[first_day, last_day]`` where the slice table and the
     logs disagree: missing on either side, conflicting, or different."""
     feed, msgs = _setup(spark, data_dir)
-    first = to_date(param(spark, "first_day", first_day))
-    last = to_date(param(spark, "last_day", last_day))
+    first, last = map(to_date, params(spark, first_day=first_day, last_day=last_day))
     table_path = optional_param(spark, "table_path", table_path)
     stored = (sinks.slice_table(spark, table_path).read() if table_path
               else read_table(spark, data_dir, "slice_history"))
@@ -304,9 +305,7 @@ def app_summary(spark, data_dir, as_of=None):
 def audience_shares(spark, data_dir, start=None, end=None):
     """Daily audience composition of feed users over the days `[start, end]`."""
     feed, msgs = _setup(spark, data_dir)
-    start = param(spark, "first_day", start)
-    end = param(spark, "last_day", end)
-    return reports.audience_shares(feed, msgs, start, end)
+    return reports.audience_shares(feed, msgs, *params(spark, first_day=start, last_day=end))
 
 
 def week_over_week(spark, data_dir, as_of=None):
@@ -389,23 +388,48 @@ def segment_alerts(spark, data_dir, as_of=None, n=5, a=3.0):
     return anomaly.segment_alerts(feed, param(spark, "as_of", as_of), n, a)
 
 
+def alert_drivers(spark, data_dir, start=None, end=None, n=5, a=3.0):
+    """For every anomalous bucket, its metric by gender, age, OS, country and source against the `n` buckets before."""
+    feed, msgs = _setup(spark, data_dir)
+    return alert_causes.alert_drivers(feed, msgs, *_range(spark, start, end), n, a)
+
+
+def alert_audit(spark, data_dir, start=None, end=None, n=5, a=3.0):
+    """Delivered alerts against those that the complete logs justify: confirmed, unfounded or missed."""
+    feed, msgs = _setup(spark, data_dir)
+    return alert_causes.alert_audit(feed, msgs, read_table(spark, data_dir, "sent_alerts"), *_range(spark, start, end), n, a)
+
+
+def traffic_outages(spark, data_dir, start=None, end=None):
+    """Stretches of 15-minute buckets in which the feed or the messenger logged nothing."""
+    feed, msgs = _setup(spark, data_dir)
+    return alert_causes.traffic_outages(feed, msgs, *_range(spark, start, end))
+
+
 def _run_name(job, as_of):
     """Names an outbox partition, so that jobs sharing an outbox keep each other's messages."""
     return f"{job}-{to_datetime(as_of).strftime('%Y%m%dT%H%M%S')}"
 
 
+def _written(spark, df, name):
+    """Write ``df`` once, for all who read it."""
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 ALERT_COLUMNS = ["product", "metric", "period", "value", "lower_border", "upper_border", "deviation_pct"]
 
 
 def alert_run(spark, data_dir, as_of=None, n=5, a=3.0, outbox_path=None):
     """The fifteen-minute alert job: score the six series and queue the
     series whose latest bucket is anomalous.  The outbox is keyed by
-    product, metric and period, so rerunning the same ``as_of`` adds
-    nothing."""
+    product, metric and period and is the same on every run, so rerunning the same ``as_of`` adds
+    nothing, and takes back alerts that late rows have cleared."""
     feed, msgs = _setup(spark, data_dir)
     as_of = param(spark, "as_of", as_of)
-    alerts = anomaly.alert_run_of(anomaly.iqr_scores(feed, msgs, as_of, n, a))
-    box = sinks.outbox(spark, optional_param(spark, "outbox_path", outbox_path) or new_work_dir(spark, "alert_outbox"))
+    alerts = _written(spark, anomaly.alert_run_of(anomaly.iqr_scores(feed, msgs, as_of, n, a)), "alerts")
+    box = sinks.outbox(spark, optional_param(spark, "outbox_path", outbox_path) or f"{checkpoint_root(spark)}/alert_outbox")
     messages = alerts.select(F.lit("alert").alias("kind"), F.concat_ws("_", "product", "metric").alias("key"),
                              "period", "text")
     sinks.write_outbox_run(box, messages, run=_run_name("alert_run", as_of))
@@ -456,7 +480,7 @@ def feed_daily_report(spark, data_dir, as_of=None, out_path=None):
     as_of = param(spark, "as_of", as_of)
     root = optional_param(spark, "out_path", out_path) or new_work_dir(spark, "feed_report")
     activity.kpi_trend(feed, as_of, 7).write.mode("overwrite").parquet(f"{root}/trend")
-    report = _feed_report_row(feed, as_of, spark.read.parquet(f"{root}/trend"))
+    report = _written(spark, _feed_report_row(feed, as_of, spark.read.parquet(f"{root}/trend")), "feed_report_row")
     box = sinks.outbox(spark, f"{root}/outbox")
     msg = report.select(F.lit("feed_report").alias("kind"), F.date_format("report_date", "yyyy-MM-dd").alias("key"),
                         F.lit(None).cast("timestamp").alias("period"), "text")
@@ -605,6 +629,24 @@ def bot_activity_share(spark, data_dir, start=None, end=None, k=5):
     return engagement.bot_activity_share(feed, *_range(spark, start, end), k)
 
 
+def user_sessions(spark, data_dir, start=None, end=None, gap=30):
+    """Each user's visits: feed actions and sent messages with no pause of more than `gap` minutes."""
+    feed, msgs = _setup(spark, data_dir)
+    return journeys.user_sessions(feed, msgs, *_range(spark, start, end), gap)
+
+
+def audience_flow_weekly(spark, data_dir, start=None, end=None):
+    """Weekly active feed users, and how many are new, retained, returned and lost."""
+    feed, _ = _setup(spark, data_dir)
+    return journeys.audience_flow_weekly(feed, *_range(spark, start, end))
+
+
+def user_profile_history(spark, data_dir, start=None, end=None):
+    """Every user's attributes over time, as periods without gaps."""
+    feed, msgs = _setup(spark, data_dir)
+    return journeys.user_profile_history(feed, msgs, *_range(spark, start, end))
+
+
 def user_attribute_changes(spark, data_dir):
     """User-days whose feed rows carry more than one attribute combination."""
     feed, _ = _setup(spark, data_dir)

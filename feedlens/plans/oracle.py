@@ -12,7 +12,7 @@ import datetime as dt
 from pathlib import Path
 
 from ..functions.periods import floor_bucket, to_date, to_datetime
-from .params import DEFAULTS
+from .params import DEFAULTS, clock_times
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "operators" / "sql"
 
@@ -22,7 +22,7 @@ def _ts(value: dt.datetime) -> str:
 
 
 def sql_params(params: dict | None = None) -> dict[str, str]:
-    p = dict(DEFAULTS)
+    p = clock_times() | DEFAULTS
     p.update(params or {})
     as_of = to_datetime(p["as_of"])
     d = as_of.date()

@@ -107,7 +107,7 @@ def outbox(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def write_outbox_run(box: PartitionedTable, messages: DataFrame, run: str) -> DataFrame:
-    """Write one run's messages, replacing that run's partition.
+    """Write one run's messages, replacing that run's partition, also by none.
 
     Alert rows whose (key, period) another run already wrote are left out,
     so an alert is never queued twice however often the job reruns."""
@@ -119,7 +119,7 @@ def write_outbox_run(box: PartitionedTable, messages: DataFrame, run: str) -> Da
     rows = messages.where(~is_alert).unionByName(alerts).withColumn("run", F.lit(run))
     # the anti-join reads the table being rewritten; materialise first
     rows = _materialise(box.spark, rows, box.path + "/_staging", run)
-    box.replace_partitions(rows)
+    box.replace_partitions(rows, covered=[run])
     return box.read().where(F.col("run") == run).drop("run")
 
 

@@ -147,23 +147,42 @@ class BucketSink:
         self.buckets.compact(upto, lambda rows: rows.groupBy("date", "product", "metric", "period").agg(
             F.max_by("value", "batch").alias("value"), F.max("batch").alias("batch")))
 
+    def _dates_to_score(self, batch_id: int, first_closed, last_closed) -> tuple[list, list]:
+        """The dates on which this batch can have changed an alert, and those that scoring them needs.
+
+        A changed bucket moves its own score and those of the ``n`` buckets after it. A product has a bucket on each of
+        its dates, so the next ``n`` dates hold these, and the ``n`` dates before hold all that their fences rest on.
+        """
+        buckets = self.buckets.read()
+        known = buckets.groupBy("product", "date").agg(F.max((F.col("batch") == batch_id).cast("int")).alias("changed")).collect()
+        score, needed = set(), set()
+        for product in {r.product for r in known}:
+            dates = sorted(r.date for r in known if r.product == product)
+            changed = {r.date for r in known if r.product == product and r.changed}
+            for i, date in enumerate(dates):
+                if date in changed or first_closed <= date <= last_closed:
+                    score.update(dates[i:i + self.n + 1])
+                    needed.update(dates[max(0, i - self.n):i + self.n + 1])
+        return sorted(score), sorted(needed)
+
     def _queue_alerts(self, batch_id: int) -> None:
         """Queue the anomalies among closed buckets that were neither queued nor delivered before.
 
-        Late rows can change the fences of later buckets too, so the whole bucket
-        table is scored: six rows per quarter of an hour, however many rows the logs hold.
+        Only dates near the buckets that this batch changed or closed are scored, however long the table's history is.
         """
-        current = self.current_buckets()
-        seen = current.agg(F.max("period").alias("latest"))
-        closed = F.col("period") + F.expr("interval 15 minutes") + F.expr(f"interval {self.delay}") <= F.col("latest")
-        anomalies = (scored_anomalies(current, self.n, self.a).crossJoin(F.broadcast(seen)).where(closed)
-                     .drop("latest"))
+        open_for = F.expr("interval 15 minutes") + F.expr(f"interval {self.delay}")
+        latest, before = F.max("period"), F.coalesce(F.max(F.when(F.col("batch") < batch_id, F.col("period"))), F.min("period"))
+        limits = self.buckets.read().agg((latest - open_for).alias("closed"), F.to_date(before - open_for).alias("first"), F.to_date(latest - open_for).alias("last")).first()
+        score, needed = self._dates_to_score(batch_id, limits["first"], limits["last"])
+        near = latest_by_batch(self.buckets.read().where(F.col("date").isin(needed)), ["product", "metric", "period"], ["value"])
+        anomalies = (scored_anomalies(near, self.n, self.a)
+                     .where(F.to_date("period").isin(score) & (F.col("period") <= F.lit(limits.closed))))
         self.alerts.create_if_absent()
         queued = self.alerts.read().where(F.col("batch") != batch_id).select("product", "metric", "period")
         fresh = undelivered(anomalies, queued)
         if self.sent is not None:
             fresh = undelivered(fresh, self.sent)
-        self.alerts.replace_partitions(fresh.withColumn("batch", F.lit(batch_id).cast("long")))
+        self.alerts.replace_partitions(fresh.withColumn("batch", F.lit(batch_id).cast("long")), covered=[batch_id])
 
 
 def _write_batch(df: DataFrame, path: str) -> None:

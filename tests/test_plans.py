@@ -1,8 +1,12 @@
 """Plan shape: filters and column pruning reach the scan, no Python UDFs."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.plans import jobs
+from feedlens.sources.tables import read_feed, read_messages
 from tests.helpers import sf_dir
 
 NAMES = ["daily_kpis", "feed_user_days", "dimension_slices", "app_user_days", "iqr_scores", "post_daily_stats",
@@ -67,3 +71,14 @@ def test_raw_rows_are_hashed_not_sorted(spark, name):
         if "FileScan parquet" in line:
             first = next(above for above in reversed(lines[:at]) if "Aggregate(" in above)
             assert "HashAggregate(" in first and "ObjectHashAggregate(" not in first
+
+
+def test_partitioned_logs_are_read_on_the_days_asked_for(spark, tmp_path):
+    read_feed(spark, sf_dir("0.001")).withColumn("event_date", F.to_date("time")).write.partitionBy("event_date").parquet(f"{tmp_path}/feed_actions.parquet")
+    read_messages(spark, sf_dir("0.001")).write.parquet(f"{tmp_path}/message_actions.parquet")
+    kpis = jobs.daily_kpis(spark, str(tmp_path), "2024-03-28")
+    filters = re.search(r"PartitionFilters: \[(.*)\]", _plan(kpis)).group(1)
+    assert "2024-03-27" in filters and "event_date" in filters
+    assert kpis.collect() == jobs.daily_kpis(spark, sf_dir("0.001"), "2024-03-28").collect()
+    for job in (jobs.dimension_slices, jobs.iqr_scores, jobs.app_summary):
+        assert sorted(map(str, job(spark, str(tmp_path)).collect())) == sorted(map(str, job(spark, sf_dir("0.001")).collect()))

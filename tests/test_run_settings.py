@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.expressions import plain_decimal_text
 from feedlens.functions.periods import to_date
-from feedlens.plans import jobs
+from feedlens.plans import jobs, params
+from feedlens.sources import sinks
 from tests.helpers import sf_dir
 
 
@@ -29,5 +30,15 @@ def test_slice_job_loads_the_table_named_in_the_conf(spark, tmp_path):
         runs = [jobs.daily_slice_etl(spark, sf_dir("0.001")).count() for _ in range(2)]
     finally:
         spark.conf.unset("spark.feedlens.table_path")
-    stored = spark.read.parquet(str(tmp_path / "slices"))
+    stored = sinks.slice_table(spark, str(tmp_path / "slices")).read()
     assert runs[0] == runs[1] == stored.count() == stored.agg(F.count_distinct("dimension", "dimension_value")).first()[0]
+
+
+def test_times_default_to_one_reading_of_the_clock(spark, monkeypatch):
+    monkeypatch.setattr(params, "DEFAULTS", {})
+    now = dt.datetime(2025, 1, 2, 0, 0, 1)
+    times = params.clock_times(now)
+    assert times == {"as_of": now, "start": dt.datetime(2024, 12, 5), "end": dt.datetime(2025, 1, 2), "first_day": dt.date(2024, 12, 5), "last_day": dt.date(2025, 1, 1)}
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    start, end, given = params.params(spark, start=None, end=None, as_of="2024-03-28")
+    assert end - start == dt.timedelta(days=28) and 0 <= (before - end).days <= 1 and given == "2024-03-28"

@@ -202,3 +202,12 @@ def test_slice_reconciliation_finds_each_disagreement(spark):
                    (deleted.dimension, deleted.dimension_value): "missing_in_table",
                    (doubled.dimension, doubled.dimension_value): "conflict"}
     assert table.read().where(~day).count() == 0
+
+
+def test_rerun_without_messages_empties_its_partition(spark):
+    box = sinks.outbox(spark, _fresh("outbox"))
+    message = spark.createDataFrame([("alert", "Feednews_views", dt.datetime(2024, 3, 5), "made up")], "kind string, key string, period timestamp, text string")
+    assert sinks.write_outbox_run(box, message, "one").count() == 1
+    assert sinks.write_outbox_run(box, message.withColumn("key", F.lit("other")), "two").count() == 1
+    assert sinks.write_outbox_run(box, message.limit(0), "one").count() == 0
+    assert [r.run for r in box.read().collect()] == ["two"]
