@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import is_like, is_view, utc_day
+from ..functions.expressions import is_like, is_view, ratio, utc_day
 from ..functions.periods import rows_between
 
 PROFILE = ["gender", "age", "os", "country", "source"]
@@ -73,3 +73,46 @@ def user_profile_history(feed: DataFrame, messages: DataFrame, start, end) -> Da
     changes = (stated.withColumn("before", F.lag("profile").over(by_time))
                .where(~F.col("profile").eqNullSafe(F.col("before"))))
     return changes.select("user_id", F.col("time").alias("valid_from"), F.lead("time").over(by_time).alias("valid_to"), "profile.*")
+
+
+def new_user_funnel(feed: DataFrame, messages: DataFrame, start, end, window: float = 7) -> DataFrame:
+    """Per day and source of users' first view: how many entered, then liked, then sent a message, each less than ``window`` days after entry."""
+    acts, limit = rows_between(feed, start, end), round(window * 86_400_000_000)
+    in_time = lambda time: F.unix_micros(time) - F.unix_micros("entry") < limit
+    # of several first views at one time the least source that isn't null counts
+    first = F.min(F.struct("time", F.col("source").isNull().alias("missing"), "source"))
+    entries = acts.where(is_view()).groupBy("user_id").agg(first.alias("first")).select("user_id", F.col("first.time").alias("entry"), "first.source")
+    likes = (acts.where(is_like()).select("user_id", "time").join(entries.select("user_id", "entry"), "user_id")
+             .where((F.col("time") > F.col("entry")) & in_time("time")).groupBy("user_id").agg(F.min("entry").alias("entry"), F.min("time").alias("liked_at")))
+    writers = (rows_between(messages, start, end).select("user_id", "time").join(likes, "user_id")
+               .where((F.col("time") > F.col("liked_at")) & in_time("time")).select("user_id", F.lit(1).alias("wrote")).distinct())
+    hours = (F.unix_micros("liked_at") - F.unix_micros("entry")) / 3_600_000_000
+    return (entries.join(likes.drop("entry"), "user_id", "left").join(writers, "user_id", "left").groupBy(utc_day("entry").alias("day"), "source")
+            .agg(F.count("*").alias("entered"), F.count("liked_at").alias("liked"), F.count("wrote").alias("wrote"), F.median(hours).alias("median_hours_to_like")))
+
+
+def message_replies(messages: DataFrame, start, end, within: float = 7) -> DataFrame:
+    """Per day: messages to others, how many of them are answered within ``within`` days, and the median time to the earliest answer.
+
+    A day's median is looked up in its counts per minute of reply time, so that only the replies of the middle minutes are put in order."""
+    sent = (rows_between(messages, start, end).where("user_id != receiver_id")
+            .select(F.least("user_id", "receiver_id").alias("a"), F.greatest("user_id", "receiver_id").alias("b"),
+                    (F.col("user_id") < F.col("receiver_id")).alias("by_a"), F.unix_micros("time").alias("at"), utc_day("time").alias("day")))
+    # from the latest message back: everything strictly later is above the current row
+    later = Window.partitionBy("a", "b").orderBy(-F.col("at")).rangeBetween(Window.unboundedPreceding, -1)
+    answer = F.when(F.col("by_a"), F.min(F.when(~F.col("by_a"), F.col("at"))).over(later)).otherwise(F.min(F.when(F.col("by_a"), F.col("at"))).over(later))
+    waits = sent.select("day", (answer - F.col("at")).alias("wait")).withColumn("wait", F.when(F.col("wait") <= round(within * 86_400_000_000), F.col("wait")))
+    minutes = (waits.groupBy("day", F.floor(F.col("wait") / 60_000_000).alias("minute")).agg(F.count("*").alias("n")))
+    of_day = Window.partitionBy("day")
+    answered = F.when(F.col("minute").isNotNull(), F.col("n"))
+    before = F.coalesce(F.sum(answered).over(of_day.orderBy(F.col("minute").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    minutes = minutes.select("*", before.alias("before"), F.sum(answered).over(of_day).alias("answered"))
+    low, high = F.floor((F.col("answered") + 1) / 2), F.floor(F.col("answered") / 2) + 1  # the middle place, or both of them
+    middle = minutes.where((F.col("before") < high) & (F.col("before") + F.col("n") >= low) & F.col("minute").isNotNull())
+    place = F.col("before") + F.row_number().over(Window.partitionBy("day", "minute").orderBy("wait"))
+    medians = (waits.withColumn("minute", F.floor(F.col("wait") / 60_000_000)).join(middle.drop("n"), ["day", "minute"])
+               .withColumn("place", place).where((F.col("place") == low) | (F.col("place") == high))
+               .groupBy("day").agg((F.avg("wait") / 60_000_000).alias("median_reply_minutes")))
+    totals = minutes.groupBy("day").agg(F.sum("n").alias("messages"), F.coalesce(F.max("answered"), F.lit(0)).alias("answered"))
+    return (totals.join(medians, "day", "left")
+            .select("day", "messages", "answered", ratio("answered", "messages").alias("reply_rate"), "median_reply_minutes"))

@@ -641,6 +641,18 @@ def audience_flow_weekly(spark, data_dir, start=None, end=None):
     return journeys.audience_flow_weekly(feed, *_range(spark, start, end))
 
 
+def new_user_funnel(spark, data_dir, start=None, end=None, window=7):
+    """Where new users stop between their first view, first like and first message, by day and source."""
+    feed, msgs = _setup(spark, data_dir)
+    return journeys.new_user_funnel(feed, msgs, *_range(spark, start, end), window)
+
+
+def message_replies(spark, data_dir, start=None, end=None, within=7):
+    """Per day, how many messages get an answer within `within` days, and how quickly."""
+    _, msgs = _setup(spark, data_dir)
+    return journeys.message_replies(msgs, *_range(spark, start, end), within)
+
+
 def user_profile_history(spark, data_dir, start=None, end=None):
     """Every user's attributes over time, as periods without gaps."""
     feed, msgs = _setup(spark, data_dir)

@@ -59,6 +59,23 @@ def test_profile_periods(spark):
     assert [r[1:5] for r in found] == [(at("05 10:00"), at("05 12:00"), 1, None), (at("05 12:00"), at("05 13:00"), 1, 20), (at("05 13:00"), None, 1, None)]
 
 
+def test_funnel_steps_are_strictly_later_and_in_time(spark):
+    rows = [(at("05 10:00"), 1, "view", 1, 30, "iOS", "Chile", None), (at("05 10:00"), 1, "view", 1, 30, "iOS", "Chile", "organic"), (at("05 10:00"), 1, "like"), (at("05 13:00"), 1, "like"),
+            (at("05 10:00"), 2, "view", 1, 30, "iOS", "Chile", "organic"), (at("12 10:00"), 2, "like"), (at("05 11:00"), 3, "like")]
+    sent = messages(spark, [(at("05 13:00"), 1), (at("12 09:59"), 1), (at("05 13:00"), 2)])
+    (row,) = spark_rows(journeys.new_user_funnel(feed(spark, rows), sent, START, END))
+    assert row == (at("05 10:00").date(), "organic", 2, 1, 1, 3.0)
+
+
+def test_replies(spark):
+    # one message after another between users 1 and 2, and one of user 3 to themselves
+    sent = [("05 10:00", 1, 2), ("05 10:10", 1, 2), ("05 10:10", 2, 1), ("05 10:30", 2, 1), ("05 11:30", 1, 2), ("12 11:30", 2, 1), ("05 12:00", 3, 3)]
+    log = spark.createDataFrame([(at(t), u, v, 1, 30, "iOS", "Chile", "ads") for t, u, v in sent], MESSAGE_SCHEMA)
+    assert sorted(spark_rows(journeys.message_replies(log, START, END))) == [
+        (at("05 00:00").date(), 5, 5, 1.0, 60.0), (at("12 00:00").date(), 1, 0, 0.0, None)]
+    assert sorted(spark_rows(journeys.message_replies(log, START, END, within=1 / 24)))[0] == (at("05 00:00").date(), 5, 3, 0.6, 20.0)
+
+
 def test_outages_at_the_edges_and_without_rows(spark):
     acts = feed(spark, [(at("09 00:20"), 1, None), (at("09 00:50"), 1, None), (at("02 00:00"), 2, None), (at("02 00:14"), 2, None), (at("02 00:35"), 2, None)])
     found = sorted(spark_rows(alert_causes.traffic_outages(acts, messages(spark, []), "2024-03-09", "2024-03-09 01:15")))
