@@ -1,17 +1,13 @@
 """Validation, deduplication and quarantine of the raw logs and exports.
 
 Repeated rows are found by grouping on every column (Spark's grouping
-treats NULLs as equal).  A single row may be repeated a very large number
-of times, so copies are first counted per input partition (the partition
-id is a salt): each (row, partition) group is bounded by one partition's
-size, the kept copy is the one in the lowest partition, and each group
-regenerates its own surplus copies with a generator.  No task ever receives
-all copies of one row.
+treats NULLs as equal), with copies counted before they are exchanged. A single row may be repeated a very large number
+of times, so only its count travels, and surplus copies are written out by all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import utc_day
@@ -22,19 +18,21 @@ MESSAGE_COLUMNS = ["time", "user_id", "receiver_id", "gender", "age", "os", "cou
 ATTRIBUTE_COLUMNS = ["gender", "age", "os", "country", "source"]
 
 
-def copies_per_partition(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Per distinct row and input partition: the copies there (``_n``), the
-    partition id (``_part``) and the lowest partition holding the row
-    (``_first``).  Partial aggregation collapses copies before the shuffle,
-    so each row's window holds at most one entry per input partition."""
-    salted = df.withColumn("_part", F.spark_partition_id())
-    per_part = salted.groupBy(*columns, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    return per_part.withColumn("_first", F.min("_part").over(Window.partitionBy(*columns)))
+COPIES_TOGETHER = 10_000  # copies of one row that a task writes out at once
 
 
-def repeat_rows(n: Column) -> Column:
-    """A generator column yielding ``n`` rows (none when n <= 0)."""
-    return F.explode(F.when(n > 0, F.sequence(F.lit(1), n.cast("int"))).otherwise(F.array().cast("array<int>")))
+def written_out(counted: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row as often as its ``_n`` says (never for 0), dealt to all tasks first, as one row may have very many copies."""
+    steps = F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES_TOGETHER).cast("long"))
+    dealt = (counted.where("_n > 0").select(*columns, "_n", F.explode(steps).alias("_first"))
+             .repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    together = F.least(F.col("_n") - F.col("_first"), F.lit(COPIES_TOGETHER)).cast("int")
+    return dealt.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), together))).select(*columns)
+
+
+def count_copies(df: DataFrame) -> DataFrame:
+    """Each distinct row with its number of copies (``_n``), counted before and after a single exchange."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def clean_rows(df: DataFrame, columns: list[str], start, end, valid: Column | None = None) -> DataFrame:
@@ -56,11 +54,8 @@ def rejected_rows(df: DataFrame, columns: list[str], start, end, checks: list[tu
         reason = reason.when(~F.coalesce(ok, F.lit(False)), F.lit(name))
         accepted = accepted & F.coalesce(ok, F.lit(False))
     failed = df.where(~accepted).select(*columns, reason.alias("reason"))
-    copies = copies_per_partition(df.where(accepted).select(*columns), columns)
-    surplus = F.col("_n") - F.when(F.col("_part") == F.col("_first"), 1).otherwise(0)
-    repeats = (copies.where(surplus > 0)
-               .select(*columns, repeat_rows(surplus).alias("_i"))
-               .select(*columns, F.lit("repeat").alias("reason")))
+    surplus = count_copies(df.where(accepted).select(*columns)).withColumn("_n", F.col("_n") - 1)
+    repeats = written_out(surplus, columns).withColumn("reason", F.lit("repeat"))
     return failed.unionByName(repeats)
 
 

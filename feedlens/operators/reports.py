@@ -69,7 +69,9 @@ def audience_shares(feed: DataFrame, messages: DataFrame, start, end) -> DataFra
     lo = day_start(to_date(start))
     hi = day_start(to_date(end)) + dt.timedelta(days=1)
     users = (rows_between(feed, lo, hi)
-             .groupBy(utc_day("time").alias("day"), "user_id")
+             # hashed down to a user's few attribute combinations first: choosing the latest of them needs a sort
+             .groupBy(utc_day("time").alias("day"), "user_id", "country", "source").agg(F.max("time").alias("time"))
+             .groupBy("day", "user_id")
              .agg(latest_values(["country", "source"]).alias("cs")))
     senders = (rows_between(messages, lo, hi)
                .select(utc_day("time").alias("day"), "user_id").distinct()

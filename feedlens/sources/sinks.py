@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ..functions.expressions import plain_decimal_text
 from .tables import SLICE_SCHEMA
-from .versions import VersionedTable
+from .versions import VersionedTable, names_in
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -66,7 +66,8 @@ class PartitionedTable:
             empty.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _files(self, folders: set[str]) -> set[str]:
-        return {f for f in self.read().inputFiles() if f.split("/")[-2] in folders} if folders else set()
+        """The files in these partition folders only, however many the table has."""
+        return {f"{folder}/{name}" for folder in folders for name in names_in(self.spark, f"{self.path}/{folder}")}
 
     def append(self, df: DataFrame) -> None:
         self.create_if_absent()

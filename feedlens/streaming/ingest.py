@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from ..functions.expressions import utc_day
 from ..functions.periods import time_between
-from ..operators.quality import copies_per_partition, repeat_rows
+from ..operators.quality import count_copies, written_out
 from ..sources.sinks import PartitionedTable
 from .tables import touched_values
 
@@ -49,7 +49,7 @@ class IngestSink:
         failed = batch.where(~accepted).select(*cols, reason.alias("reason"))
         good = batch.where(accepted)
 
-        copies = copies_per_partition(good, cols)
+        copies = count_copies(good)
         dates = touched_values(good.select(utc_day("time").alias("d")), "d")
         self.clean.create_if_absent()
         # a copy has the same time as its original: look only inside this batch's time
@@ -59,12 +59,11 @@ class IngestSink:
                                            & F.col("time").between(lo, hi))
                    .select(*cols).distinct().withColumn("_seen", F.lit(True)))
         tagged = _join_left_null_safe(copies, earlier, cols)
-        is_new = (F.col("_part") == F.col("_first")) & F.col("_seen").isNull()
-        surplus = F.col("_n") - F.when(is_new, 1).otherwise(0)
+        is_new = F.col("_seen").isNull()
+        surplus = tagged.withColumn("_n", F.col("_n") - is_new.cast("int"))
 
         new_rows = tagged.where(is_new).select(*cols)
-        repeats = (tagged.where(surplus > 0).select(*cols, repeat_rows(surplus).alias("_i"))
-                   .select(*cols, F.lit("repeat").alias("reason")))
+        repeats = written_out(surplus, cols).withColumn("reason", F.lit("repeat"))
         bid = F.lit(batch_id).cast("long")
         new_rows.withColumn("event_date", utc_day("time")).withColumn("batch", bid) \
             .select(*self.clean.columns).write.mode("overwrite") \

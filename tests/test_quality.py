@@ -83,3 +83,11 @@ def test_export_summary_latest_day(spark):
     assert row.day == dt.date(2024, 3, 13) and row.dau == 2 and row.views == 6
     assert row.share_organic == 1.0 and row.share_read_only == 1.0
     assert lines.where(F.col("line_no") > 0).count() == 4
+
+
+def test_a_row_with_very_many_copies_is_rejected_as_often(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPIES_TOGETHER", 7)
+    rows = spark.range(50).selectExpr("case when id < 30 then 1 when id < 45 then 2 when id = 45 then 3 end as x", "cast(null as string) as y")
+    surplus = quality.count_copies(rows).withColumn("_n", F.col("_n") - 1)
+    found = {r.x: r["count"] for r in quality.written_out(surplus, ["x", "y"]).groupBy("x").count().collect()}
+    assert found == {1: 29, 2: 14, None: 3}
