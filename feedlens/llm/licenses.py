@@ -37,6 +37,24 @@ NOTICES = [
     ("cc-by", "creative commons attribution 4 0 international license", "to view a copy of this license"),
     ("cc-by-sa", "creative commons attribution sharealike 4 0 international license", "to view a copy of this license"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "anyone is free to copy modify publish"),
+    # the headers that the GNU licenses ask for
+    ("gpl-2", "gnu general public license as published by the free software foundation either version 2", "of the license or at your option any later version"),
+    ("gpl-3", "gnu general public license as published by the free software foundation either version 3", "of the license or at your option any later version"),
+    ("lgpl-2.1", "gnu lesser general public license as published by the free software foundation either version 2 1", "of the license or at your option any later version"),
+    ("lgpl-3", "gnu lesser general public license as published by the free software foundation either version 3", "of the license or at your option any later version"),
+    ("agpl-3", "gnu affero general public license as published by the free software foundation either version 3", "of the license or at your option any later version"),
+    # SPDX lines
+    ("mit", "spdx license identifier mit", ""),
+    ("apache-2", "spdx license identifier apache 2 0", ""),
+    ("gpl-2", "spdx license identifier gpl 2 0", ""),
+    ("gpl-3", "spdx license identifier gpl 3 0", ""),
+    ("lgpl-2.1", "spdx license identifier lgpl 2 1", ""),
+    ("lgpl-3", "spdx license identifier lgpl 3 0", ""),
+    ("agpl-3", "spdx license identifier agpl 3 0", ""),
+    ("mpl-2", "spdx license identifier mpl 2 0", ""),
+    ("bsd", "spdx license identifier bsd 2 clause", ""),
+    ("bsd", "spdx license identifier bsd 3 clause", ""),
+    ("isc", "spdx license identifier isc", ""),
 ]
 
 

@@ -269,6 +269,17 @@ def test_license_phrases(spark):
         (6, 0, None, None, "", "gpl-3"), (0, 0, None, None, "", ""), (0, 0, None, None, "", "")]
 
 
+def test_standard_license_headers(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the "
+              "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    labels = {header.format("", "3"): "gpl-3", header.format("", "2"): "gpl-2", header.format("Lesser ", "2.1"): "lgpl-2.1", header.format("Affero ", "3"): "agpl-3",
+              "// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3", "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+              "the license identifier is MIT": ""}
+    found = rows(licenses.license_scan(frame(spark, list(labels))))
+    assert [found[i].labels for i in range(len(labels))] == list(labels.values())
+    assert all(found[i].n_base == 0 for i in range(len(labels)))
+
+
 @pytest.mark.parametrize("run", [
     repeats.remove_repeats, lambda d: surrogates.pseudonymised(d, "k"), line_dedup.drop_repeated_lines, sharding.sharded, near_duplicates.linked_documents,
     quality.quality_scores, packing.packed_batches, licenses.license_scan], ids=["repeats", "pseudonyms", "lines", "shards", "near", "quality", "packing", "licenses"])
