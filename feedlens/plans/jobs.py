@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.periods import to_date, to_datetime
-from ..operators import (activity, alert_causes, alert_log, anomaly, approx, engagement, exports, journeys, quality, reports,
-                         slice_checks, slices)
+from ..operators import (activity, alert_causes, alert_log, anomaly, approx, churn, engagement, erasure, exports, journeys, quality,
+                         reports, slice_checks, slices)
 from ..session import checkpoint_root, ensure_utc, new_work_dir
 from ..sources import sinks
-from ..sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA, read_table, stream_table
-from ..streaming import ingest, metrics
+from ..sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA, SCHEMAS, read_table, stream_table, table_path
+from ..sources.versions import SnapshotTable, VersionedTable
+from ..streaming import floods, ingest, metrics
 from .params import optional_param, param, params
 
 
@@ -140,7 +141,7 @@ def _source(spark, data_dir, name, schema):
         table = spark.table(name)
         days = ["event_date"] if "event_date" in table.columns else []
         return table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], *days)
-    return spark.read.schema(schema).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return read_table(spark, data_dir, name, schema)
 
 
 def _seeded_slice_table(spark, data_dir, table_path=None):
@@ -653,6 +654,12 @@ def message_replies(spark, data_dir, start=None, end=None, within=7):
     return journeys.message_replies(msgs, *_range(spark, start, end), within)
 
 
+def churn_risk(spark, data_dir, start=None, as_of=None):
+    """For each user active in the week before `as_of`: active days and the learned probability that they stay away next week."""
+    feed, msgs = _setup(spark, data_dir)
+    return churn.churn_risk(feed, msgs, *params(spark, start=start, as_of=as_of))
+
+
 def user_profile_history(spark, data_dir, start=None, end=None):
     """Every user's attributes over time, as periods without gaps."""
     feed, msgs = _setup(spark, data_dir)
@@ -698,7 +705,7 @@ def _clean_job(spark, rows: DataFrame, path, start, end):
     start, end = to_datetime(start), to_datetime(end)
     if start.time() != dt.time() or end.time() != dt.time():
         raise ValueError(f"the clean table is replaced by whole days; {start} to {end} is not a range of days")
-    table = sinks.PartitionedTable(spark, path, rows.schema, "event_date")
+    table = VersionedTable(spark, path, rows.schema, "event_date")
     # large dates are split over tasks and small ones share a task, so files follow the data's size
     table.replace_partitions(rows.hint("rebalance", "event_date"), covered=[(start + dt.timedelta(days=i)).date() for i in range((end - start).days)])
     return table.read()
@@ -741,11 +748,12 @@ def data_quality_daily(spark, data_dir):
 
 def export_user_days(spark, data_dir, quarantine_path=None):
     """Parse the received exports into typed user-day rows; lines that fail
-    parsing are written to a quarantine folder with their reason."""
+    parsing replace those in the quarantine, with their reason."""
     ensure_utc(spark)
     lines = read_table(spark, data_dir, "export_lines")
-    exports.export_rejects(lines).write.mode("overwrite").parquet(
-        quarantine_path or new_work_dir(spark, "export_quarantine"))
+    rejects = exports.export_rejects(lines)
+    path = optional_param(spark, "export_quarantine_path", quarantine_path) or new_work_dir(spark, "export_quarantine")
+    SnapshotTable(spark, path, rejects.schema).replace(rejects)
     return exports.export_user_days(lines)
 
 
@@ -761,6 +769,42 @@ def export_app_summary(spark, data_dir):
     return exports.export_app_summary(exports.export_user_days(read_table(spark, data_dir, "export_lines")))
 
 
+# ---------------------------------------------------------------- privacy
+
+def user_erasure(spark, data_dir, user_ids=None, root=None, feed_clean_path=None, message_clean_path=None, quarantine_path=None):
+    """Delete all rows that name the given users, and return how many each table lost per user.
+
+    The logs and exports without these rows are written to ``root`` (conf ``erased_path``), a data folder that every batch job reads. Run with
+    ``root`` equal to ``data_dir`` to go on from there. The clean tables and the export quarantine lose the users where they stand.
+    Each table changes in one step. Files of before remain until their owner removes those that the tables list as ``unused_loads``.
+    """
+    ensure_utc(spark)
+    ids = param(spark, "user_ids", user_ids)
+    users = erasure.listed_users(spark, ids.split(",") if isinstance(ids, str) else ids)
+    root = optional_param(spark, "erased_path", root) or new_work_dir(spark, "erased")
+    feed, msgs = _setup(spark, data_dir)
+    tables = {"feed_actions": feed, "message_actions": msgs, "export_lines": read_table(spark, data_dir, "export_lines")}
+    receipt = _written(spark, erasure.rows_erased(tables, users), "erasure_receipt")
+    named = {row[0] for row in receipt.where("rows_erased > 0").select("table_name").distinct().collect()}
+    for name, rows in tables.items():
+        copy = SnapshotTable(spark, table_path(root, name), SCHEMAS[name])
+        if name in named or not copy.exists():
+            copy.replace(erasure.without_users(name, rows, users))
+
+    for name, path in (("feed_actions", optional_param(spark, "feed_clean_path", feed_clean_path)),
+                       ("message_actions", optional_param(spark, "message_clean_path", message_clean_path))):
+        if path:
+            schema = T.StructType([*SCHEMAS[name].fields, T.StructField("event_date", T.DateType())])
+            clean = VersionedTable(spark, path, schema, "event_date")
+            clean.replace_partitions(erasure.without_users(name, clean.read(), users), covered=sorted(clean.partitions()))
+    path = optional_param(spark, "export_quarantine_path", quarantine_path)
+    if path:
+        held = SnapshotTable(spark, path, exports.export_rejects(tables["export_lines"]).schema)
+        if held.exists():
+            held.replace(erasure.without_users("export_lines", held.read(), users))
+    return receipt
+
+
 # ---------------------------------------------------------------- streaming
 
 def stream_bucket_metrics(spark, data_dir, start=None, end=None, root=None):
@@ -803,6 +847,16 @@ def stream_daily_kpis(spark, data_dir, start=None, end=None, root=None):
     return metrics.run_daily_kpi_stream(spark, stream_table(spark, data_dir, "feed_actions"), root, start, end).days()
 
 
+def stream_account_floods(spark, data_dir, start=None, end=None, span=10, limit=10, root=None):
+    """Both logs as streams; returns the accounts with more than `limit` actions within `span` (minutes, or a timedelta)."""
+    ensure_utc(spark)
+    start, end = _range(spark, start, end)
+    span = span if isinstance(span, dt.timedelta) else dt.timedelta(minutes=span)
+    root = root or new_work_dir(spark, "stream_account_floods")
+    return floods.run_flood_stream(spark, stream_table(spark, data_dir, "feed_actions"), stream_table(spark, data_dir, "message_actions"),
+                                   root, start, end, span, limit).floods()
+
+
 def stream_feed_ingest(spark, data_dir, start=None, end=None, root=None):
     """The feed log as a stream into the clean, deduplicated table with quarantine; returns it."""
     ensure_utc(spark)

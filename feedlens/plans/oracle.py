@@ -41,6 +41,7 @@ def sql_params(params: dict | None = None) -> dict[str, str]:
         "end_day": to_date(p["end"]).isoformat(),
         "first_day": to_date(p["first_day"]).isoformat(),
         "last_day": to_date(p["last_day"]).isoformat(),
+        "user_ids": ", ".join(map(str, p["user_ids"])),
         "last_day_next": (to_date(p["last_day"]) + dt.timedelta(days=1)).isoformat(),
     }
 

@@ -16,6 +16,8 @@ DEFAULTS = {
     # source tables: files <name>.parquet in the data folder, or catalog tables of these names
     "feed_table": "feed_actions",
     "message_table": "message_actions",
+    # users to erase
+    "user_ids": (),
 }
 
 

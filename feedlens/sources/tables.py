@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from .versions import SnapshotTable
+
 FEED_SCHEMA = T.StructType([
     T.StructField("time", T.TimestampType()),
     T.StructField("user_id", T.LongType()),
@@ -71,9 +73,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with the table's declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` with the table's declared schema: plain Parquet, or the latest snapshot."""
+    path, schema = table_path(data_dir, name), schema or SCHEMAS[name]
+    snapshot = SnapshotTable(spark, path, schema)
+    return snapshot.read() if snapshot.exists() else spark.read.schema(schema).parquet(path)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,30 @@ class FolderList:
          .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{number:012d}"))
 
 
+class SnapshotTable:
+    """A table that each load replaces as a whole, in one step."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.loads = FolderList(spark, f"{self.path}/_versions", "load string")
+
+    def exists(self) -> bool:
+        return bool(names_in(self.spark, f"{self.path}/_versions")) and self.loads.latest() is not None
+
+    def replace(self, df: DataFrame) -> None:
+        load = f"load={uuid.uuid4().hex}"
+        df.select(*self.schema.names).write.parquet(f"{self.path}/_loads/{load}")
+        self.loads.publish([(load,)])
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/_loads/{self.loads.latest()[0].load}").select(*self.schema.names)
+
+    def unused_loads(self) -> list[str]:
+        """Folders of replaced loads. They still hold their rows until the storage's owner removes them."""
+        used = {row.load for row in self.loads.latest() or []}
+        return [f"{self.path}/_loads/{name}" for name in names_in(self.spark, f"{self.path}/_loads") if name not in used]
+
+
 class VersionedTable:
     """A table with one partition column, of which each load replaces or extends whole partitions in one step.
 

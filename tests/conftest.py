@@ -17,7 +17,7 @@ def spark():
 
     # the days that the example logs cover
     set_defaults(as_of="2024-03-28 12:00:00", start="2024-03-01 00:00:00", end="2024-03-29 00:00:00",
-                 first_day="2024-03-01", last_day="2024-03-28")
+                 first_day="2024-03-01", last_day="2024-03-28", user_ids=(1001, 4242, 100405))
 
     root = tempfile.mkdtemp(prefix="feedlens-tests-")
     session = build_session("local[4]", app_name="feedlens-tests", shuffle_partitions=4,
