@@ -2,7 +2,8 @@
 
 Two places that share a long string also share its anchor, the substring with the smallest
 hash, so only places with a common anchor can match. Runs of windows under one anchor are
-pieces; pieces that occur twice are repeated as a whole. Where an anchor's pieces differ, a
+pieces; pieces that occur twice are repeated as a whole. Where an anchor's pieces differ, those are compared
+that also agree on the bytes before or after the anchor, as far as any match must. A
 suffix array of them tells which windows still repeat: a breadth-first backward
 extension on its Burrows-Wheeler transform finds common prefixes by increasing length and
 stops at the minimum length, since whatever is still joined by then is a match.
@@ -16,7 +17,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm import texts
@@ -45,7 +46,7 @@ def _sliding(values: np.ndarray, width: int, merge: Callable) -> np.ndarray:
 
 
 def anchored_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(anchor, piece, doc, start, starts): runs of window starts that have one anchor."""
+    """(anchor, piece, doc, start, starts, ahead): runs of window starts that have one anchor, ``ahead`` bytes after the first."""
     smaller = lambda a, b: np.minimum(a[:len(b)], b[:len(a)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,8 +71,8 @@ def anchored_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                 last = starts[np.append(np.flatnonzero(new)[1:], len(starts)) - 1]
                 piece = texts.mix(windows[first] * np.uint64(3) + windows[last] + (last - first).astype(np.uint64))
                 yield pa.record_batch([pa.array(grams[anchors[first]].view(np.int64)), pa.array(piece.view(np.int64)), pa.array(names[rows][owner[first]]),
-                                       pa.array((first - bounds[owner[first]]).astype(np.int32)), pa.array((last - first + 1).astype(np.int32))],
-                                      ["anchor", "piece", "doc", "start", "starts"])
+                                       pa.array((first - bounds[owner[first]]).astype(np.int32)), pa.array((last - first + 1).astype(np.int32)),
+                                       pa.array((anchors[first] - first).astype(np.int32))], ["anchor", "piece", "doc", "start", "starts", "ahead"])
     return run
 
 
@@ -133,7 +134,7 @@ def repeated_places(text: np.ndarray, length: int) -> np.ndarray:
 
 
 def differing_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows arrive sorted by anchor; emits repeated byte ranges (doc, low, high) of pieces that occur once."""
+    """Rows arrive sorted by ``beside``; emits repeated byte ranges (doc, low, high) of pieces that occur once."""
     def search(rows: list[tuple]) -> pa.RecordBatch:
         sizes = np.array([len(r[4]) + 1 for r in rows])
         ends = np.cumsum(sizes)
@@ -154,7 +155,7 @@ def differing_pieces(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for row in zip(*(batch[k].to_pylist() for k in ("anchor", "copies", "doc", "start", "bytes", "starts"))):
+            for row in zip(*(batch[k].to_pylist() for k in ("beside", "copies", "doc", "start", "bytes", "starts"))):
                 if size >= SUFFIX_BYTES and row[0] != held[-1][0]:
                     yield search(held)
                     held, size = [], 0
@@ -184,23 +185,39 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _sides(length: int) -> Column:
+    """The windows of a piece in two parts: those with at least half of their other bytes before the anchor, and the rest.
+
+    Equal windows have their anchor at the same place, so they also agree on the half before or after it."""
+    half = (length - ANCHOR_BYTES) // 2
+    before = F.least(F.greatest(F.col("ahead") - half + 1, F.lit(0)), F.col("starts"))
+    place = F.col("start") + F.col("ahead")
+    part = lambda first, starts, beside: F.struct(first.alias("start"), starts.alias("starts"), beside.alias("beside_at"))
+    return F.filter(F.array(part(F.col("start"), before, place - half), part(F.col("start") + before, F.col("starts") - before, place + ANCHOR_BYTES)),
+                    lambda p: p["starts"] > 0)
+
+
 def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     """Byte ranges (doc, low, high) covered by strings of ``length`` bytes that begin at two places or more.
 
     ``doc`` is the hash of the whole text, so copies of a text share their ranges. Ranges may overlap.
     """
     named = docs.select(F.xxhash64("text").alias("doc"), "text").where(F.octet_length("text") >= length)
-    pieces = keep(named.mapInArrow(anchored_pieces(length), "anchor long, piece long, doc long, start int, starts int"), "pieces")
-    kinds = keep(pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "starts")).alias("at")), "piece-kinds")
+    pieces = keep(named.mapInArrow(anchored_pieces(length), "anchor long, piece long, doc long, start int, starts int, ahead int"), "pieces")
+    kinds = keep(pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "starts", "ahead")).alias("at")), "piece-kinds")
     varied = kinds.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     compared = keep(kinds.join(varied, "anchor", "left_semi").select("anchor", "copies", "at.*"), "pieces-to-compare")
     wanted = keep(compared.select("doc").distinct(), "texts-to-compare")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     texts_once = named.join(wanted, "doc", "left_semi").groupBy("doc").agg(F.any_value("text").alias("text"))
-    part = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("starts") + length - 1)
-    some = (compared.join(texts_once, "doc").select("anchor", "copies", "doc", "start", "starts", part.alias("bytes"))
-            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(differing_pieces(length), "doc long, low int, high int"))
+    data = lambda first, size: F.substring(F.col("text").cast("binary"), first + 1, size)
+    parts = (compared.select("anchor", "copies", "doc", (F.col("start") + F.col("ahead")).alias("place"), F.inline(_sides(length)))
+             .join(texts_once, "doc")
+             .select(F.xxhash64("anchor", F.col("beside_at") > F.col("place"), data(F.col("beside_at"), F.lit((length - ANCHOR_BYTES) // 2))).alias("beside"),
+                     "copies", "doc", "start", "starts", data(F.col("start"), F.col("starts") + length - 1).alias("bytes")))
+    some = (parts.repartition("beside").withColumn("n", F.count("*").over(Window.partitionBy("beside"))).where("n > 1").drop("n")
+            .sortWithinPartitions("beside").mapInArrow(differing_pieces(length), "doc long, low int, high int"))
     whole = (pieces.join(kinds.where("copies > 1").select("anchor", "piece"), ["anchor", "piece"], "left_semi")
              .select("doc", F.col("start").alias("low"), (F.col("start") + F.col("starts") + length - 1).alias("high")))
     return whole.union(some).distinct()
