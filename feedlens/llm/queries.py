@@ -51,10 +51,10 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced by consistent pseudonyms.
 
-    The key comes from ``spark.feedlens.pseudonym_key``; without one, a fresh
+    The key comes from ``spark.feedlens.pseudonym_secret``; without one, a fresh
     random key is drawn, so nobody can link two runs.
     """
-    key = spark.conf.get("spark.feedlens.pseudonym_key", None) or secrets.token_hex(32)
+    key = spark.conf.get("spark.feedlens.pseudonym_secret", None) or secrets.token_hex(32)
     return surrogates.pseudonymised(_table(spark, data_dir, "documents"), key)
 
 

@@ -14,6 +14,22 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.storage import bound, keep
 
+# Given and family names to invent people from, by script and gender. The given names also tell people who have no title.
+_NAMES = {
+    ("latin", "f"): ["Anna", "Carmen", "Claire", "Clara", "Elena", "Emily", "Emma", "Julia", "Laura", "Lisa", "Maria", "Marie", "Mary", "Nina", "Paula",
+                     "Sara", "Sarah", "Sophie", "Vera"],
+    ("latin", "m"): ["Adam", "Bruno", "Carlos", "David", "Felix", "Hans", "James", "John", "Jonas", "Leon", "Martin", "Michael", "Oscar", "Paul", "Peter",
+                     "Pierre", "Robert", "Simon", "Thomas", "Victor"],
+    ("latin", "family"): ["Adler", "Bach", "Conti", "Duval", "Ferrer", "Hale", "Lindt", "Moreau", "Perez", "Stone"],
+    ("cyrillic", "f"): ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"],
+    ("cyrillic", "m"): ["Андрей", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"],
+    ("cyrillic", "family"): ["Белых", "Гончар", "Долгих", "Коваль", "Мороз", "Седых", "Чернык", "Шевчук"],
+}
+_TITLE = r"(?:Mrs|Mr|Ms|Herr|Frau|Señora|Señor|Monsieur|Madame|Господин|Госпожа)\.? "
+_GIVEN = {gender: "|".join(_NAMES["latin", gender] + _NAMES["cyrillic", gender]) for gender in "fm"}
+# Country calling codes begin with 1 or 7, or have two digits in these ranges, or three.
+_COUNTRY = r"^(\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))"
+
 # What is replaced, most specific first. Each pattern is one alternative of a single search.
 PATTERNS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
@@ -23,20 +39,11 @@ PATTERNS = {
     "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-]*\d)",
     "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "name": r"\b(?:Mr|Mrs|Ms|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "name": rf"(?<!\p{{L}})(?:{_TITLE}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?|(?:{_GIVEN['f']}|{_GIVEN['m']}) \p{{Lu}}\p{{Ll}}+)",
 }
 # Rounds of drawing in which pseudonyms keep their value's length. An address may have any length, a card number may not.
 SAME_LENGTH = {"email": 3, "other": 20}
-_FEMALE = r"^(?:Mrs|Ms|Frau|Señora|Madame|Госпожа)\b"
-# Given and family names to invent people from, by script and gender.
-_NAMES = {
-    ("latin", "f"): ["Anna", "Clara", "Elena", "Julia", "Laura", "Maria", "Nina", "Paula", "Sara", "Vera"],
-    ("latin", "m"): ["Adam", "Bruno", "David", "Felix", "Jonas", "Leon", "Martin", "Oscar", "Simon", "Victor"],
-    ("latin", "family"): ["Adler", "Bach", "Conti", "Duval", "Ferrer", "Hale", "Lindt", "Moreau", "Perez", "Stone"],
-    ("cyrillic", "f"): ["Анна", "Вера", "Елена", "Ирина", "Мария", "Нина", "Ольга", "Софья"],
-    ("cyrillic", "m"): ["Андрей", "Борис", "Виктор", "Иван", "Максим", "Олег", "Павел", "Роман"],
-    ("cyrillic", "family"): ["Белых", "Гончар", "Долгих", "Коваль", "Мороз", "Седых", "Чернык", "Шевчук"],
-}
+_FEMALE = rf"^(?:(?:Mrs|Ms|Frau|Señora|Madame|Госпожа)\.? |(?:{_GIVEN['f']}) )"
 
 
 def _draw(seed: Column, i: Column, n: int | Column) -> Column:
@@ -83,40 +90,69 @@ def _invent(kind: Column, value: Column, seed: Column, domain_seed: Column, long
     ending = F.regexp_extract(domain, r"(\.[^.]+)$", 1)
     host = F.left(domain, F.length(domain) - F.length(ending))
     email = F.concat(_same_format(F.left(value, at - 1), seed), F.lit("@"), _same_format(host, domain_seed), ending)
-    country = F.regexp_extract(value, r"^(\+\d{1,3}[ .-])", 1)
+    country = F.regexp_extract(value, _COUNTRY, 1)
     phone = F.concat(country, _same_format(F.substr(value, F.length(country) + 1, F.length(value)), seed))
-    title = F.regexp_extract(value, r"^([^ ]+ )", 1)
     pick = lambda script, part, i: F.get(F.array(*map(F.lit, _NAMES[script, part])), _draw(seed, F.lit(i), len(_NAMES[script, part])))
-    given = F.when(value.rlike(r"\p{IsCyrillic}"), F.when(value.rlike(_FEMALE), pick("cyrillic", "f", 0)).otherwise(pick("cyrillic", "m", 0))).otherwise(
-        F.when(value.rlike(_FEMALE), pick("latin", "f", 0)).otherwise(pick("latin", "m", 0)))
-    family = F.when(value.rlike(r"\p{IsCyrillic}"), pick("cyrillic", "family", 1)).otherwise(pick("latin", "family", 1))
-    # a third part keeps large numbers of invented people apart
-    middle = F.concat(F.substr(F.lit("ABCDEFGHIJKLMNOPRSTVWZ"), _draw(seed, F.lit(2), 22) + 1, F.lit(1)),
-                      F.lower(F.translate(F.hex(F.abs(F.xxhash64(seed, F.lit(3)))), "0123456789", "ghijklmnop")))
-    name = F.concat(title, given, F.lit(" "), F.left(middle, longer + 6), F.lit("-"), family)
+
+    def person(script: str, initials: str, letters: str) -> Column:
+        # a third part keeps large numbers of invented people apart
+        middle = F.concat(F.substr(F.lit(initials), _draw(seed, F.lit(2), len(initials)) + 1, F.lit(1)),
+                          F.translate(F.hex(F.abs(F.xxhash64(seed, F.lit(3)))), "0123456789ABCDEF", letters))
+        given = F.when(value.startswith("f"), pick(script, "f", 0)).otherwise(pick(script, "m", 0))
+        return F.concat(F.left(value, F.lit(2)), given, F.lit(" "), F.left(middle, longer + 6), F.lit("-"), pick(script, "family", 1))
+
+    name = (F.when(value.rlike(r"\p{IsCyrillic}"), person("cyrillic", "АБВГДЕЖЗИКЛМНОПРСТ", "абвгдежзиклмнопр"))
+            .otherwise(person("latin", "ABCDEFGHIJKLMNOPRSTVWZ", "ghijklmnopabcdef")))
     return (F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "card", _card(value, seed))
             .when(kind == "secret", F.when(value.rlike("^[0-9a-f]+$"), _hex(value, seed)).otherwise(_same_format(value, seed, first=4)))
             .when(kind == "iban", _same_format(value, seed, first=2)).when(kind == "phone", phone).when(kind == "name", name)
             .otherwise(_same_format(value, seed)))
 
 
+def _meant(kind: Column, value: Column) -> Column:
+    """What a spelling stands for: numbers without their separators, and people without title but with their gender."""
+    person = F.concat(F.when(value.rlike(_FEMALE), "f ").otherwise("m "), F.regexp_replace(value, f"^{_TITLE}", ""))
+    return (F.when(kind.isin("phone", "card", "iban"), F.regexp_replace(value, "[^+0-9A-Z]", "")).when(kind == "name", person).otherwise(value))
+
+
+def _spelled(kind: Column, value: Column, surrogate: Column) -> Column:
+    """The pseudonym of what ``value`` stands for, with the separators or the title of ``value``."""
+    used = lambda text: F.length(F.regexp_replace(text, "[^+0-9A-Z]", ""))
+    number = F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(
+        c.rlike("[+0-9A-Z]"), F.substr(surrogate, used(F.left(value, i)) + 1, F.lit(1))).otherwise(c)), "")
+    rest = F.substr(surrogate, used(value) + 1, F.length(surrogate))
+    person = F.concat(F.regexp_extract(value, f"^({_TITLE})", 1), F.substr(surrogate, F.lit(3), F.length(surrogate)))
+    return F.when(kind.isin("phone", "card", "iban"), F.concat(number, rest)).when(kind == "name", person).otherwise(surrogate)
+
+
 def pseudonyms(values: DataFrame, key: str) -> DataFrame:
-    """Distinct values (value) with their pseudonyms (value, kind, surrogate), no two alike.
+    """Distinct values (value) with their pseudonyms (value, kind, surrogate).
+
+    Spellings of one number or person get spellings of one pseudonym; otherwise no two are alike."""
+    kind = F.coalesce(*[F.when(F.col("value").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()], F.lit("other"))
+    spellings = keep(values.select("value").distinct().withColumn("kind", kind).withColumn("meant", _meant(F.col("kind"), F.col("value"))), "personal-values")
+    drawn = distinct_pseudonyms(spellings.select(F.col("meant").alias("value"), "kind").distinct(), key)
+    return (spellings.join(drawn.withColumnRenamed("value", "meant"), ["meant", "kind"])
+            .select("value", "kind", _spelled(F.col("kind"), F.col("value"), F.col("surrogate")).alias("surrogate")))
+
+
+def distinct_pseudonyms(real: DataFrame, key: str) -> DataFrame:
+    """(value, kind, surrogate) for distinct values (value, kind), no two surrogates alike.
 
     A pseudonym that two values drew, or that is itself a real value, is drawn again
     by all but the first of them; rounds end when every value has one of its own.
     Values that still clash after SAME_LENGTH rounds get one character more in each
     further round, so a format with fewer free values than it needs cannot hold the rounds up.
     """
-    kind = F.coalesce(*[F.when(F.col("value").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()], F.lit("other"))
+    # the key comes from a table, since literals stand in the plans that Spark logs
+    keys = F.broadcast(real.sparkSession.createDataFrame([(kind, key) for kind in (*PATTERNS, "other")], "kind string, key string"))
     longer = F.greatest(F.col("round") - F.when(F.col("kind") == "email", SAME_LENGTH["email"]).otherwise(SAME_LENGTH["other"]), F.lit(0))
     norm = F.when(longer > 0, F.col("value")).otherwise(F.lower("value"))  # spellings that keep clashing with each other part
-    seed = lambda part: F.sha2(F.concat_ws("|", F.lit(key), F.col("round").cast("string"), part), 256)
     domain = F.substring_index(F.lower("value"), "@", -1)
-    draw = lambda df: keep(df.withColumns({"seed": seed(norm), "domain_seed": F.sha2(F.concat_ws("|", F.lit(key), domain), 256)})
+    draw = lambda df: keep(df.join(keys, "kind").withColumns({"seed": F.sha2(F.concat_ws("|", "key", F.col("round").cast("string"), norm), 256),
+                                                              "domain_seed": F.sha2(F.concat_ws("|", "key", domain), 256)})
                            .withColumn("surrogate", _invent(F.col("kind"), F.col("value"), F.col("seed"), F.col("domain_seed"), longer))
-                           .drop("seed", "domain_seed"), "pseudonyms")
-    real = keep(values.select("value").distinct().withColumn("kind", kind), "personal-values")
+                           .select("value", "kind", "round", "surrogate"), "pseudonyms")
     found = draw(real.withColumn("round", F.lit(0)))
     for turn in count(1):
         owner = found.groupBy("surrogate").agg(F.min("value").alias("owner"), F.count("*").alias("n")).where("n > 1").drop("n")
@@ -136,7 +172,7 @@ def pseudonymised(docs: DataFrame, key: str) -> DataFrame:
     hashes, so copies of a text are searched together and doc_id may repeat or be null.
     """
     search = "|".join(f"(?:{p})" for p in PATTERNS.values())
-    maybe = F.col("text").rlike(r"[0-9@]|Mr|Ms|Herr|Frau|Se.or|Monsieur|Madame|Госп")
+    maybe = F.col("text").rlike(rf"[0-9@]|{_TITLE}|{_GIVEN['f']}|{_GIVEN['m']}")
     text_key = [F.xxhash64("text").alias("h1"), F.hash("text").alias("h2")]  # also for texts without matches, which spreads them
     matches = F.when(maybe, F.regexp_extract_all("text", F.lit(f"({search})"), F.lit(1)))
     found = keep(docs.select(*text_key, F.posexplode_outer(matches).alias("at", "value")).where("value is not null").distinct(), "personal-data")

@@ -101,6 +101,26 @@ def test_pseudonyms_are_consistent_and_distinct(spark):
     assert sum(sum(divmod(2 * d, 10)) if i % 2 else d for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_spellings_of_one_person_or_number(spark):
+    # invented people and numbers
+    texts = ["+1 (743) 555-3824", "+1 743 555 3824", "+1-743-555-3824", "Mr. John Smith", "Mr John Smith", "John Smith", "Mrs Smith", "Mr Smith",
+             "Госпожа Анна Петрова", "Then Anna Berg wrote.", "4111 1111 1111 1111", "4111111111111111", "Frau Anna Berg", "Marianna Berg"]
+    new = [r.text for _, r in sorted(rows(surrogates.pseudonymised(frame(spark, texts), "k")).items())]
+    digits = [re.sub(r"\D", "", t) for t in new]
+    assert digits[0] == digits[1] == digits[2] != re.sub(r"\D", "", texts[0]) and re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4}", new[0])
+    assert new[3] == "Mr. " + new[5] and new[4] == "Mr " + new[5] and "Smith" not in "".join(new[3:8]) and new[6][4:] != new[7][3:]
+    assert re.fullmatch(r"Госпожа [а-яА-Я]+ [а-яА-Я]+-[а-яА-Я]+", new[8])
+    assert new[9] == f"Then {new[12][5:]} wrote." and "Anna Berg" not in new[9]
+    assert digits[10] == digits[11] and new[10][4::5] == "   " and new[13] == texts[13]
+
+
+def test_no_plan_shows_the_pseudonym_key(spark, monkeypatch):
+    plans, keep = [], surrogates.keep
+    monkeypatch.setattr(surrogates, "keep", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or keep(df, name))
+    surrogates.pseudonymised(frame(spark, ["Write to ann@mail.example"]), "a-made-up-key").collect()
+    assert any("sha2" in plan for plan in plans) and not any("a-made-up-key" in plan for plan in plans)
+
+
 def test_formats_without_spare_values(spark):
     # invented addresses: every one-letter and every two-digit name at one domain, and names without a letter to redraw
     mails = [f"{c}@mail.example" for c in "abcdefghijklmnopqrstuvwxyz"] + [f"{n:02}@mail.example" for n in range(100)] + ["_@a.example", "_@b.example", "_@É.example", "_@é.example"]
