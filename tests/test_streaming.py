@@ -63,6 +63,20 @@ def test_ingest_restart_and_repeats(spark):
     assert sink.clean_rows().count() == 2 and sink.quarantined_rows().count() == 4
 
 
+def test_ingest_groups_a_batch_once(spark, monkeypatch):
+    # made-up rows: one comes three times, one has an unknown action
+    row = (T0, 1, 77, "view", None, 20, "iOS", "Russia", "ads")
+    batch = spark.createDataFrame([row, row, row, (T0, 2, 3, "share", 0, 20, "iOS", "R", "ads")], FEED_SCHEMA)
+    sink = ingest.IngestSink(spark, tempfile.mkdtemp(prefix="feedlens-stream-"), FEED_SCHEMA, START, END, quality.feed_checks())
+    plans, replace = [], sink.quarantine.replace_partitions
+    monkeypatch.setattr(sink.quarantine, "replace_partitions",
+                        lambda rows: (plans.append(rows._jdf.queryExecution().optimizedPlan().toString()), replace(rows)))
+    sink(batch, 0)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+    assert sink.clean_rows().count() == 1
+    assert sorted(r.reason for r in sink.quarantined_rows().collect()) == ["bad_action", "repeat", "repeat"]
+
+
 def test_bucket_stream_late_rows_revise(spark):
     # made-up rows; the second file carries a late row for an earlier bucket
     base = tempfile.mkdtemp(prefix="feedlens-stream-")
