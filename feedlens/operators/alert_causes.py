@@ -30,17 +30,19 @@ def alert_drivers(feed: DataFrame, messages: DataFrame, start, end, n: int = 5,
     watched = alerts.select(*SERIES, F.explode(F.concat(F.array("period"), "earlier")).alias("bucket"))
     values = ", ".join(f"'{c}', coalesce(cast(`{c}` as string), 'unknown')" for c in PROFILE)
 
-    def split(log: DataFrame, product: str, action: str) -> DataFrame:
-        rows = (rows_between(log, start, end)
+    def near(log: DataFrame, product: str, action: str) -> DataFrame:
+        return (rows_between(log, start, end)
                 .select(F.lit(product).alias("product"), bucket_start("time").alias("bucket"), "user_id", F.expr(action).alias("action"), *PROFILE)
                 .join(F.broadcast(watched.select("product", "bucket").distinct()), ["product", "bucket"], "left_semi"))
-        return (rows.groupBy("product", "bucket", "user_id", *PROFILE)
-                .agg(count_views().alias("views"), count_likes().alias("likes"), F.count("*").alias("rows"))
-                .select("product", "bucket", "user_id", "views", "likes", "rows", F.expr(f"stack({len(PROFILE)}, {values})").alias("dimension", "dimension_value")))
 
-    per_value = (split(feed, FEED_PRODUCT, "action").unionByName(split(messages, MESSAGE_PRODUCT, "cast(null as string)"))
-                 .groupBy("product", "bucket", "dimension", "dimension_value")
-                 .agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.sum("rows").alias("rows"), F.count_distinct("user_id").alias("users")))
+    # all rows of a user in a bucket meet in one task, so users are told apart there and only counts travel on
+    rows = near(feed, FEED_PRODUCT, "action").unionByName(near(messages, MESSAGE_PRODUCT, "cast(null as string)")).repartition("product", "bucket", "user_id")
+    counts = [F.sum(c).alias(c) for c in ("views", "likes", "rows")]
+    per_value = (rows.groupBy("product", "bucket", "user_id", *PROFILE)
+                 .agg(count_views().alias("views"), count_likes().alias("likes"), F.count("*").alias("rows"))
+                 .select("product", "bucket", "user_id", "views", "likes", "rows", F.expr(f"stack({len(PROFILE)}, {values})").alias("dimension", "dimension_value"))
+                 .groupBy("product", "bucket", "user_id", "dimension", "dimension_value").agg(*counts)
+                 .groupBy("product", "bucket", "dimension", "dimension_value").agg(*counts, F.count("user_id").alias("users")))
     metric = (F.when(F.col("metric") == "views", F.col("views")).when(F.col("metric") == "likes", F.col("likes"))
               .when(F.col("metric") == "Messages", F.col("rows")).when(F.col("metric") == "CTR", ratio(F.col("likes") * 100.0, "views"))
               .otherwise(F.col("users")).cast("double"))

@@ -82,3 +82,9 @@ def test_partitioned_logs_are_read_on_the_days_asked_for(spark, tmp_path):
     assert kpis.collect() == jobs.daily_kpis(spark, sf_dir("0.001"), "2024-03-28").collect()
     for job in (jobs.dimension_slices, jobs.iqr_scores, jobs.app_summary):
         assert sorted(map(str, job(spark, str(tmp_path)).collect())) == sorted(map(str, job(spark, sf_dir("0.001")).collect()))
+
+
+def test_alert_drivers_exchange_each_user_once(spark):
+    """Rows are split by attribute value where a user's rows already are together."""
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(jobs.alert_drivers(spark, sf_dir("0.001"))))
+    assert dealt and not any("dimension_value" in keys and "user_id" in keys for keys in dealt)
