@@ -88,3 +88,20 @@ def test_alert_drivers_exchange_each_user_once(spark):
     """Rows are split by attribute value where a user's rows already are together."""
     dealt = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(jobs.alert_drivers(spark, sf_dir("0.001"))))
     assert dealt and not any("dimension_value" in keys and "user_id" in keys for keys in dealt)
+
+
+SIZES = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+
+
+@pytest.mark.parametrize("name", ["post_daily_stats"])
+def test_tasks_stay_small_when_logs_grow(spark, name):
+    for size in SIZES:
+        spark.conf.set(size, "128m")
+    getattr(jobs, name)(spark, sf_dir("0.001"))
+    assert [spark.conf.get(size) for size in SIZES] == ["16m", "16m"]
+    # a smaller size that the session has is kept
+    spark.conf.set(SIZES[0], "8m")
+    getattr(jobs, name)(spark, sf_dir("0.001"))
+    assert spark.conf.get(SIZES[0]) == "8m"
+    for size in SIZES:
+        spark.conf.unset(size)
