@@ -93,8 +93,8 @@ def test_alert_drivers_exchange_each_user_once(spark):
 SIZES = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
 
 
-@pytest.mark.parametrize("name", ["stream_alerts", "stream_bucket_metrics", "stream_table_compaction", "post_daily_stats", "data_quality_daily",
-                                  ])
+@pytest.mark.parametrize("name", ["stream_alerts", "stream_bucket_metrics", "stream_table_compaction", "post_daily_stats", "feed_actions_rejects",
+                                  "data_quality_daily"])
 def test_tasks_stay_small_when_logs_grow(spark, name):
     for size in SIZES:
         spark.conf.set(size, "128m")
