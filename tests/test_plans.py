@@ -94,7 +94,7 @@ SIZES = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartit
 
 
 @pytest.mark.parametrize("name", ["stream_alerts", "stream_bucket_metrics", "stream_table_compaction", "post_daily_stats", "feed_actions_rejects",
-                                  "data_quality_daily"])
+                                  "data_quality_daily", "feed_actions_clean"])
 def test_tasks_stay_small_when_logs_grow(spark, name):
     for size in SIZES:
         spark.conf.set(size, "128m")
