@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..sources.versions import FolderList, names_in
 
-FILE_ROWS = 5_000_000  # rows of one day that compaction puts into one file
+FILE_ROWS = 2_000_000  # rows of one day that compaction puts into one file, which one task writes
 
 
 def touched_values(df: DataFrame, column: str) -> list:
@@ -91,8 +91,11 @@ class StreamTable:
         merged = merge(stored.where(F.col("date").isin(days)))
         most = merged.groupBy("date").count().agg(F.max("count")).first()[0]
         # equal rows of a day may share a file; the number of files follows the day's rows, not the batches
-        part = F.pmod(F.xxhash64(*[c for c in self.columns if c != "batch"]), F.lit(1 + most // FILE_ROWS))
-        (merged.select(*self.columns).repartition("date", part).write.partitionBy("date").parquet(path))
+        parts = 1 + most // FILE_ROWS
+        part = F.pmod(F.xxhash64(*[c for c in self.columns if c != "batch"]), F.lit(parts))
+        # each file has a task of its own, as hashed keys would bring several large files to one task
+        task = (F.array_position(F.array(*[F.lit(day) for day in sorted(days)]), F.col("date")) - 1) * parts + part
+        (merged.select(*self.columns).repartitionById(len(days) * parts, task.cast("int")).write.partitionBy("date").parquet(path))
         fresh = [(name, load, upto) for name in names_in(self.spark, path) if name.startswith("date=")]
         gone = {name for name, _, _ in fresh}
         self.merged.publish([tuple(r) for r in rows if r.folder not in gone] + fresh)

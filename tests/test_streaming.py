@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import quality
 from feedlens.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA, stream_table
 from feedlens.streaming import ingest, metrics
+from feedlens.streaming.tables import StreamTable
 
 START, END = "2024-03-01", "2024-03-29"
 T0 = dt.datetime(2024, 3, 5, 10, 0)
@@ -257,3 +258,15 @@ def test_open_buckets_queue_no_alert(spark):
     # the bucket stays at one view until it has closed
     _write(spark, src, "feed_actions_1", [(last + dt.timedelta(hours=2), u, 1, *view) for u in range(10)], FEED_SCHEMA)
     assert queued() == {("views", last), ("active_users", last)}
+
+
+def test_compaction_writes_each_file_in_its_own_task(spark, tmp_path):
+    """However many files large days need, no task has to hold the rows of two."""
+    table = StreamTable(spark, str(tmp_path), metrics.USER_DAY_SCHEMA)
+    table.write(spark.range(9_000_000).selectExpr("id user_id", "1L views", "0L likes", "date_add(date'2024-03-05', int(id % 3)) date", "0L batch"))
+    table.compact(0, lambda rows: rows)
+    files = table.read().groupBy("date", F.input_file_name().alias("file")).count().collect()
+    assert sum(r["count"] for r in files) == 9_000_000
+    assert len(files) == 6 and max(r["count"] for r in files) <= 2_000_000
+    # a task's number stands in the names of its files
+    assert len({r.file.split("/")[-1].split("-")[1] for r in files}) == 6
